@@ -30,6 +30,17 @@ _SILVER_BASED = [
 ]
 for _name in _SILVER_BASED:
     DEPENDS_ON[_name] = ["silver_enriched_events"]
+DEPENDS_ON.update({
+    "raw_logs_validation_report": ["event_time_parsed"],
+    "top_countries_by_traffic": ["geographic_activity"],
+    "recent_security_alerts": ["user_security_alerts"],
+    "latest_executive_kpis": ["executive_daily_kpis"],
+    "slowest_endpoints": ["endpoint_performance"],
+    "weekly_trends_wow": ["weekly_trends"],
+    "gold_reconciliation": ["silver_enriched_events", "security_daily_summary", "endpoint_performance",
+                            "system_health_hourly", "user_segment_analytics", "executive_daily_kpis",
+                            "weekly_trends", "user_journey_metrics", "user_value_estimation"],
+})
 
 
 def statement(name: str) -> str:

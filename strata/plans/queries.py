@@ -1,14 +1,23 @@
 """One function per query, each taking (spark, data_dir) and returning a DataFrame.
 
 `data_dir` holds the raw tables `logs_web`, `users` and `ip_reputation`.
+Queries that persist tables write them under the dataset's lake folder
+(see `strata.session.lake_dir`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import cleaning, gold, silver
+from strata.operators import bronze, cleaning, gold, quality, reports, silver
+from strata.operators.gold import GOLD_TABLES
+from strata.plans import layers
 from strata.plans.inputs import load_inputs, silver_from_raw
+from strata.plans.lake import lake_for
+from strata.schemas import LOG_COLUMNS, SOURCE_FILE
+from strata.session import fresh_dir
+from strata.sinks import append, read_event_table, write_by_event_date, write_full_refresh
+from strata.schemas import SILVER_COLUMNS
 
 
 # --- row-level steps of the silver transform ---------------------------------
@@ -43,13 +52,32 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.filter_threat_events(silver_from_raw(spark, data_dir))
 
 
+# --- persisted silver and its rejects ----------------------------------------
+
+def _persisted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = load_inputs(spark, data_dir)
+    return layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake_for(spark, data_dir))
+
+
+def silver_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver (partitioned by event date) and its rejects; return silver as written."""
+    return _persisted_silver(spark, data_dir)
+
+
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and its rejects; return the rejects as written."""
+    _persisted_silver(spark, data_dir)
+    return layers.read_rejects(spark, lake_for(spark, data_dir))
+
+
 # --- gold tables over the enriched events ------------------------------------
 
 def _gold(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return gold.GOLD_TABLES[name](silver_from_raw(spark, data_dir))
+        return GOLD_TABLES[name](silver_from_raw(spark, data_dir))
     run.__name__ = name
-    run.__doc__ = gold.GOLD_TABLES[name].__doc__
+    run.__qualname__ = name
+    run.__doc__ = GOLD_TABLES[name].__doc__
     return run
 
 
@@ -65,3 +93,111 @@ user_journey_metrics = _gold("user_journey_metrics")
 executive_daily_kpis = _gold("executive_daily_kpis")
 user_value_estimation = _gold("user_value_estimation")
 weekly_trends = _gold("weekly_trends")
+
+
+# --- reports -----------------------------------------------------------------
+
+def top_countries_by_traffic(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return reports.top_countries_by_traffic(gold.geographic_activity(silver_from_raw(spark, data_dir)), as_of)
+
+
+def recent_security_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return reports.recent_security_alerts(gold.user_security_alerts(silver_from_raw(spark, data_dir)), as_of)
+
+
+def latest_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.latest_executive_kpis(gold.executive_daily_kpis(silver_from_raw(spark, data_dir)))
+
+
+def slowest_endpoints(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return reports.slowest_endpoints(gold.endpoint_performance(silver_from_raw(spark, data_dir)), as_of)
+
+
+def weekly_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_trends_wow(gold.weekly_trends(silver_from_raw(spark, data_dir)))
+
+
+# --- data quality ------------------------------------------------------------
+
+def raw_logs_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_logs_validation_report(load_inputs(spark, data_dir).logs)
+
+
+def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = load_inputs(spark, data_dir)
+    return quality.unmatched_join_keys(raw.logs, raw.users, raw.reputation)
+
+
+def user_document_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.user_document_conflicts(load_inputs(spark, data_dir).users)
+
+
+def dedup_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deduplicated log table and return it."""
+    lake = lake_for(spark, data_dir)
+    deduped = quality.dedup_replayed_events(load_inputs(spark, data_dir).logs)
+    write_full_refresh(deduped, lake.table("silver", "deduplicated_logs"))
+    return spark.read.parquet(lake.table("silver", "deduplicated_logs")).select(*deduped.columns)
+
+
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _persisted_silver(spark, data_dir)
+    tables = {name: GOLD_TABLES[name](events) for name in quality.RECONCILED_COUNTERS}
+    return quality.gold_reconciliation(events, tables)
+
+
+# --- layer runs and sinks ----------------------------------------------------
+
+def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the twelve gold tables from persisted silver (built first when absent) and count them."""
+    lake = lake_for(spark, data_dir)
+    from strata.sinks import table_exists
+    events = layers.read_silver(spark, lake) if table_exists(spark, lake.silver()) \
+        else _persisted_silver(spark, data_dir)
+    written = layers.write_gold(spark, events, lake)
+    return layers.count_rows(spark, [("gold", name, df) for name, df in written.items()])
+
+
+def _layer_tables(spark: SparkSession, data_dir: str) -> list:
+    raw = load_inputs(spark, data_dir)
+    lake = lake_for(spark, data_dir)
+    landed = {
+        "logs_web": bronze.bronze_logs(raw.logs),
+        "users": bronze.bronze_users(raw.users),
+        "ip_reputation": bronze.bronze_reputation(raw.reputation),
+    }
+    for name, df in landed.items():
+        write_full_refresh(df, lake.bronze(name))
+    events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake)
+    written = layers.write_gold(spark, events, lake)
+    return ([("bronze", name, spark.read.parquet(lake.bronze(name))) for name in landed]
+            + [("silver", "enriched_events", events)]
+            + [("gold", name, df) for name, df in written.items()])
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the bronze, silver and gold tables built from the raw inputs."""
+    return layers.count_rows(spark, _layer_tables(spark, data_dir))
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw inputs -> bronze, silver (+ rejects) and gold, all replaced in full; row counts."""
+    return layers.count_rows(spark, _layer_tables(spark, data_dir))
+
+
+def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the log rows twice (the second time with reversed columns) to a new table."""
+    logs = load_inputs(spark, data_dir).logs
+    path = fresh_dir(spark, data_dir, "sink_append")
+    append(spark, logs, path)
+    append(spark, logs.select(*reversed(logs.columns)), path)
+    return spark.read.parquet(path).select(*LOG_COLUMNS, SOURCE_FILE)
+
+
+def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver into a date-partitioned table twice, replacing; return the table."""
+    events = silver_from_raw(spark, data_dir)
+    path = fresh_dir(spark, data_dir, "sink_full_refresh")
+    write_by_event_date(events, path)
+    write_by_event_date(events, path)
+    return read_event_table(spark, path, SILVER_COLUMNS)
