@@ -32,11 +32,13 @@ def _int(text: Column, pos: int, length: int) -> Column:
 def _civil_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
     """Epoch seconds of a UTC civil time; null when the date or time is impossible.
 
-    `try_make_timestamp` rolls a second of 60 into the next minute, so that
-    value is rejected here first.
+    The local timestamp is validated without any time zone (cheap, and
+    independent of the session zone); `try_make_timestamp_ntz` rolls a second
+    of 60 into the next minute, so that value is rejected first.
     """
-    ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
-    return F.when(s < 60, F.unix_seconds(ts))
+    local = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    seconds = F.unix_date(F.to_date(local)).cast("long") * 86400 + h * 3600 + mi * 60 + s
+    return F.when((s < 60) & local.isNotNull(), seconds)
 
 
 def event_time(text: Column) -> Column:

@@ -24,8 +24,15 @@ REPUTATION_DEFAULTS = {"ip_risk_level": "unknown", "ip_threat_type": "benign", "
 
 
 def _with_parsed(logs: DataFrame) -> DataFrame:
-    return logs.withColumn("_ts", event_time(F.col("event_ts"))).withColumn(
-        "_status", int32(F.col("status_code")))
+    """Add the parsed event time and status code, each computed once per row.
+
+    The parsed values come out of a one-row generator: a filter on them then
+    cannot be rewritten by the optimizer into a second copy of the parsing
+    expressions below the projection, which would parse every row twice.
+    """
+    parsed = F.struct(event_time(F.col("event_ts")).alias("_ts"),
+                      int32(F.col("status_code")).alias("_status"))
+    return logs.select("*", F.inline(F.array(parsed)))
 
 
 def user_dimension(users: DataFrame) -> DataFrame:

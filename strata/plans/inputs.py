@@ -1,14 +1,17 @@
-"""Loading the three raw inputs of one dataset and building silver from them."""
+"""Loading the three raw inputs of one dataset and the silver table built from them."""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.silver import silver_events
 from strata.session import use_utc
-from strata.sources.tables import raw_logs, raw_reputation, raw_users
+from strata.sources.tables import raw_logs, raw_reputation, raw_users, table_path
+
+RAW_TABLES = ("logs_web", "users", "ip_reputation")
 
 
 @dataclass
@@ -28,3 +31,48 @@ def silver_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched event table computed from the raw tables (not persisted)."""
     raw = load_inputs(spark, data_dir)
     return silver_events(raw.logs, raw.users, raw.reputation)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of every raw input file's path, length and modification time.
+
+    Only file metadata is listed (no data is read), so the check is cheap at
+    any scale; any change to an input yields a new fingerprint.
+    """
+    digest = hashlib.sha1()
+    for name in RAW_TABLES:
+        fs, root = _fs(spark, table_path(data_dir, name))
+        files = fs.listFiles(root, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, value: str) -> None:
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.writeUTF(value)
+    finally:
+        stream.close()

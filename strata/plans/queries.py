@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators import bronze, cleaning, gold, quality, reports, silver
 from strata.operators.gold import GOLD_TABLES
 from strata.plans import layers
-from strata.plans.inputs import load_inputs, silver_from_raw
+from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, write_marker
 from strata.plans.lake import lake_for
 from strata.schemas import LOG_COLUMNS, SOURCE_FILE
-from strata.session import fresh_dir
-from strata.sinks import append, read_event_table, write_by_event_date, write_full_refresh
+from strata.session import fresh_dir, use_utc
 from strata.schemas import SILVER_COLUMNS
+from strata.sinks import append, read_event_table, write_by_event_date, write_full_refresh
 
 
 # --- row-level steps of the silver transform ---------------------------------
@@ -49,14 +49,33 @@ def join_ip_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.filter_threat_events(silver_from_raw(spark, data_dir))
+    return silver.filter_threat_events(current_silver(spark, data_dir))
 
 
 # --- persisted silver and its rejects ----------------------------------------
 
 def _persisted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and its rejects from the raw inputs, recording which inputs they reflect."""
+    lake = lake_for(spark, data_dir)
+    fingerprint = input_fingerprint(spark, data_dir)
     raw = load_inputs(spark, data_dir)
-    return layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake_for(spark, data_dir))
+    events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake)
+    write_marker(spark, lake.table("silver", "_built_from"), fingerprint)
+    return events
+
+
+def current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persisted silver table, rebuilt first when it is missing or older than the inputs.
+
+    Gold tables aggregate this table, as a warehouse's marts read its fact
+    table: the parse and the joins are paid once per input version, and each
+    aggregate reads only the columns and dates it needs.
+    """
+    lake = lake_for(spark, data_dir)
+    if read_marker(spark, lake.table("silver", "_built_from")) == input_fingerprint(spark, data_dir):
+        use_utc(spark)
+        return layers.read_silver(spark, lake)
+    return _persisted_silver(spark, data_dir)
 
 
 def silver_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +93,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gold(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return GOLD_TABLES[name](silver_from_raw(spark, data_dir))
+        return GOLD_TABLES[name](current_silver(spark, data_dir))
     run.__name__ = name
     run.__qualname__ = name
     run.__doc__ = GOLD_TABLES[name].__doc__
@@ -98,23 +117,23 @@ weekly_trends = _gold("weekly_trends")
 # --- reports -----------------------------------------------------------------
 
 def top_countries_by_traffic(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.top_countries_by_traffic(gold.geographic_activity(silver_from_raw(spark, data_dir)), as_of)
+    return reports.top_countries_by_traffic(gold.geographic_activity(current_silver(spark, data_dir)), as_of)
 
 
 def recent_security_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.recent_security_alerts(gold.user_security_alerts(silver_from_raw(spark, data_dir)), as_of)
+    return reports.recent_security_alerts(gold.user_security_alerts(current_silver(spark, data_dir)), as_of)
 
 
 def latest_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_executive_kpis(gold.executive_daily_kpis(silver_from_raw(spark, data_dir)))
+    return reports.latest_executive_kpis(gold.executive_daily_kpis(current_silver(spark, data_dir)))
 
 
 def slowest_endpoints(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.slowest_endpoints(gold.endpoint_performance(silver_from_raw(spark, data_dir)), as_of)
+    return reports.slowest_endpoints(gold.endpoint_performance(current_silver(spark, data_dir)), as_of)
 
 
 def weekly_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekly_trends_wow(gold.weekly_trends(silver_from_raw(spark, data_dir)))
+    return reports.weekly_trends_wow(gold.weekly_trends(current_silver(spark, data_dir)))
 
 
 # --- data quality ------------------------------------------------------------
@@ -141,7 +160,7 @@ def dedup_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _persisted_silver(spark, data_dir)
+    events = current_silver(spark, data_dir)
     tables = {name: GOLD_TABLES[name](events) for name in quality.RECONCILED_COUNTERS}
     return quality.gold_reconciliation(events, tables)
 
@@ -151,9 +170,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the twelve gold tables from persisted silver (built first when absent) and count them."""
     lake = lake_for(spark, data_dir)
-    from strata.sinks import table_exists
-    events = layers.read_silver(spark, lake) if table_exists(spark, lake.silver()) \
-        else _persisted_silver(spark, data_dir)
+    events = current_silver(spark, data_dir)
     written = layers.write_gold(spark, events, lake)
     return layers.count_rows(spark, [("gold", name, df) for name, df in written.items()])
 
@@ -196,7 +213,7 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver into a date-partitioned table twice, replacing; return the table."""
-    events = silver_from_raw(spark, data_dir)
+    events = current_silver(spark, data_dir)
     path = fresh_dir(spark, data_dir, "sink_full_refresh")
     write_by_event_date(events, path)
     write_by_event_date(events, path)
