@@ -56,16 +56,35 @@ def pct(predicate: Column) -> Column:
     return F.count_if(predicate).cast("double") * 100.0 / F.count(F.lit(1)).cast("double")
 
 
-def distinct(column: str | Column) -> Column:
-    return F.count_distinct(F.col(column) if isinstance(column, str) else column)
+# Relative standard deviation of approximate distinct counts (HyperLogLog++).
+# At 1% a 5% error is five standard deviations away.
+APPROX_DISTINCT_RSD = 0.01
+# Accuracy of approximate percentiles: the returned value's rank is within 1/accuracy.
+APPROX_PERCENTILE_ACCURACY = 10000
 
 
-def distinct_if(column: str, predicate: Column) -> Column:
-    return F.count_distinct(F.when(predicate, F.col(column)))
+def distinct(column: str | Column, approx: bool = False) -> Column:
+    """Distinct values; `approx` uses a fixed-size HyperLogLog++ buffer instead of
+    the exact two-level distinct aggregation, for very large groups."""
+    col = F.col(column) if isinstance(column, str) else column
+    if approx:
+        return F.approx_count_distinct(col, APPROX_DISTINCT_RSD)
+    return F.count_distinct(col)
 
 
-def latency_percentiles(*quantiles: float) -> Column:
-    """Exact interpolated percentiles of response_time_ms, as one array aggregate."""
+def distinct_if(column: str, predicate: Column, approx: bool = False) -> Column:
+    return distinct(F.when(predicate, F.col(column)), approx)
+
+
+def latency_percentiles(*quantiles: float, approx: bool = False) -> Column:
+    """Interpolated percentiles of response_time_ms, as one array aggregate.
+
+    Exact by default; `approx` keeps a bounded quantile summary per group and
+    returns latencies of the group whose rank is within 1/accuracy of the target.
+    """
+    if approx:
+        return F.percentile_approx(F.col("response_time_ms"), list(quantiles),
+                                   APPROX_PERCENTILE_ACCURACY).cast("array<double>")
     return F.percentile(F.col("response_time_ms"), list(quantiles))
 
 

@@ -41,6 +41,23 @@ def _civil_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: C
     return F.when((s < 60) & local.isNotNull(), seconds)
 
 
+def _iso_seconds(t: Column) -> Column:
+    """Epoch seconds of trimmed ISO-8601 text (offset applied), or null."""
+    local = _civil_seconds(_int(t, 1, 4), _int(t, 6, 2), _int(t, 9, 2),
+                           _int(t, 12, 2), _int(t, 15, 2), _int(t, 18, 2))
+    off_h = _int(t, -5, 2)
+    off_m = _int(t, -2, 2)
+    off_sign = F.when(F.substring(t, -6, 1) == "+", F.lit(1)).otherwise(F.lit(-1))
+    offset = F.when(~t.rlike(OFFSET_PATTERN), F.lit(0).cast("long")).when(
+        (off_h <= 23) & (off_m <= 59), (off_sign * (off_h * 3600 + off_m * 60)).cast("long"))
+    return F.when(t.rlike(ISO_PATTERN), local - offset)
+
+
+def iso_time(text: Column) -> Column:
+    """Parse ISO-8601 text only (T or space, optional fraction, optional Z or offset)."""
+    return F.timestamp_seconds(_iso_seconds(F.trim(text)))
+
+
 def event_time(text: Column) -> Column:
     """Parse event-time text to a UTC timestamp in whole seconds, or null."""
     t = F.trim(text)

@@ -78,15 +78,17 @@ def user_security_alerts(silver: DataFrame, threshold: int = ALERT_THRESHOLD) ->
     return user_security_scores(silver).where(S("calculated_risk_score") > threshold)
 
 
-def endpoint_performance(silver: DataFrame) -> DataFrame:
-    """Hourly availability, latency percentiles and volume per endpoint and method."""
+def endpoint_performance(silver: DataFrame, approx: bool = False) -> DataFrame:
+    """Hourly availability, latency percentiles and volume per endpoint and method.
+
+    `approx` computes the percentiles from bounded quantile summaries."""
     agg = silver.groupBy("url_path", "http_method", m.hour().alias("performance_hour")).agg(
         m.rows().alias("total_requests"),
         m.count_if(m.status_between(200, 299)).alias("success_count"),
         m.count_if(m.status_between(400, 499)).alias("client_errors"),
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") < 500).alias("availability_pct"),
-        m.latency_percentiles(0.5, 0.95, 0.99).alias("_p"),
+        m.latency_percentiles(0.5, 0.95, 0.99, approx=approx).alias("_p"),
         F.avg("response_time_ms").alias("avg_latency_ms"),
         F.max("response_time_ms").alias("max_latency_ms"),
         F.sum("bytes_sent").alias("total_bytes_sent"),
@@ -101,18 +103,20 @@ def endpoint_performance(silver: DataFrame) -> DataFrame:
     )
 
 
-def system_health_hourly(silver: DataFrame) -> DataFrame:
-    """Hourly system-wide traffic, errors, latency and risk."""
+def system_health_hourly(silver: DataFrame, approx: bool = False) -> DataFrame:
+    """Hourly system-wide traffic, errors, latency and risk.
+
+    `approx` makes the distinct counts and p95 approximate."""
     return silver.groupBy(m.hour().alias("health_hour")).agg(
         m.rows().alias("total_requests"),
-        m.distinct("user_id").alias("active_users"),
-        m.distinct("ip_address").alias("unique_ips"),
+        m.distinct("user_id", approx).alias("active_users"),
+        m.distinct("ip_address", approx).alias("unique_ips"),
         m.count_if(S("status_code") == 200).alias("http_200_ok"),
         m.count_if(m.status_between(400, 499)).alias("http_4xx"),
         m.count_if(S("status_code") >= 500).alias("http_5xx"),
         m.pct(S("status_code") >= 500).alias("error_rate_pct"),
         F.avg("response_time_ms").alias("avg_response_time"),
-        m.latency_percentiles(0.95)[0].alias("p95_response_time"),
+        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_response_time"),
         (F.sum("bytes_sent") / 1048576.0).alias("total_mb_sent"),
         m.count_if(m.suspicious()).alias("suspicious_events"),
         m.count_if(m.high_risk()).alias("high_risk_events"),
@@ -160,22 +164,24 @@ def user_segment_analytics(silver: DataFrame) -> DataFrame:
     )
 
 
-def geographic_activity(silver: DataFrame) -> DataFrame:
-    """Daily use, latency and risk per known user country (not '' and not 'XX')."""
+def geographic_activity(silver: DataFrame, approx: bool = False) -> DataFrame:
+    """Daily use, latency and risk per known user country (not '' and not 'XX').
+
+    `approx` makes the distinct counts and p95 approximate."""
     known = silver.where((S("user_country") != "") & (S("user_country") != "XX"))
     return known.groupBy(m.day().alias("activity_date"), "user_country").agg(
         m.rows().alias("total_requests"),
-        m.distinct("user_id").alias("unique_users"),
-        m.distinct("ip_address").alias("unique_ips"),
+        m.distinct("user_id", approx).alias("unique_users"),
+        m.distinct("ip_address", approx).alias("unique_ips"),
         m.count_if(S("user_is_premium")).alias("premium_users"),
         m.count_if(~S("user_is_premium")).alias("free_users"),
         F.avg("response_time_ms").alias("avg_latency_ms"),
-        m.latency_percentiles(0.95)[0].alias("p95_latency_ms"),
+        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_latency_ms"),
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") < 400).alias("success_rate_pct"),
         m.count_if(m.suspicious()).alias("suspicious_events"),
         m.count_if(m.high_risk()).alias("high_risk_events"),
-        m.distinct_if("ip_address", m.high_risk()).alias("risky_ips_count"),
+        m.distinct_if("ip_address", m.high_risk(), approx).alias("risky_ips_count"),
     )
 
 
@@ -205,26 +211,30 @@ def user_journey_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def executive_daily_kpis(silver: DataFrame) -> DataFrame:
-    """Daily headline KPIs: users, visitors, premium share, volume, success, latency, risk."""
+def executive_daily_kpis(silver: DataFrame, approx: bool = False) -> DataFrame:
+    """Daily headline KPIs: users, visitors, premium share, volume, success, latency, risk.
+
+    `approx` makes the distinct counts (and so the premium share) and p95
+    approximate: one pass with fixed-size buffers instead of seven exact
+    distinct aggregations, for very large days."""
     premium = S("user_is_premium")
     agg = silver.groupBy(m.day().alias("kpi_date")).agg(
         m.rows().alias("total_requests"),
-        m.distinct("user_id").alias("daily_active_users"),
-        m.distinct("ip_address").alias("unique_visitors"),
-        m.distinct_if("user_id", premium).alias("premium_active_users"),
-        m.distinct_if("user_id", ~premium).alias("free_active_users"),
+        m.distinct("user_id", approx).alias("daily_active_users"),
+        m.distinct("ip_address", approx).alias("unique_visitors"),
+        m.distinct_if("user_id", premium, approx).alias("premium_active_users"),
+        m.distinct_if("user_id", ~premium, approx).alias("free_active_users"),
         (F.sum("bytes_sent") / 1073741824.0).alias("total_gb_transferred"),
         m.pct(S("status_code") < 400).alias("overall_success_rate"),
         F.avg("response_time_ms").alias("avg_response_time"),
-        m.latency_percentiles(0.95)[0].alias("p95_response_time"),
+        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_response_time"),
         m.count_if(m.suspicious()).alias("total_suspicious_events"),
         m.pct(m.suspicious()).alias("suspicious_event_rate"),
-        m.distinct_if("ip_address", m.high_risk()).alias("high_risk_ips"),
-        m.distinct_if("user_id", m.suspicious()).alias("users_with_suspicious_activity"),
+        m.distinct_if("ip_address", m.high_risk(), approx).alias("high_risk_ips"),
+        m.distinct_if("user_id", m.suspicious(), approx).alias("users_with_suspicious_activity"),
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") >= 500).alias("error_rate_pct"),
-        m.distinct("user_country").alias("countries_served"),
+        m.distinct("user_country", approx).alias("countries_served"),
     )
     return agg.select(
         "kpi_date", "total_requests", "daily_active_users", "unique_visitors",

@@ -37,6 +37,8 @@ DEPENDS_ON.update({
     "latest_executive_kpis": ["executive_daily_kpis"],
     "slowest_endpoints": ["endpoint_performance"],
     "weekly_trends_wow": ["weekly_trends"],
+    "merge_additive": ["silver_enriched_events"],
+    "merge_partial_aggregates": ["silver_enriched_events"],
     "gold_reconciliation": ["silver_enriched_events", "security_daily_summary", "endpoint_performance",
                             "system_health_hourly", "user_segment_analytics", "executive_daily_kpis",
                             "weekly_trends", "user_journey_metrics", "user_value_estimation"],

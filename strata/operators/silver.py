@@ -91,11 +91,15 @@ def join_ip_reputation(logs: DataFrame, reputation: DataFrame, plan: JoinPlan |
     return joined.select("event_id", "ip_address", *_reputation_columns())
 
 
-def parsed_events(logs: DataFrame) -> DataFrame:
-    """Identified log rows whose time and status parse, typed, before the joins."""
+def parsed_events(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Identified log rows whose time and status parse, typed, before the joins.
+
+    `carry` names raw columns (such as the landing file) kept alongside.
+    """
     typed = _with_parsed(filter_identified_events(logs)).where(
         F.col("_ts").isNotNull() & F.col("_status").isNotNull())
     return typed.select(
+        *[F.col(c) for c in carry],
         text_or_empty(F.col("event_id")).alias("event_id"),
         F.col("_ts").alias("event_ts"),
         F.col("user_id"),
@@ -111,8 +115,9 @@ def parsed_events(logs: DataFrame) -> DataFrame:
 
 
 def enrich(events: DataFrame, users: DataFrame, reputation: DataFrame, *,
-           user_plan: JoinPlan | None = None, ip_plan: JoinPlan | None = None) -> DataFrame:
-    """Join parsed events to both dimensions and project the 19 silver columns."""
+           user_plan: JoinPlan | None = None, ip_plan: JoinPlan | None = None,
+           carry: tuple[str, ...] = ()) -> DataFrame:
+    """Join parsed events to both dimensions and project the 19 silver columns (+ `carry`)."""
     user_dim = user_dimension(users)
     rep_dim = reputation_dimension(reputation)
     user_plan = user_plan or plan_dimension_join(events, user_dim, "user_id")
@@ -126,13 +131,15 @@ def enrich(events: DataFrame, users: DataFrame, reputation: DataFrame, *,
                              "response_time_ms", "user_agent", "is_suspicious")],
         *_user_columns(),
         *_reputation_columns(),
+        *[F.col(c) for c in carry],
     )
-    return out.select(*SILVER_COLUMNS)
+    return out.select(*SILVER_COLUMNS, *carry)
 
 
-def silver_events(logs: DataFrame, users: DataFrame, reputation: DataFrame, **plans) -> DataFrame:
-    """The enriched event table (19 columns) from raw logs and the two document sets."""
-    return enrich(parsed_events(logs), users, reputation, **plans)
+def silver_events(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
+                  carry: tuple[str, ...] = (), **plans) -> DataFrame:
+    """The enriched event table (19 columns, + `carry`) from raw logs and the two document sets."""
+    return enrich(parsed_events(logs, carry), users, reputation, carry=carry, **plans)
 
 
 def silver_rejects(logs: DataFrame) -> DataFrame:

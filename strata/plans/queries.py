@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import bronze, cleaning, gold, quality, reports, silver
+from strata.operators import bronze, cleaning, gold, merge, quality, reports, silver, sketches
 from strata.operators.gold import GOLD_TABLES
 from strata.plans import layers
 from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, write_marker
@@ -218,3 +218,60 @@ def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     write_by_event_date(events, path)
     write_by_event_date(events, path)
     return read_event_table(spark, path, SILVER_COLUMNS)
+
+
+# --- approximate variants and sketches ----------------------------------------
+
+def executive_daily_kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.executive_daily_kpis(current_silver(spark, data_dir), approx=True)
+
+
+def endpoint_performance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.endpoint_performance(current_silver(spark, data_dir), approx=True)
+
+
+def system_health_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.system_health_hourly(current_silver(spark, data_dir), approx=True)
+
+
+def geographic_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.geographic_activity(current_silver(spark, data_dir), approx=True)
+
+
+def weekly_active_users_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist daily distinct-count sketches, then merge them into weekly figures."""
+    lake = lake_for(spark, data_dir)
+    path = lake.gold("daily_distinct_sketches")
+    write_full_refresh(sketches.daily_distinct_sketches(current_silver(spark, data_dir)), path)
+    return sketches.weekly_distinct_from_sketches(spark.read.parquet(path))
+
+
+# --- merges of per-batch results ---------------------------------------------
+
+def _events_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with each event's landing file: one batch per file, full dimensions."""
+    raw = load_inputs(spark, data_dir)
+    return silver.silver_events(raw.logs, raw.users, raw.reputation, carry=(SOURCE_FILE,))
+
+
+def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file hourly counters, merged by summing per hour."""
+    batches = merge.hourly_counters(_events_by_landing_file(spark, data_dir), SOURCE_FILE)
+    return merge.merge_additive(batches, ["health_hour"], merge.HOURLY_COUNTERS)
+
+
+def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reputation feed reduced to the newest document per address."""
+    lake = lake_for(spark, data_dir)
+    merged = merge.latest_reputation(load_inputs(spark, data_dir).reputation)
+    write_full_refresh(merged, lake.table("silver", "ip_reputation_latest"))
+    return spark.read.parquet(lake.table("silver", "ip_reputation_latest")).select(*merge.REPUTATION_COLUMNS)
+
+
+def merge_partial_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist per-file endpoint partial states, then combine them without rereading events."""
+    lake = lake_for(spark, data_dir)
+    path = lake.gold("endpoint_partials")
+    partials = merge.endpoint_partials(_events_by_landing_file(spark, data_dir), SOURCE_FILE)
+    write_full_refresh(partials, path)
+    return merge.merge_endpoint_partials(spark.read.parquet(path))
