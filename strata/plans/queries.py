@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import bronze, cleaning, gold, merge, quality, reports, silver, sketches
+from strata.operators import bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
 from strata.operators.gold import GOLD_TABLES
 from strata.plans import layers
 from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, write_marker
@@ -275,3 +275,16 @@ def merge_partial_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     partials = merge.endpoint_partials(_events_by_landing_file(spark, data_dir), SOURCE_FILE)
     write_full_refresh(partials, path)
     return merge.merge_endpoint_partials(spark.read.parquet(path))
+
+
+# --- learned scoring -----------------------------------------------------------
+
+def suspicious_event_scoring(spark: SparkSession, data_dir: str,
+                             split_date: str = scoring.DEFAULT_SPLIT_DATE) -> DataFrame:
+    """Train on events before `split_date`, write one suspicion score per event id, return it."""
+    events = current_silver(spark, data_dir)
+    model = scoring.train_suspicion_model(events, split_date)
+    lake = lake_for(spark, data_dir)
+    path = lake.gold("suspicion_scores")
+    write_full_refresh(scoring.score_by_event_id(model, events), path)
+    return spark.read.parquet(path)
