@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from strata.operators.gold import GOLD_TABLES
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
-from strata.schemas import EVENT_DATE, REJECT_COLUMNS, SILVER_COLUMNS
+from strata.schemas import EVENT_DATE, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
@@ -43,14 +43,28 @@ def read_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.rejects()).select(*REJECT_COLUMNS)
 
 
+def gold_columns(spark: SparkSession, name: str) -> list[str]:
+    """Column order of a gold table (from its plan over an empty silver; nothing runs)."""
+    return GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA)).columns
+
+
+def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    return spark.read.parquet(lake.gold(name)).select(*gold_columns(spark, name))
+
+
 def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
                names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Write each gold table in full from silver; any failure raises before counts are taken."""
+    """Write each gold table in full from silver; any failure raises before counts are taken.
+
+    Date-keyed tables are partitioned by their date so a backfill can replace
+    single dates.
+    """
     out = {}
     for name in names or list(GOLD_TABLES):
         table = GOLD_TABLES[name](silver)
-        write_full_refresh(table, lake.gold(name))
-        out[name] = spark.read.parquet(lake.gold(name))
+        key = DATE_KEYED_GOLD.get(name)
+        write_full_refresh(table, lake.gold(name), [key] if key else None)
+        out[name] = read_gold(spark, lake, name)
     return out
 
 

@@ -288,3 +288,21 @@ def suspicious_event_scoring(spark: SparkSession, data_dir: str,
     path = lake.gold("suspicion_scores")
     write_full_refresh(scoring.score_by_event_id(model, events), path)
     return spark.read.parquet(path)
+
+
+# --- backfill ----------------------------------------------------------------------
+
+def gold_partition_backfill(spark: SparkSession, data_dir: str, first_date: str,
+                            last_date: str) -> DataFrame:
+    """Rewrite every date-keyed gold table for the date range only (building gold first
+    when absent); return security_daily_summary for the range."""
+    from strata.plans import backfill
+    from strata.sinks import table_exists
+    lake = lake_for(spark, data_dir)
+    events = current_silver(spark, data_dir)
+    if not all(table_exists(spark, lake.gold(name)) for name in layers.DATE_KEYED_GOLD):
+        layers.write_gold(spark, events, lake, list(layers.DATE_KEYED_GOLD))
+    stored = spark.read.parquet(lake.silver())
+    tables = backfill.backfill_gold(spark, stored, lake, first_date, last_date)
+    summary = tables["security_daily_summary"]
+    return summary.where(summary["event_date"].between(first_date, last_date))
