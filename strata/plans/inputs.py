@@ -21,9 +21,22 @@ class RawInputs:
     reputation: DataFrame
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    Parquet row groups cannot be split, so a small log table stored in a few
+    row groups is scanned by a few tasks; it is redistributed round-robin.
+    A large input already arrives in many splits and is left as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     use_utc(spark)
-    return RawInputs(raw_logs(spark, data_dir), raw_users(spark, data_dir),
+    return RawInputs(spread(spark, raw_logs(spark, data_dir)), raw_users(spark, data_dir),
                      raw_reputation(spark, data_dir))
 
 
