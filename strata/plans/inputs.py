@@ -35,7 +35,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
+    """The three raw inputs; a missing one raises before anything is written."""
     use_utc(spark)
+    for name in RAW_TABLES:
+        fs, root = _fs(spark, table_path(data_dir, name))
+        if not fs.exists(root):
+            raise FileNotFoundError(f"raw input {name} not found at {table_path(data_dir, name)}")
     return RawInputs(spread(spark, raw_logs(spark, data_dir)), raw_users(spark, data_dir),
                      raw_reputation(spark, data_dir))
 
@@ -61,6 +66,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     digest = hashlib.sha1()
     for name in RAW_TABLES:
         fs, root = _fs(spark, table_path(data_dir, name))
+        if not fs.exists(root):
+            raise FileNotFoundError(f"raw input {name} not found at {table_path(data_dir, name)}")
         files = fs.listFiles(root, True)
         entries = []
         while files.hasNext():
