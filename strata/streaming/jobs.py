@@ -102,13 +102,28 @@ def run_threat_stream(logs: DataFrame, enricher: Enricher, sink: str, checkpoint
 
 # --- replay dedup ------------------------------------------------------------------
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB (on local disk, checkpointed) unless the
+    session already chose a state store other than the in-memory default."""
+    current = spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE)
+    if current == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def run_dedup_stream(logs: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Keep, per event id, its row from the earliest landing file (least row text on ties).
 
     A streaming aggregation holds the current winner per event id in the
     state store across micro-batches and restarts; each batch writes the
     winners it changed, and the table is the last winner written per id.
+    The state has one entry per distinct event id, so it lives in RocksDB.
     """
+    use_disk_backed_state(logs.sparkSession)
     order = F.struct(F.col(SOURCE_FILE), *[F.col(c) for c in LOG_COLUMNS])
     winners = (logs.where(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
                .groupBy("event_id").agg(F.min(order).alias("_row")))
