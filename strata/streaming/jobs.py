@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.parsing import event_time
 from strata.operators.bronze import bronze_logs
@@ -277,8 +278,15 @@ class GoldMaintainer:
              .partitionBy(PART).parquet(self.table_path(name)))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        table = spark.read.parquet(self.table_path(name))
-        return table.drop(PART)
+        """The maintained table; empty (with its full schema) while no row exists."""
+        from strata.schemas import SILVER_SCHEMA
+        from strata.sinks import table_exists
+        columns = GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA))
+        if not table_exists(spark, self.table_path(name)):
+            return columns
+        part_type = T.IntegerType() if GOLD_PARTITIONING[name][0] == "user" else T.DateType()
+        schema = T.StructType([*columns.schema.fields, T.StructField(PART, part_type)])
+        return spark.read.schema(schema).parquet(self.table_path(name)).select(*columns.columns)
 
 
 def _monday(day):
