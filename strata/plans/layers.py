@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from strata.operators.gold import GOLD_TABLES
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
-from strata.schemas import EVENT_DATE, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from strata.schemas import EVENT_DATE, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
 from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
@@ -29,8 +29,13 @@ DATE_KEYED_GOLD = {
 
 def write_silver(spark: SparkSession, logs: DataFrame, users: DataFrame,
                  reputation: DataFrame, lake: Lake) -> DataFrame:
-    """Write silver partitioned by event date and its rejects next to it; return silver."""
-    write_by_event_date(silver_events(logs, users, reputation), lake.silver())
+    """Write silver partitioned by event date and its rejects next to it; return silver.
+
+    Each stored event keeps the landing file it came from (lineage for audits
+    and per-file merges); readers of the event table select its 19 columns.
+    """
+    carry = (SOURCE_FILE,) if SOURCE_FILE in logs.columns else ()
+    write_by_event_date(silver_events(logs, users, reputation, carry=carry), lake.silver())
     write_full_refresh(silver_rejects(logs), lake.rejects())
     return read_silver(spark, lake)
 
@@ -39,6 +44,11 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_event_table(spark, lake.silver(), SILVER_COLUMNS)
 
 
+def read_silver_with_source(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Silver events with the landing file each came from."""
+    return read_event_table(spark, lake.silver(), SILVER_COLUMNS + [SOURCE_FILE])
+
+
 def read_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.rejects()).select(*REJECT_COLUMNS)
 

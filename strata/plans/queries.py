@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
 from strata.operators.gold import GOLD_TABLES
-from strata.plans import layers
+from strata.plans import backfill, layers
 from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, write_marker
 from strata.plans.lake import lake_for
-from strata.schemas import LOG_COLUMNS, SOURCE_FILE
+from strata.schemas import LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from strata.session import fresh_dir, use_utc
-from strata.schemas import SILVER_COLUMNS
-from strata.sinks import append, read_event_table, write_by_event_date, write_full_refresh
+from strata.sinks import (append, read_event_table, table_exists, write_by_event_date,
+                          write_full_refresh)
 
 
 # --- row-level steps of the silver transform ---------------------------------
@@ -54,10 +54,18 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- persisted silver and its rejects ----------------------------------------
 
+# Bumped whenever the stored silver layout changes, so older builds are rebuilt.
+SILVER_LAYOUT = "events+source_file/1"
+
+
+def _silver_version(spark: SparkSession, data_dir: str) -> str:
+    return f"{SILVER_LAYOUT}:{input_fingerprint(spark, data_dir)}"
+
+
 def _persisted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and its rejects from the raw inputs, recording which inputs they reflect."""
     lake = lake_for(spark, data_dir)
-    fingerprint = input_fingerprint(spark, data_dir)
+    fingerprint = _silver_version(spark, data_dir)
     raw = load_inputs(spark, data_dir)
     events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake)
     write_marker(spark, lake.table("silver", "_built_from"), fingerprint)
@@ -72,7 +80,7 @@ def current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate reads only the columns and dates it needs.
     """
     lake = lake_for(spark, data_dir)
-    if read_marker(spark, lake.table("silver", "_built_from")) == input_fingerprint(spark, data_dir):
+    if read_marker(spark, lake.table("silver", "_built_from")) == _silver_version(spark, data_dir):
         use_utc(spark)
         return layers.read_silver(spark, lake)
     return _persisted_silver(spark, data_dir)
@@ -250,8 +258,8 @@ def weekly_active_users_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each event's landing file: one batch per file, full dimensions."""
-    raw = load_inputs(spark, data_dir)
-    return silver.silver_events(raw.logs, raw.users, raw.reputation, carry=(SOURCE_FILE,))
+    current_silver(spark, data_dir)
+    return layers.read_silver_with_source(spark, lake_for(spark, data_dir))
 
 
 def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,8 +304,6 @@ def gold_partition_backfill(spark: SparkSession, data_dir: str, first_date: str,
                             last_date: str) -> DataFrame:
     """Rewrite every date-keyed gold table for the date range only (building gold first
     when absent); return security_daily_summary for the range."""
-    from strata.plans import backfill
-    from strata.sinks import table_exists
     lake = lake_for(spark, data_dir)
     events = current_silver(spark, data_dir)
     if not all(table_exists(spark, lake.gold(name)) for name in layers.DATE_KEYED_GOLD):
