@@ -16,7 +16,9 @@ from strata.operators.gold import GOLD_TABLES
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, JoinPlan
 from strata.operators.silver import (filter_threat_events, reputation_dimension, silver_events,
                                      silver_rejects, user_dimension)
-from strata.schemas import EVENT_DATE, LOG_COLUMNS, REJECT_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
+from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA,
+                            SOURCE_FILE)
+from strata.sinks import table_exists
 
 BATCH = "batch_id"
 
@@ -184,7 +186,6 @@ def run_watermarked_hourly_stream(logs: DataFrame, sink: str, state: str, checkp
 
 def _carried_max(spark: SparkSession, state: str, batch_id: int):
     """Latest event time over all batches before `batch_id` (None before the first)."""
-    from strata.sinks import table_exists
     if not table_exists(spark, state):
         return None
     row = spark.read.parquet(state).where(F.col(BATCH) < batch_id).agg(F.max("max_ts")).first()
@@ -228,9 +229,11 @@ class GoldMaintainer:
     """Keeps gold tables equal to the batch queries over all events seen so far.
 
     Each micro-batch appends its events to an event store (by event date and
-    batch id, and a per-user copy by user bucket), finds the periods and user
-    buckets it touched - late rows included - and recomputes exactly those
-    partitions of each maintained table from the store.
+    batch id), finds the periods it touched - late rows included - and
+    recomputes exactly those partitions of each period-keyed table from the
+    store.  The all-history per-user journey table is rebuilt for the touched
+    user buckets from mergeable per-batch partial states instead, so its cost
+    follows the number of users, not the length of their history.
     """
 
     root: str
@@ -240,33 +243,30 @@ class GoldMaintainer:
     def store(self) -> str:
         return f"{self.root}/events_by_date"
 
-    @property
-    def user_store(self) -> str:
-        return f"{self.root}/events_by_user"
-
     def table_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    @property
+    def journey_partials(self) -> str:
+        return f"{self.root}/journey_partials"
+
+    @property
+    def journey_pages(self) -> str:
+        return f"{self.root}/journey_pages"
+
     def apply(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
-        dated = events.withColumn(EVENT_DATE, F.to_date("event_ts"))
-        _replace_batch(dated, self.store, batch_id, [EVENT_DATE])
-        needs_users = "user_journey_metrics" in self.tables
-        if needs_users:
-            _replace_batch(events.withColumn("user_bucket", _user_bucket()), self.user_store, batch_id,
-                           ["user_bucket"])
-        touched = events.select(F.to_date("event_ts").alias("d"),
-                                (_user_bucket() if needs_users else F.lit(0)).alias("b")).distinct()
-        days = sorted({r["d"] for r in touched.select("d").distinct().collect()})
-        buckets = sorted({r["b"] for r in touched.select("b").distinct().collect()})
+        if any(GOLD_PARTITIONING[name][0] != "user" for name in self.tables):
+            dated = events.withColumn(EVENT_DATE, F.to_date("event_ts"))
+            _replace_batch(dated, self.store, batch_id, [EVENT_DATE])
+        days = sorted({r["d"] for r in events.select(F.to_date("event_ts").alias("d")).distinct().collect()})
         if not days:
             return
         weeks = sorted({_monday(d) for d in days})
-        stored = spark.read.parquet(self.store)
+        stored = spark.read.parquet(self.store) if table_exists(spark, self.store) else None
         for name in self.tables:
             kind, key = GOLD_PARTITIONING[name]
             if kind == "user":
-                source = spark.read.parquet(self.user_store).where(F.col("user_bucket").isin(buckets))
-                result = GOLD_TABLES[name](source.select(*SILVER_COLUMNS)).withColumn(PART, _user_bucket())
+                result = self._journeys(spark, events, batch_id)
             elif kind == "week":
                 source = stored.where(F.trunc(EVENT_DATE, "week").isin(weeks))
                 result = GOLD_TABLES[name](source.select(*SILVER_COLUMNS)).withColumn(PART, F.col(key))
@@ -277,10 +277,54 @@ class GoldMaintainer:
             (result.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(PART).parquet(self.table_path(name)))
 
+    def _journeys(self, spark: SparkSession, events: DataFrame, batch_id: int) -> DataFrame:
+        """Per-user journeys of the touched user buckets, merged from per-batch partial states.
+
+        Each batch stores, per user, mergeable partials (counts, latency sum,
+        first and last time, its own first five pages) and its distinct pages;
+        the journey is rebuilt from those partials, never from raw events.
+        """
+        keys = JOURNEY_KEYS
+        bucketed = events.withColumn("user_bucket", _user_bucket())
+        counters = bucketed.groupBy("user_bucket", *keys).agg(
+            F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+            F.count(F.lit(1)).alias("page_views"),
+            F.count_if(F.col("http_method") == "POST").alias("actions_taken"),
+            F.count_if(F.col("status_code") == 200).alias("successful_loads"),
+            F.count_if(F.col("status_code") == 404).alias("not_found_errors"),
+            F.count_if(F.col("status_code") >= 500).alias("server_errors_faced"),
+            F.sum("response_time_ms").cast("long").alias("latency_sum"))
+        partial = counters.join(_first_pages(bucketed, ["user_bucket", *keys]), ["user_bucket", *keys])
+        _replace_batch(partial, self.journey_partials, batch_id, ["user_bucket"])
+        pages = bucketed.select("user_bucket", *keys, "url_path").distinct()
+        _replace_batch(pages, self.journey_pages, batch_id, ["user_bucket"])
+
+        buckets = [r[0] for r in bucketed.select("user_bucket").distinct().collect()]
+        partials = spark.read.parquet(self.journey_partials).where(F.col("user_bucket").isin(buckets))
+        merged = partials.groupBy("user_bucket", *keys).agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            *[F.sum(c).cast("long").alias(c) for c in
+              ("page_views", "actions_taken", "successful_loads", "not_found_errors",
+               "server_errors_faced", "latency_sum")])
+        firsts = _first_pages(
+            partials.select("user_bucket", *keys, F.explode("first_pages").alias("p"))
+            .select("user_bucket", *keys, "p.*"), ["user_bucket", *keys])
+        unique = (spark.read.parquet(self.journey_pages).where(F.col("user_bucket").isin(buckets))
+                  .select("user_bucket", *keys, "url_path").distinct()
+                  .groupBy("user_bucket", *keys).agg(F.count(F.lit(1)).alias("unique_pages")))
+        joined = merged.join(firsts, ["user_bucket", *keys]).join(unique, ["user_bucket", *keys])
+        return joined.select(
+            *keys, F.to_date("session_start").alias("journey_date"), "page_views", "unique_pages",
+            "session_start", "session_end",
+            F.timestamp_diff("MINUTE", F.date_trunc("minute", "session_start"),
+                             F.date_trunc("minute", "session_end")).alias("session_duration_minutes"),
+            F.transform("first_pages", lambda p: p["url_path"]).alias("navigation_path"),
+            "actions_taken", "successful_loads", "not_found_errors", "server_errors_faced",
+            (F.col("latency_sum").cast("double") / F.col("page_views").cast("double")).alias("avg_load_time"),
+            F.col("user_bucket").alias(PART))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The maintained table; empty (with its full schema) while no row exists."""
-        from strata.schemas import SILVER_SCHEMA
-        from strata.sinks import table_exists
         columns = GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA))
         if not table_exists(spark, self.table_path(name)):
             return columns
@@ -289,6 +333,25 @@ class GoldMaintainer:
         return spark.read.schema(schema).parquet(self.table_path(name)).select(*columns.columns)
 
 
+JOURNEY_KEYS = ["user_id", "user_name", "user_role", "user_is_premium"]
+
+
+def _first_pages(rows: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """Per key, the first `n` (event_ts, event_id, url_path) in that order, duplicates kept.
+
+    The first n of a union are the first n of the per-part first n, so these
+    lists merge across batches exactly.
+    """
+    order = [F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(),
+             F.col("url_path").asc_nulls_first()]
+    ranked = rows.select(*keys, "event_ts", "event_id", "url_path",
+                         F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("_rank"))
+    return ranked.where(F.col("_rank") <= n).groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_rank", "event_ts", "event_id", "url_path"))),
+                    lambda s: F.struct(s["event_ts"].alias("event_ts"), s["event_id"].alias("event_id"),
+                                       s["url_path"].alias("url_path"))).alias("first_pages"))
+
+
 def _monday(day):
     """The Monday on or before a date."""
     return day - dt.timedelta(days=day.weekday())
