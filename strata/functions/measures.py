@@ -88,6 +88,21 @@ def latency_percentiles(*quantiles: float, approx: bool = False) -> Column:
     return F.percentile(F.col("response_time_ms"), list(quantiles))
 
 
+def latency_percentiles_by(df: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact interpolated percentiles of response_time_ms per group, one column per name.
+
+    Rows are first counted per (group, latency) in a code-generated hash
+    aggregation - which spreads a hot group over many tasks - and the
+    percentile is then taken over that weighted histogram, whose size is
+    bounded by the distinct latencies of a group.
+    """
+    names = list(quantiles)
+    histogram = df.groupBy(*keys, "response_time_ms").agg(F.count(F.lit(1)).alias("_n"))
+    summary = histogram.groupBy(*keys).agg(
+        F.percentile(F.col("response_time_ms"), [quantiles[n] for n in names], F.col("_n")).alias("_p"))
+    return summary.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minute boundaries crossed from start to end (09:00:59 -> 09:01:00 is 1)."""
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))

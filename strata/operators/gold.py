@@ -82,32 +82,53 @@ def endpoint_performance(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Hourly availability, latency percentiles and volume per endpoint and method.
 
     `approx` computes the percentiles from bounded quantile summaries."""
-    agg = silver.groupBy("url_path", "http_method", m.hour().alias("performance_hour")).agg(
+    keys = ["url_path", "http_method", "performance_hour"]
+    keyed = silver.withColumn("performance_hour", m.hour())
+    measures = [
         m.rows().alias("total_requests"),
         m.count_if(m.status_between(200, 299)).alias("success_count"),
         m.count_if(m.status_between(400, 499)).alias("client_errors"),
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") < 500).alias("availability_pct"),
-        m.latency_percentiles(0.5, 0.95, 0.99, approx=approx).alias("_p"),
         F.avg("response_time_ms").alias("avg_latency_ms"),
         F.max("response_time_ms").alias("max_latency_ms"),
         F.sum("bytes_sent").alias("total_bytes_sent"),
         F.avg("bytes_sent").alias("avg_bytes_per_request"),
-    )
+    ]
+    quantiles = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
+    # Many small groups: the per-group percentile buffer is cheaper than a histogram join.
+    agg = _with_percentiles(keyed, keys, measures, quantiles, approx, histogram=False)
     return agg.select(
-        "url_path", "http_method", "performance_hour", "total_requests", "success_count",
-        "client_errors", "server_errors", "availability_pct",
-        S("_p")[0].alias("p50_latency_ms"), S("_p")[1].alias("p95_latency_ms"),
-        S("_p")[2].alias("p99_latency_ms"),
-        "avg_latency_ms", "max_latency_ms", "total_bytes_sent", "avg_bytes_per_request",
+        *keys, "total_requests", "success_count", "client_errors", "server_errors", "availability_pct",
+        *quantiles, "avg_latency_ms", "max_latency_ms", "total_bytes_sent", "avg_bytes_per_request",
     )
 
 
+def _with_percentiles(keyed: DataFrame, keys: list[str], measures: list, quantiles: dict[str, float],
+                      approx: bool, histogram: bool = True) -> DataFrame:
+    """Group measures plus latency percentiles.
+
+    Approximate: quantile summaries inside the same aggregation.  Exact: for
+    few large groups, percentiles from a (group, latency) histogram joined by
+    the keys, which keeps the main measures in a code-generated aggregation;
+    for many small groups (`histogram=False`), an exact percentile buffer in
+    the same aggregation.
+    """
+    if approx or not histogram:
+        names = list(quantiles)
+        agg = keyed.groupBy(*keys).agg(
+            *measures, m.latency_percentiles(*quantiles.values(), approx=approx).alias("_p"))
+        return agg.select("*", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]).drop("_p")
+    agg = keyed.groupBy(*keys).agg(*measures)
+    return agg.join(m.latency_percentiles_by(keyed, keys, quantiles), keys, "inner")
+
+
 def system_health_hourly(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Hourly system-wide traffic, errors, latency and risk.
 
     `approx` makes the distinct counts and p95 approximate."""
-    return silver.groupBy(m.hour().alias("health_hour")).agg(
+    keyed = silver.withColumn("health_hour", m.hour())
+    measures = [
         m.rows().alias("total_requests"),
         m.distinct("user_id", approx).alias("active_users"),
         m.distinct("ip_address", approx).alias("unique_ips"),
@@ -116,10 +137,15 @@ def system_health_hourly(silver: DataFrame, approx: bool = False) -> DataFrame:
         m.count_if(S("status_code") >= 500).alias("http_5xx"),
         m.pct(S("status_code") >= 500).alias("error_rate_pct"),
         F.avg("response_time_ms").alias("avg_response_time"),
-        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_response_time"),
         (F.sum("bytes_sent") / 1048576.0).alias("total_mb_sent"),
         m.count_if(m.suspicious()).alias("suspicious_events"),
         m.count_if(m.high_risk()).alias("high_risk_events"),
+    ]
+    agg = _with_percentiles(keyed, ["health_hour"], measures, {"p95_response_time": 0.95}, approx)
+    return agg.select(
+        "health_hour", "total_requests", "active_users", "unique_ips", "http_200_ok", "http_4xx",
+        "http_5xx", "error_rate_pct", "avg_response_time", "p95_response_time", "total_mb_sent",
+        "suspicious_events", "high_risk_events",
     )
 
 
@@ -169,19 +195,26 @@ def geographic_activity(silver: DataFrame, approx: bool = False) -> DataFrame:
 
     `approx` makes the distinct counts and p95 approximate."""
     known = silver.where((S("user_country") != "") & (S("user_country") != "XX"))
-    return known.groupBy(m.day().alias("activity_date"), "user_country").agg(
+    keyed = known.withColumn("activity_date", m.day())
+    keys = ["activity_date", "user_country"]
+    measures = [
         m.rows().alias("total_requests"),
         m.distinct("user_id", approx).alias("unique_users"),
         m.distinct("ip_address", approx).alias("unique_ips"),
         m.count_if(S("user_is_premium")).alias("premium_users"),
         m.count_if(~S("user_is_premium")).alias("free_users"),
         F.avg("response_time_ms").alias("avg_latency_ms"),
-        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_latency_ms"),
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") < 400).alias("success_rate_pct"),
         m.count_if(m.suspicious()).alias("suspicious_events"),
         m.count_if(m.high_risk()).alias("high_risk_events"),
         m.distinct_if("ip_address", m.high_risk(), approx).alias("risky_ips_count"),
+    ]
+    agg = _with_percentiles(keyed, keys, measures, {"p95_latency_ms": 0.95}, approx)
+    return agg.select(
+        *keys, "total_requests", "unique_users", "unique_ips", "premium_users", "free_users",
+        "avg_latency_ms", "p95_latency_ms", "server_errors", "success_rate_pct", "suspicious_events",
+        "high_risk_events", "risky_ips_count",
     )
 
 
@@ -218,7 +251,8 @@ def executive_daily_kpis(silver: DataFrame, approx: bool = False) -> DataFrame:
     approximate: one pass with fixed-size buffers instead of seven exact
     distinct aggregations, for very large days."""
     premium = S("user_is_premium")
-    agg = silver.groupBy(m.day().alias("kpi_date")).agg(
+    keyed = silver.withColumn("kpi_date", m.day())
+    measures = [
         m.rows().alias("total_requests"),
         m.distinct("user_id", approx).alias("daily_active_users"),
         m.distinct("ip_address", approx).alias("unique_visitors"),
@@ -227,7 +261,6 @@ def executive_daily_kpis(silver: DataFrame, approx: bool = False) -> DataFrame:
         (F.sum("bytes_sent") / 1073741824.0).alias("total_gb_transferred"),
         m.pct(S("status_code") < 400).alias("overall_success_rate"),
         F.avg("response_time_ms").alias("avg_response_time"),
-        m.latency_percentiles(0.95, approx=approx)[0].alias("p95_response_time"),
         m.count_if(m.suspicious()).alias("total_suspicious_events"),
         m.pct(m.suspicious()).alias("suspicious_event_rate"),
         m.distinct_if("ip_address", m.high_risk(), approx).alias("high_risk_ips"),
@@ -235,7 +268,8 @@ def executive_daily_kpis(silver: DataFrame, approx: bool = False) -> DataFrame:
         m.count_if(S("status_code") >= 500).alias("server_errors"),
         m.pct(S("status_code") >= 500).alias("error_rate_pct"),
         m.distinct("user_country", approx).alias("countries_served"),
-    )
+    ]
+    agg = _with_percentiles(keyed, ["kpi_date"], measures, {"p95_response_time": 0.95}, approx)
     return agg.select(
         "kpi_date", "total_requests", "daily_active_users", "unique_visitors",
         "premium_active_users", "free_active_users",
