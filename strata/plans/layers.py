@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from strata.operators.gold import GOLD_TABLES
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
-from strata.schemas import EVENT_DATE, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
+from strata.schemas import REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
 from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
@@ -96,7 +96,3 @@ def count_rows(spark: SparkSession, tables: list[tuple[str, str, DataFrame]]) ->
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
-
-
-__all__ = ["DATE_KEYED_GOLD", "EVENT_DATE", "write_silver", "read_silver", "read_rejects",
-           "write_gold", "count_rows"]
