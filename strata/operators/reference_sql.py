@@ -38,6 +38,7 @@ DEPENDS_ON.update({
     "slowest_endpoints": ["endpoint_performance"],
     "weekly_trends_wow": ["weekly_trends"],
     "merge_additive": ["silver_enriched_events"],
+    "top_attacked_endpoints": ["silver_enriched_events"],
     "merge_partial_aggregates": ["silver_enriched_events"],
     "gold_reconciliation": ["silver_enriched_events", "security_daily_summary", "endpoint_performance",
                             "system_health_hourly", "user_segment_analytics", "executive_daily_kpis",

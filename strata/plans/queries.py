@@ -140,6 +140,10 @@ def slowest_endpoints(spark: SparkSession, data_dir: str, as_of: str | None = No
     return reports.slowest_endpoints(gold.endpoint_performance(current_silver(spark, data_dir)), as_of)
 
 
+def top_attacked_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_attacked_endpoints(current_silver(spark, data_dir))
+
+
 def weekly_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_trends_wow(gold.weekly_trends(current_silver(spark, data_dir)))
 
