@@ -30,6 +30,8 @@ _SILVER_BASED = [
 ]
 for _name in _SILVER_BASED:
     DEPENDS_ON[_name] = ["silver_enriched_events"]
+for _name in ("layer_row_counts", "end_to_end_run", "gold_layer_run"):
+    DEPENDS_ON[_name] = ["silver_enriched_events", *_SILVER_BASED]
 DEPENDS_ON.update({
     "raw_logs_validation_report": ["event_time_parsed"],
     "top_countries_by_traffic": ["geographic_activity"],
@@ -39,6 +41,7 @@ DEPENDS_ON.update({
     "weekly_trends_wow": ["weekly_trends"],
     "merge_additive": ["silver_enriched_events"],
     "top_attacked_endpoints": ["silver_enriched_events"],
+    "sink_full_refresh": ["silver_enriched_events"],
     "merge_partial_aggregates": ["silver_enriched_events"],
     "gold_reconciliation": ["silver_enriched_events", "security_daily_summary", "endpoint_performance",
                             "system_health_hourly", "user_segment_analytics", "executive_daily_kpis",
