@@ -16,6 +16,7 @@ from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, wri
 from strata.plans.lake import lake_for
 from strata.schemas import LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from strata.session import fresh_dir, use_utc
+from strata.sources.tables import raw_logs
 from strata.sinks import (append, read_event_table, table_exists, write_by_event_date,
                           write_full_refresh)
 
@@ -191,7 +192,8 @@ def _layer_tables(spark: SparkSession, data_dir: str) -> list:
     raw = load_inputs(spark, data_dir)
     lake = lake_for(spark, data_dir)
     landed = {
-        "logs_web": bronze.bronze_logs(raw.logs),
+        # Landing copies need no parsing, so they are written straight from the scan.
+        "logs_web": bronze.bronze_logs(raw_logs(spark, data_dir)),
         "users": bronze.bronze_users(raw.users),
         "ip_reputation": bronze.bronze_reputation(raw.reputation),
     }
