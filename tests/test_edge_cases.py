@@ -56,6 +56,7 @@ def test_integer_rule(spark, text, expected):
 
 
 def test_silver_defaults_fanout_and_rejects(spark):
+    # Log lines, accounts and reputation entries below are made up for the test.
     logs = spark.createDataFrame([
         log("e1", user="u1", ip="9.9.9.9"),                 # known user, unlisted address
         log("e2", user="u2", ip="1.1.1.1"),                 # known user with empty fields, listed twice
@@ -180,6 +181,7 @@ def test_salted_shuffle_join_equals_broadcast_join(spark):
 
 
 def test_document_conflicts_and_unmatched_keys(spark):
+    # Made-up user documents for the test.
     users = spark.createDataFrame([
         ("u1", "a", None, "admin", "ES", "", True, 0.1),
         ("u1", "a", None, "admin", "ES", "", True, 0.1),

@@ -35,6 +35,7 @@ def test_replayed_batch_and_late_rows_match_batch_result(spark, tmp_path):
 
 
 def _land(root, name, rows, mtime):
+    """Write a small landed log file; its lines are made up for the test."""
     path = os.path.join(root, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", newline="") as handle:
