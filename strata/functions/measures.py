@@ -56,19 +56,19 @@ def pct(predicate: Column) -> Column:
     return F.count_if(predicate).cast("double") * 100.0 / F.count(F.lit(1)).cast("double")
 
 
-# Relative standard deviation of approximate distinct counts (HyperLogLog++).
-# At 1% a 5% error is five standard deviations away.
-APPROX_DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count for approximate distinct counts:
+# 2^14 buckets give about 0.8% relative error, so 5% is six standard errors away.
+SKETCH_LG_K = 14
 # Accuracy of approximate percentiles: the returned value's rank is within 1/accuracy.
 APPROX_PERCENTILE_ACCURACY = 10000
 
 
 def distinct(column: str | Column, approx: bool = False) -> Column:
-    """Distinct values; `approx` uses a fixed-size HyperLogLog++ buffer instead of
-    the exact two-level distinct aggregation, for very large groups."""
+    """Distinct non-null values; `approx` uses a fixed-size HLL sketch instead of the
+    exact two-level distinct aggregation, for very large groups."""
     col = F.col(column) if isinstance(column, str) else column
     if approx:
-        return F.approx_count_distinct(col, APPROX_DISTINCT_RSD)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
     return F.count_distinct(col)
 
 

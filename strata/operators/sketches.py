@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import measures as m
-
-# log2 of the sketch's bucket count: 2^14 buckets, about 0.8% relative error.
-SKETCH_LG_K = 14
+from strata.functions.measures import SKETCH_LG_K
 
 
 def daily_distinct_sketches(silver: DataFrame) -> DataFrame:

@@ -83,3 +83,18 @@ def test_weekly_sketches_within_bounds(spark, medium_dir):
         e = exact[r["week_start"]]
         assert _within(r["weekly_active_users"], e["weekly_active_users"])
         assert _within(r["weekly_unique_visitors"], e["weekly_unique_visitors"])
+
+
+def test_approximate_health_and_geography_within_bounds(spark, medium_dir):
+    events = current_silver(spark, medium_dir)
+    checks = [(gold.system_health_hourly, ["health_hour"], ["active_users", "unique_ips"]),
+              (gold.geographic_activity, ["activity_date", "user_country"],
+               ["unique_users", "unique_ips", "risky_ips_count"])]
+    for table, keys, columns in checks:
+        exact = {tuple(r[k] for k in keys): r for r in table(events).collect()}
+        approx = {tuple(r[k] for k in keys): r for r in table(events, approx=True).collect()}
+        assert exact.keys() == approx.keys()
+        for key, e in exact.items():
+            for c in columns:
+                assert _within(approx[key][c], e[c]), (key, c, approx[key][c], e[c])
+            assert approx[key]["total_requests"] == e["total_requests"]
