@@ -19,9 +19,9 @@ Decoding can begin at any checkpoint, which holds the state of every coder.
 
 from __future__ import annotations
 
-import struct
 from itertools import chain
 from pathlib import Path
+from struct import pack, unpack_from
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from strata.llm.staging import staged
 from strata.llm.words import Irregular, WordMemory
@@ -74,14 +76,14 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
         state[:] = (whole << bits) + rest + table.first[part]
         if step % _STEPS == 0:
             segment = ids[step * _CODERS:(step + _STEPS) * _CODERS]
-            marks.append(struct.pack("<3I", step, n_words, crc32(segment.astype("<u4").tobytes())) + states.astype("<u8").tobytes())
-    head = _MAGIC + struct.pack("<5I", len(ids), _CODERS, table.bits, n_words, len(marks))
+            marks.append(pack("<3I", step, n_words, crc32(segment.astype("<u4").tobytes())) + states.astype("<u8").tobytes())
+    head = _MAGIC + pack("<5I", len(ids), _CODERS, table.bits, n_words, len(marks))
     return b"".join([head, *reversed(marks), *(w.astype("<u4").tobytes() for w in words)])
 
 
 def decode_block(block: bytes, table: FrequencyTable, segment: int | None = None) -> np.ndarray:
     """Ids of a block, or of the segment that follows one of its checkpoints; a wrong checksum is an error."""
-    n_ids, coders, bits, n_words, n_marks = struct.unpack_from("<5I", block, 4)
+    n_ids, coders, bits, n_words, n_marks = unpack_from("<5I", block, 4)
     if block[:4] != _MAGIC or bits != table.bits:
         raise ValueError("not a block coded with this table")
     size = 12 + 8 * coders
@@ -90,7 +92,7 @@ def decode_block(block: bytes, table: FrequencyTable, segment: int | None = None
     out = np.empty(n_ids, np.uint32)
     chosen = range(n_marks) if segment is None else [segment]
     for mark in chosen:
-        step, left, checksum = struct.unpack_from("<3I", block, 24 + mark * size)
+        step, left, checksum = unpack_from("<3I", block, 24 + mark * size)
         states = np.frombuffer(block, "<u8", coders, 36 + mark * size).copy()
         begin, end = step * coders, min(n_ids, (step + _STEPS) * coders)
         for at in range(begin, end, coders):
@@ -109,30 +111,46 @@ def decode_block(block: bytes, table: FrequencyTable, segment: int | None = None
     return out
 
 
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary, as the library maps it."""
+    every = "".join(map(chr, [*range(0x1000), *range(0x1000, 0xD000, 0x1000), 0xE000, *range(0x10000, 0x110000, 0x10000)]))
+    mapped = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)
+    letters = dict(zip(every.encode(), "".join(part for part, _ in mapped)))
+    return [letters.get(byte, "") for byte in range(256)]
+
+
 class WordEncoder:
     """Encodes texts with a byte-level vocabulary whose tokens never cross the start of a word.
 
-    Its split pattern always cuts before a space that another character follows
-    and before a line end between two words.  So texts made of such words are
-    encoded word by word and remembered, others as a whole.
+    Its split pattern always cuts before a space that another character follows,
+    before a line end between two words, and after a run of letters.  So texts
+    made of such words are encoded word by word and remembered; a word of
+    letters goes straight to the library's merge model.  Others are encoded as a
+    whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
-
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True
-        self.after_space = WordMemory(lambda word: self._word(word, " "))
-        self.leading = WordMemory(lambda word: self._word(word, ""), 50_000)
+        self.letters = str.maketrans(dict(enumerate(_byte_letters())))
+        self.after_space = WordMemory(lambda word: self._word(word, " ", self.after_space), 250_000)
+        self.leading = WordMemory(lambda word: self._word(word, "", self.leading), 50_000)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str, space: str) -> bytes:
-        plain = word[1:] if word[:1] == "\n" else word
-        if not plain or any(map(str.isspace, plain)):
+    def _word(self, word: str, space: str, known: WordMemory) -> bytes:
+        if word.isalpha():
+            merged = self.library.model.tokenize((space + word).encode().decode("latin-1").translate(self.letters))
+            return pack(f"<{len(merged)}I", *[token.id for token in merged])
+        letters = next((i for i, letter in enumerate(word) if not letter.isalpha()), 0)
+        if letters:
+            return known[word[:letters]] + self.leading[word[letters:]]
+        if word[:1] == "\n" and word[1:2] not in ("", "\n"):
+            return self._ids("\n") + self.leading[word[1:]]
+        if not word or any(map(str.isspace, word)):
             raise Irregular
-        return self._ids(word if word[0] == "\n" else space + word)
+        return self._ids(space + word)
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
