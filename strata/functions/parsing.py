@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 # Accepted event-time text forms (after outer spaces are removed):
 #   ISO-8601 date and time joined by T or a space, optional fraction of a
 #   second, optional Z or +hh:mm / -hh:mm offset (no offset means UTC)
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 #   day-first civil time, dd/MM/yyyy HH:mm:ss
-DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 #   compact yyyyMMddHHmmss
-COMPACT_PATTERN = r"^[0-9]{14}$"
+COMPACT_PATTERN = r"^[0-9]{14}\z"
 #   epoch seconds, 1 to 10 digits
-EPOCH_PATTERN = r"^[0-9]{1,10}$"
-OFFSET_PATTERN = r"[+-][0-9]{2}:[0-9]{2}$"
+EPOCH_PATTERN = r"^[0-9]{1,10}\z"
+OFFSET_PATTERN = r"[+-][0-9]{2}:[0-9]{2}\z"
 
 # Base-10 integer text with optional sign; outer spaces are ignored.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _int(text: Column, pos: int, length: int) -> Column:

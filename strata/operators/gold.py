@@ -293,8 +293,6 @@ def user_value_estimation(silver: DataFrame) -> DataFrame:
         m.day().alias("value_date"), "user_id", "user_name", "user_is_premium", "user_country"
     ).agg(
         m.rows().alias("activity_score"),
-        # The day is a group key, so this set holds exactly one value.
-        F.size(F.collect_set(m.day())).cast("long").alias("days_active"),
         m.count_if(S("http_method") == "POST").alias("conversion_actions"),
         m.pct(S("status_code") < 400).alias("positive_experience_rate"),
         F.avg("response_time_ms").alias("avg_perceived_speed"),
@@ -303,7 +301,8 @@ def user_value_estimation(silver: DataFrame) -> DataFrame:
               + F.when(S("user_is_premium"), S("activity_score") * PREMIUM_REQUEST_BONUS).otherwise(0))
     return agg.select(
         "value_date", "user_id", "user_name", "user_is_premium", "user_country",
-        "activity_score", "days_active", "conversion_actions",
+        # The day is a group key, so every group covers one day.
+        "activity_score", F.lit(1).cast("long").alias("days_active"), "conversion_actions",
         points.cast("double").alias("estimated_value_points"),
         "positive_experience_rate", "avg_perceived_speed",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from strata.operators.gold import GOLD_TABLES
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
-from strata.schemas import REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
+from strata.schemas import REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
 from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
@@ -50,16 +50,17 @@ def read_silver_with_source(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(lake.rejects()).select(*REJECT_COLUMNS)
+    return spark.read.schema(REJECT_SCHEMA).parquet(lake.rejects())
 
 
-def gold_columns(spark: SparkSession, name: str) -> list[str]:
-    """Column order of a gold table (from its plan over an empty silver; nothing runs)."""
-    return GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA)).columns
+def gold_schema(spark: SparkSession, name: str) -> T.StructType:
+    """Columns of a gold table (from its plan over an empty silver; nothing runs)."""
+    return GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA)).schema
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    return spark.read.parquet(lake.gold(name)).select(*gold_columns(spark, name))
+    schema = gold_schema(spark, name)
+    return spark.read.schema(schema).parquet(lake.gold(name)).select(*schema.names)
 
 
 def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake,

@@ -70,3 +70,4 @@ SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
 EVENT_DATE = "event_date"
 
 REJECT_COLUMNS = LOG_COLUMNS + [SOURCE_FILE, "reason"]
+REJECT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REJECT_COLUMNS])

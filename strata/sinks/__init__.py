@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.schemas import EVENT_DATE
+from strata.schemas import EVENT_DATE, SILVER_SCHEMA, SOURCE_FILE
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -65,5 +66,6 @@ def write_by_event_date(df: DataFrame, path: str) -> None:
 
 
 def read_event_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an event table written by `write_by_event_date`, in its column order."""
-    return spark.read.parquet(path).select(*columns)
+    """Read an event table written by `write_by_event_date`, in its column order; it may be empty."""
+    stored = T.StructType([*SILVER_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType()), T.StructField(EVENT_DATE, T.DateType())])
+    return spark.read.schema(stored).parquet(path).select(*columns)

@@ -16,7 +16,7 @@ from strata.operators.gold import GOLD_TABLES
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, JoinPlan
 from strata.operators.silver import (filter_threat_events, reputation_dimension, silver_events,
                                      silver_rejects, user_dimension)
-from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA,
+from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA,
                             SOURCE_FILE)
 from strata.sinks import table_exists
 
@@ -88,11 +88,11 @@ def run_silver_stream(logs: DataFrame, enricher: Enricher, silver_path: str, rej
 
 
 def read_stream_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
 def read_stream_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REJECT_COLUMNS)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
 def run_threat_stream(logs: DataFrame, enricher: Enricher, sink: str, checkpoint: str,
