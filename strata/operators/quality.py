@@ -111,3 +111,26 @@ def gold_reconciliation(silver: DataFrame, gold_tables: dict[str, DataFrame]) ->
     return result.select(
         "table_name", "gold_events", F.lit(silver_rows).cast("long").alias("silver_rows"),
         (F.col("gold_events") == F.lit(silver_rows)).alias("balanced"))
+
+
+#: A country code with white space (in the Unicode sense) around it.
+_OUTER_SPACE = r"(?U)\A\s+|\s+\z"
+
+
+def normalized_countries(users: DataFrame) -> DataFrame:
+    """(_id, country, normalized_country, unknown) of the user documents whose country code isn't clean.
+
+    A code is known if it is two letters without outer white space, other than
+    XX; its normal form has upper-case letters, and that of others is XX.
+    """
+    code = F.upper(F.regexp_replace("country", _OUTER_SPACE, ""))
+    known = F.coalesce(F.regexp_replace("country", _OUTER_SPACE, "").rlike(r"\A[A-Za-z]{2}\z") & (code != "XX"), F.lit(False))
+    marked = users.select("_id", "country", F.when(known, code).otherwise("XX").alias("normalized_country"), (~known).alias("unknown"))
+    return marked.filter("unknown or country <> normalized_country")
+
+
+def user_country_normalization_report(affected: DataFrame) -> DataFrame:
+    """Documents per country value that needs cleaning, and what is wrong with it; takes `normalized_countries`."""
+    matches = lambda pattern: F.coalesce(F.col("country").rlike(pattern), F.lit(False))
+    return affected.groupBy("country", "normalized_country", "unknown").agg(F.count("*").alias("documents")).select(
+        "country", "normalized_country", matches("[a-z]").alias("lower_case"), matches(_OUTER_SPACE).alias("padded"), "unknown", "documents")

@@ -16,7 +16,7 @@ from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, wri
 from strata.plans.lake import lake_for
 from strata.schemas import LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from strata.session import fresh_dir, use_utc
-from strata.sources.tables import raw_logs
+from strata.sources.tables import raw_logs, raw_users
 from strata.sinks import (append, read_event_table, table_exists, write_by_event_date,
                           write_full_refresh)
 
@@ -161,7 +161,16 @@ def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_document_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.user_document_conflicts(load_inputs(spark, data_dir).users)
+    return quality.user_document_conflicts(raw_users(spark, data_dir))
+
+
+def user_country_normalization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country values to clean in the user export; also writes the documents that have them."""
+    lake = lake_for(spark, data_dir)
+    path = lake.table("silver", "user_country_fixes")
+    affected = quality.normalized_countries(raw_users(spark, data_dir))
+    write_full_refresh(affected, path)
+    return quality.user_country_normalization_report(spark.read.schema(affected.schema).parquet(path))
 
 
 def dedup_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
