@@ -59,8 +59,8 @@ def pct(predicate: Column) -> Column:
 # log2 of the HLL sketch's bucket count for approximate distinct counts:
 # 2^14 buckets give about 0.8% relative error, so 5% is six standard errors away.
 SKETCH_LG_K = 14
-# Accuracy of approximate percentiles: the returned value's rank is within 1/accuracy.
-APPROX_PERCENTILE_ACCURACY = 10000
+# Approximate percentiles round latencies to steps of this ratio, so half of it is the largest error.
+LATENCY_STEP = 0.009
 
 
 def distinct(column: str | Column, approx: bool = False) -> Column:
@@ -79,12 +79,14 @@ def distinct_if(column: str, predicate: Column, approx: bool = False) -> Column:
 def latency_percentiles(*quantiles: float, approx: bool = False) -> Column:
     """Interpolated percentiles of response_time_ms, as one array aggregate.
 
-    Exact by default; `approx` keeps a bounded quantile summary per group and
-    returns latencies of the group whose rank is within 1/accuracy of the target.
+    Exact by default; `approx` rounds latencies to logarithmic steps first, which
+    bounds a group's buffer (about 2,400 steps cover all integers) and keeps
+    results within 0.5% in groups of every size.
     """
     if approx:
-        return F.percentile_approx(F.col("response_time_ms"), list(quantiles),
-                                   APPROX_PERCENTILE_ACCURACY).cast("array<double>")
+        latency = F.col("response_time_ms")
+        step = F.exp(F.rint(F.log(F.abs(latency)) / LATENCY_STEP) * LATENCY_STEP)
+        return F.percentile(F.when(latency == 0, 0.0).otherwise(F.signum(latency) * step), list(quantiles))
     return F.percentile(F.col("response_time_ms"), list(quantiles))
 
 

@@ -1,6 +1,6 @@
 """Left joins of a dimension onto the event fact, safe for skew and size.
 
-A dimension is broadcast only after its row count has been checked against
+A dimension is broadcast only after its size in bytes has been checked against
 a bound; larger dimensions take a shuffle join.  In the shuffle join, the hot
 keys of the fact (any key holding a noticeable share of rows, plus the null
 key) are salted: their fact rows spread over `salt_buckets` partitions and
@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension (bytes, see `broadcast_bytes`) that is broadcast to every executor.
+DEFAULT_MAX_BROADCAST_BYTES = 200 << 20
+# Memory that a field of a broadcast row takes besides its text.
+FIELD_BYTES = 16
 # Fraction of fact rows sampled to find hot keys, and the share that makes a key hot.
 DEFAULT_SAMPLE_FRACTION = 0.01
 DEFAULT_HOT_SHARE = 0.001
@@ -32,8 +34,14 @@ class JoinPlan:
     salt_buckets: int = DEFAULT_SALT_BUCKETS
 
 
+def broadcast_bytes(dim: DataFrame) -> int:
+    """Approximate memory of a dimension's rows once broadcast."""
+    text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in dim.columns]
+    return dim.agg(F.coalesce(F.sum(sum(text, F.lit(FIELD_BYTES * len(text)))), F.lit(0))).first()[0]
+
+
 def plan_dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, *,
-                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                        max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
                         sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
                         hot_share: float = DEFAULT_HOT_SHARE,
                         salt_buckets: int = DEFAULT_SALT_BUCKETS) -> JoinPlan:
@@ -42,7 +50,7 @@ def plan_dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, *,
     Hot keys are found on a sample of the fact.  At most 1 / hot_share keys
     can reach the share, so the list brought to the driver is bounded.
     """
-    if dim.count() <= max_broadcast_rows:
+    if broadcast_bytes(dim) <= max_broadcast_bytes:
         return JoinPlan(broadcast=True)
     sampled = fact.sample(fraction=sample_fraction, seed=17).select(F.col(fact_key).alias("k"))
     total = sampled.count()

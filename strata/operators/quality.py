@@ -77,11 +77,15 @@ def user_document_conflicts(users: DataFrame) -> DataFrame:
 
 
 def dedup_replayed_events(logs: DataFrame) -> DataFrame:
-    """One row per distinct log line (11 columns, null equal to null), its copies and first file."""
-    return logs.groupBy(*LOG_COLUMNS).agg(
+    """One row per distinct log line (11 columns, null equal to null), its copies and first file.
+
+    The smallest text takes a sorting aggregation; with a hash as the first
+    key, it rarely compares further columns.
+    """
+    return logs.groupBy(F.xxhash64(*LOG_COLUMNS).alias("_line"), *LOG_COLUMNS).agg(
         F.min(SOURCE_FILE).alias("first_source_file"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).drop("_line")
 
 
 # Gold tables whose event counter must add up to the silver row count.
@@ -113,6 +117,21 @@ def gold_reconciliation(silver: DataFrame, gold_tables: dict[str, DataFrame]) ->
         (F.col("gold_events") == F.lit(silver_rows)).alias("balanced"))
 
 
+def gold_table_freshness(logs: DataFrame, taken_in: DataFrame) -> DataFrame:
+    """Per gold table, the newest event it has taken in against the newest one landed.
+
+    taken_in (table_name, source_file) has the landing files that each table
+    reflects.  All lines of those files count, also those that a table leaves
+    out, so a quiet table isn't stale.  Lines without a valid time don't count.
+    """
+    newest = logs.groupBy(SOURCE_FILE).agg(F.max(F.unix_timestamp(event_time(F.col("event_ts")))).alias("newest"))
+    landed = F.lit(newest.agg(F.max("newest")).first()[0]).cast("long")
+    files = taken_in.select("table_name", F.col(SOURCE_FILE).alias("_file")).distinct()
+    seen = files.join(newest, F.col("_file").eqNullSafe(F.col(SOURCE_FILE)), "left").groupBy("table_name").agg(F.max("newest").alias("newest"))
+    return seen.select("table_name", F.timestamp_seconds("newest").alias("newest_event_ts"),
+                       F.timestamp_seconds(landed).alias("newest_landed_ts"), (landed - F.col("newest")).alias("lag_seconds"))
+
+
 #: A country code with white space (in the Unicode sense) around it.
 _OUTER_SPACE = r"(?U)\A\s+|\s+\z"
 

@@ -34,6 +34,9 @@ for _name in ("layer_row_counts", "end_to_end_run", "gold_layer_run"):
     DEPENDS_ON[_name] = ["silver_enriched_events", *_SILVER_BASED]
 DEPENDS_ON.update({
     "raw_logs_validation_report": ["event_time_parsed"],
+    "user_sessions": ["event_time_parsed"],
+    "weekly_retention_cohorts": ["silver_enriched_events"],
+    "account_takeover_suspects": ["event_time_parsed"],
     "top_countries_by_traffic": ["geographic_activity"],
     "recent_security_alerts": ["user_security_alerts"],
     "latest_executive_kpis": ["executive_daily_kpis"],
@@ -71,7 +74,3 @@ def reference_sql(name: str) -> str:
         return statement(name)
     ctes = ",\n".join(f"{d} AS (\n{statement(d)}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{statement(name)}\n) AS result"
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "event_time_parsed")

@@ -1,8 +1,8 @@
 """Learning the upstream suspicious flag and scoring every enriched event.
 
 A Spark ML pipeline (distributed fitting, no data on the driver): categorical
-event attributes are indexed and one-hot encoded, numeric ones log-scaled,
-and a logistic regression is fit on events before a split date whose flag is
+event attributes are hashed to a fixed number of features, so values that
+scanners invent don't add any, numeric ones are log-scaled, and a logistic regression is fit on events before a split date whose flag is
 a clean 0 or 1.  The flag itself is never a feature.  Events sharing an
 event id (replayed lines, fanned-out joins) get the mean of their scores.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ CATEGORICAL = ["ip_risk_level", "ip_threat_type", "ip_source", "http_method", "s
                "status_class", "hour_of_day", "path_head", "agent_family", "user_role",
                "premium_text"]
 NUMERIC = ["log_latency", "log_bytes", "path_length", "agent_length"]
+HASHED_FEATURES = 1 << 14
 
 
 def suspicion_features(events: DataFrame) -> DataFrame:
     """Model inputs derived from enriched events (all JVM-side expressions)."""
-    derived = events.select(
+    return events.select(
         "*",
         F.col("status_code").cast("string").alias("status_code_text"),
         (F.col("status_code") / 100).cast("int").cast("string").alias("status_class"),
@@ -41,22 +42,13 @@ def suspicion_features(events: DataFrame) -> DataFrame:
         F.length("url_path").cast("double").alias("path_length"),
         F.length("user_agent").cast("double").alias("agent_length"),
     )
-    # Category labels must be non-empty to name one-hot features.
-    return derived.select(
-        *[c for c in derived.columns if c not in CATEGORICAL],
-        *[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("(none)")).alias(c) for c in CATEGORICAL])
 
 
 def suspicion_pipeline(max_iter: int = 50, reg_param: float = 0.001) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
-                                outputCol="features")
+    hasher = FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                regParam=reg_param)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def labelled(events: DataFrame) -> DataFrame:

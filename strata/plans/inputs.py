@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.silver import silver_events
+from strata.plans.files import file_system
 from strata.session import use_utc
 from strata.sources.tables import raw_logs, raw_reputation, raw_users, table_path
 
@@ -38,25 +38,13 @@ def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     """The three raw inputs; a missing one raises before anything is written."""
     use_utc(spark)
     for name in RAW_TABLES:
-        fs, root = _fs(spark, table_path(data_dir, name))
+        fs, root = file_system(spark, table_path(data_dir, name))
         if not fs.exists(root):
             raise FileNotFoundError(f"raw input {name} not found at {table_path(data_dir, name)}")
     return RawInputs(spread(spark, raw_logs(spark, data_dir)), raw_users(spark, data_dir),
                      raw_reputation(spark, data_dir))
 
 
-def silver_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched event table computed from the raw tables (not persisted)."""
-    raw = load_inputs(spark, data_dir)
-    return silver_events(raw.logs, raw.users, raw.reputation)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of every raw input file's path, length and modification time.
 
@@ -65,7 +53,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """
     digest = hashlib.sha1()
     for name in RAW_TABLES:
-        fs, root = _fs(spark, table_path(data_dir, name))
+        fs, root = file_system(spark, table_path(data_dir, name))
         if not fs.exists(root):
             raise FileNotFoundError(f"raw input {name} not found at {table_path(data_dir, name)}")
         files = fs.listFiles(root, True)
@@ -76,23 +64,3 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
         for entry in sorted(entries):
             digest.update(entry.encode("utf-8"))
     return digest.hexdigest()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        return stream.readUTF()
-    finally:
-        stream.close()
-
-
-def write_marker(spark: SparkSession, path: str, value: str) -> None:
-    fs, hpath = _fs(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.writeUTF(value)
-    finally:
-        stream.close()

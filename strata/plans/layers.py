@@ -7,14 +7,15 @@ all twelve aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.gold import GOLD_TABLES
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
 from strata.schemas import REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
-from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
+from strata.sinks import read_event_table, replace_partitions, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
 DATE_KEYED_GOLD = {
@@ -40,8 +41,9 @@ def write_silver(spark: SparkSession, logs: DataFrame, users: DataFrame,
     return read_silver(spark, lake)
 
 
-def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_event_table(spark, lake.silver(), SILVER_COLUMNS)
+def read_silver(spark: SparkSession, lake: Lake, days: Column | None = None) -> DataFrame:
+    """Silver events; `days`, a condition on event_date, prunes the files to read."""
+    return read_event_table(spark, lake.silver(), SILVER_COLUMNS, days)
 
 
 def read_silver_with_source(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -79,17 +81,19 @@ def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
     return out
 
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("layer", T.StringType(), False),
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("row_count", T.LongType(), False),
-])
+def record_landing_files(files: DataFrame, names: list[str], lake: Lake) -> None:
+    """Note which landing files (source_file) the given gold tables have taken in."""
+    tables = F.explode(F.array(*[F.lit(name) for name in names]))
+    replace_partitions(files.select(SOURCE_FILE).distinct().withColumn("table_name", tables), lake.table("gold_landing_files"), ["table_name"])
+
+
+def read_landing_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(source_file, table_name): the landing files that each gold table has taken in."""
+    return spark.read.schema(f"{SOURCE_FILE} string, table_name string").parquet(lake.table("gold_landing_files"))
 
 
 def count_rows(spark: SparkSession, tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """(layer, table_name, row_count) for each table, as one distributed union of counts."""
-    from pyspark.sql import functions as F
-
     frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.col("row_count"))
         for layer, name, df in tables]

@@ -7,14 +7,15 @@ Queries that persist tables write them under the dataset's lake folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
+from strata.operators import behaviour, bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
 from strata.operators.gold import GOLD_TABLES
 from strata.plans import backfill, layers
-from strata.plans.inputs import input_fingerprint, load_inputs, read_marker, write_marker
-from strata.plans.lake import lake_for
-from strata.schemas import LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
+from strata.plans.inputs import input_fingerprint, load_inputs
+from strata.plans.lake import Lake, lake_for, new_version, publish, stored
+from strata.schemas import EVENT_DATE, LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from strata.session import fresh_dir, use_utc
 from strata.sources.tables import raw_logs, raw_users
 from strata.sinks import (append, read_event_table, table_exists, write_by_event_date,
@@ -55,47 +56,60 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- persisted silver and its rejects ----------------------------------------
 
-# Bumped whenever the stored silver layout changes, so older builds are rebuilt.
-SILVER_LAYOUT = "events+source_file/1"
+# Bumped whenever the stored layout changes, so older builds are rebuilt.
+LAYOUT = "versions/1"
 
 
-def _silver_version(spark: SparkSession, data_dir: str) -> str:
-    return f"{SILVER_LAYOUT}:{input_fingerprint(spark, data_dir)}"
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    return f"{LAYOUT}:{input_fingerprint(spark, data_dir)}"
 
 
-def _persisted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver and its rejects from the raw inputs, recording which inputs they reflect."""
-    lake = lake_for(spark, data_dir)
-    fingerprint = _silver_version(spark, data_dir)
-    raw = load_inputs(spark, data_dir)
-    events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake)
-    write_marker(spark, lake.table("silver", "_built_from"), fingerprint)
-    return events
+def _build_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """Build a new version of silver and its rejects from the raw inputs and make it the current one."""
+    lake, built_from = lake_for(spark, data_dir), _input_version(spark, data_dir)
+    raw, version = load_inputs(spark, data_dir), new_version(lake)
+    layers.write_silver(spark, raw.logs, raw.users, raw.reputation, version)
+    publish(spark, lake, version, ["silver"], built_from)
+    return version
+
+
+def _silver_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """Where silver is stored, built first when it is missing or older than the inputs."""
+    current = stored(spark, lake_for(spark, data_dir), "silver")
+    if current and current.built_from == _input_version(spark, data_dir):
+        use_utc(spark)
+        return current.lake
+    return _build_silver(spark, data_dir)
 
 
-def current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted silver table, rebuilt first when it is missing or older than the inputs.
+def current_silver(spark: SparkSession, data_dir: str, days: Column | None = None) -> DataFrame:
+    """The stored silver table, rebuilt first when it is missing or older than the inputs.
 
     Gold tables aggregate this table, as a warehouse's marts read its fact
     table: the parse and the joins are paid once per input version, and each
-    aggregate reads only the columns and dates it needs.
+    aggregate reads only the columns it needs and the dates that `days`, a
+    condition on event_date, admits.
     """
-    lake = lake_for(spark, data_dir)
-    if read_marker(spark, lake.table("silver", "_built_from")) == _silver_version(spark, data_dir):
-        use_utc(spark)
-        return layers.read_silver(spark, lake)
-    return _persisted_silver(spark, data_dir)
+    return layers.read_silver(spark, _silver_lake(spark, data_dir), days)
 
 
 def silver_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver (partitioned by event date) and its rejects; return silver as written."""
-    return _persisted_silver(spark, data_dir)
+    return layers.read_silver(spark, _build_silver(spark, data_dir))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and its rejects; return the rejects as written."""
-    _persisted_silver(spark, data_dir)
-    return layers.read_rejects(spark, lake_for(spark, data_dir))
+    return layers.read_rejects(spark, _build_silver(spark, data_dir))
+
+
+def _written(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write `df` as a new version of the table `name`, make it the current one and return it as written."""
+    lake = lake_for(spark, data_dir)
+    version = new_version(lake)
+    write_full_refresh(df, version.table(name))
+    publish(spark, lake, version, [name], LAYOUT)
+    return spark.read.schema(df.schema).parquet(version.table(name))
 
 
 # --- gold tables over the enriched events ------------------------------------
@@ -125,20 +139,39 @@ weekly_trends = _gold("weekly_trends")
 
 # --- reports -----------------------------------------------------------------
 
+# Reports read only the event dates that can count in them.
+
 def top_countries_by_traffic(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.top_countries_by_traffic(gold.geographic_activity(current_silver(spark, data_dir)), as_of)
+    days = F.col(EVENT_DATE) >= reports.days_before(as_of, reports.COUNTRY_DAYS)
+    return reports.top_countries_by_traffic(gold.geographic_activity(current_silver(spark, data_dir, days)), as_of)
 
 
 def recent_security_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.recent_security_alerts(gold.user_security_alerts(current_silver(spark, data_dir)), as_of)
+    days = F.col(EVENT_DATE) >= reports.days_before(as_of, reports.ALERT_DAYS)
+    return reports.recent_security_alerts(gold.user_security_alerts(current_silver(spark, data_dir, days)), as_of)
 
 
 def latest_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_executive_kpis(gold.executive_daily_kpis(current_silver(spark, data_dir)))
+    newest = current_silver(spark, data_dir).agg(F.to_date(F.max("event_ts"))).first()[0]
+    latest = F.col(EVENT_DATE) == F.lit(newest)
+    return reports.latest_executive_kpis(gold.executive_daily_kpis(current_silver(spark, data_dir, latest)))
 
 
 def slowest_endpoints(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    return reports.slowest_endpoints(gold.endpoint_performance(current_silver(spark, data_dir)), as_of)
+    days = F.col(EVENT_DATE) >= F.to_date(reports.hour_before(as_of))
+    return reports.slowest_endpoints(gold.endpoint_performance(current_silver(spark, data_dir, days)), as_of)
+
+
+def gold_reports_run(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The four reports over the gold tables as they are stored, as one list; nothing is computed from events."""
+    lake = _gold_lake(spark, data_dir)
+    table = lambda name: layers.read_gold(spark, lake, name)
+    return reports.as_list({
+        "top_countries_by_traffic": reports.top_countries_by_traffic(table("geographic_activity"), as_of),
+        "recent_security_alerts": reports.recent_security_alerts(table("user_security_alerts"), as_of),
+        "latest_executive_kpis": reports.latest_executive_kpis(table("executive_daily_kpis")),
+        "slowest_endpoints": reports.slowest_endpoints(table("endpoint_performance"), as_of),
+    })
 
 
 def top_attacked_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +182,22 @@ def weekly_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_trends_wow(gold.weekly_trends(current_silver(spark, data_dir)))
 
 
+# --- behaviour of users and clients ------------------------------------------
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    lines = quality.dedup_replayed_events(load_inputs(spark, data_dir).logs)
+    return behaviour.user_sessions(lines, gap_minutes)
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.weekly_retention_cohorts(current_silver(spark, data_dir))
+
+
+def account_takeover_suspects(spark: SparkSession, data_dir: str, window_minutes: int = 60,
+                              min_accounts: int = 5) -> DataFrame:
+    return behaviour.account_takeover_suspects(load_inputs(spark, data_dir).logs, window_minutes, min_accounts)
+
+
 # --- data quality ------------------------------------------------------------
 
 def raw_logs_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,40 +215,72 @@ def user_document_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_country_normalization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country values to clean in the user export; also writes the documents that have them."""
-    lake = lake_for(spark, data_dir)
-    path = lake.table("silver", "user_country_fixes")
     affected = quality.normalized_countries(raw_users(spark, data_dir))
-    write_full_refresh(affected, path)
-    return quality.user_country_normalization_report(spark.read.schema(affected.schema).parquet(path))
+    return quality.user_country_normalization_report(_written(spark, data_dir, "user_country_fixes", affected))
 
 
 def dedup_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated log table and return it."""
-    lake = lake_for(spark, data_dir)
-    deduped = quality.dedup_replayed_events(load_inputs(spark, data_dir).logs)
-    write_full_refresh(deduped, lake.table("silver", "deduplicated_logs"))
-    return spark.read.parquet(lake.table("silver", "deduplicated_logs")).select(*deduped.columns)
+    return _written(spark, data_dir, "deduplicated_logs", quality.dedup_replayed_events(load_inputs(spark, data_dir).logs))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored gold tables against silver; they are built first when missing or older than the inputs."""
     events = current_silver(spark, data_dir)
-    tables = {name: GOLD_TABLES[name](events) for name in quality.RECONCILED_COUNTERS}
-    return quality.gold_reconciliation(events, tables)
+    current = stored(spark, lake_for(spark, data_dir), "gold")
+    fresh = current and current.built_from == _input_version(spark, data_dir)
+    lake = current.lake if fresh else _build_gold(spark, data_dir)
+    return quality.gold_reconciliation(events, {name: layers.read_gold(spark, lake, name) for name in quality.RECONCILED_COUNTERS})
+
+
+def gold_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored gold table is behind the newest landed log line."""
+    taken_in = layers.read_landing_files(spark, _gold_lake(spark, data_dir))
+    return quality.gold_table_freshness(raw_logs(spark, data_dir), taken_in)
 
 
 # --- layer runs and sinks ----------------------------------------------------
 
+def _write_gold(spark: SparkSession, data_dir: str, events: DataFrame, version: Lake) -> dict[str, DataFrame]:
+    written = layers.write_gold(spark, events, version)
+    layers.record_landing_files(raw_logs(spark, data_dir), list(written), version)
+    return written
+
+
+def _build_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """Build a new version of all gold tables from silver and make it the current one."""
+    lake, built_from = lake_for(spark, data_dir), _input_version(spark, data_dir)
+    version = new_version(lake)
+    _write_gold(spark, data_dir, current_silver(spark, data_dir), version)
+    publish(spark, lake, version, ["gold"], built_from)
+    return version
+
+
+def _gold_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """Where the gold tables are stored, whatever inputs they reflect; built first when there are none."""
+    use_utc(spark)
+    current = stored(spark, lake_for(spark, data_dir), "gold")
+    return current.lake if current else _build_gold(spark, data_dir)
+
+
+def refresh_gold_tables(spark: SparkSession, data_dir: str, names: list[str], files: Column) -> None:
+    """Rebuild some stored gold tables from the landing files that meet a condition on source_file."""
+    lake = _gold_lake(spark, data_dir)
+    events = layers.read_silver_with_source(spark, _silver_lake(spark, data_dir))
+    layers.write_gold(spark, events.where(files).select(*SILVER_COLUMNS), lake, names)
+    layers.record_landing_files(raw_logs(spark, data_dir).where(files), names, lake)
+
+
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the twelve gold tables from persisted silver (built first when absent) and count them."""
-    lake = lake_for(spark, data_dir)
-    events = current_silver(spark, data_dir)
-    written = layers.write_gold(spark, events, lake)
-    return layers.count_rows(spark, [("gold", name, df) for name, df in written.items()])
+    """Build the twelve gold tables from stored silver (built first when absent) and count them."""
+    lake = _build_gold(spark, data_dir)
+    return layers.count_rows(spark, [("gold", name, layers.read_gold(spark, lake, name)) for name in GOLD_TABLES])
 
 
 def _layer_tables(spark: SparkSession, data_dir: str) -> list:
     raw = load_inputs(spark, data_dir)
-    lake = lake_for(spark, data_dir)
+    lake, built_from = lake_for(spark, data_dir), _input_version(spark, data_dir)
+    version = new_version(lake)
     landed = {
         # Landing copies need no parsing, so they are written straight from the scan.
         "logs_web": bronze.bronze_logs(raw_logs(spark, data_dir)),
@@ -207,10 +288,11 @@ def _layer_tables(spark: SparkSession, data_dir: str) -> list:
         "ip_reputation": bronze.bronze_reputation(raw.reputation),
     }
     for name, df in landed.items():
-        write_full_refresh(df, lake.bronze(name))
-    events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, lake)
-    written = layers.write_gold(spark, events, lake)
-    return ([("bronze", name, spark.read.parquet(lake.bronze(name))) for name in landed]
+        write_full_refresh(df, version.bronze(name))
+    events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, version)
+    written = _write_gold(spark, data_dir, events, version)
+    publish(spark, lake, version, ["bronze", "silver", "gold"], built_from)
+    return ([("bronze", name, spark.read.schema(df.schema).parquet(version.bronze(name))) for name, df in landed.items()]
             + [("silver", "enriched_events", events)]
             + [("gold", name, df) for name, df in written.items()])
 
@@ -263,18 +345,15 @@ def geographic_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_active_users_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist daily distinct-count sketches, then merge them into weekly figures."""
-    lake = lake_for(spark, data_dir)
-    path = lake.gold("daily_distinct_sketches")
-    write_full_refresh(sketches.daily_distinct_sketches(current_silver(spark, data_dir)), path)
-    return sketches.weekly_distinct_from_sketches(spark.read.parquet(path))
+    daily = sketches.daily_distinct_sketches(current_silver(spark, data_dir))
+    return sketches.weekly_distinct_from_sketches(_written(spark, data_dir, "daily_distinct_sketches", daily))
 
 
 # --- merges of per-batch results ---------------------------------------------
 
 def _events_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each event's landing file: one batch per file, full dimensions."""
-    current_silver(spark, data_dir)
-    return layers.read_silver_with_source(spark, lake_for(spark, data_dir))
+    return layers.read_silver_with_source(spark, _silver_lake(spark, data_dir))
 
 
 def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,19 +364,14 @@ def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reputation feed reduced to the newest document per address."""
-    lake = lake_for(spark, data_dir)
     merged = merge.latest_reputation(load_inputs(spark, data_dir).reputation)
-    write_full_refresh(merged, lake.table("silver", "ip_reputation_latest"))
-    return spark.read.parquet(lake.table("silver", "ip_reputation_latest")).select(*merge.REPUTATION_COLUMNS)
+    return _written(spark, data_dir, "ip_reputation_latest", merged).select(*merge.REPUTATION_COLUMNS)
 
 
 def merge_partial_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist per-file endpoint partial states, then combine them without rereading events."""
-    lake = lake_for(spark, data_dir)
-    path = lake.gold("endpoint_partials")
     partials = merge.endpoint_partials(_events_by_landing_file(spark, data_dir), SOURCE_FILE)
-    write_full_refresh(partials, path)
-    return merge.merge_endpoint_partials(spark.read.parquet(path))
+    return merge.merge_endpoint_partials(_written(spark, data_dir, "endpoint_partials", partials))
 
 
 # --- learned scoring -----------------------------------------------------------
@@ -307,23 +381,19 @@ def suspicious_event_scoring(spark: SparkSession, data_dir: str,
     """Train on events before `split_date`, write one suspicion score per event id, return it."""
     events = current_silver(spark, data_dir)
     model = scoring.train_suspicion_model(events, split_date)
-    lake = lake_for(spark, data_dir)
-    path = lake.gold("suspicion_scores")
-    write_full_refresh(scoring.score_by_event_id(model, events), path)
-    return spark.read.parquet(path)
+    return _written(spark, data_dir, "suspicion_scores", scoring.score_by_event_id(model, events))
 
 
 # --- backfill ----------------------------------------------------------------------
 
 def gold_partition_backfill(spark: SparkSession, data_dir: str, first_date: str,
                             last_date: str) -> DataFrame:
-    """Rewrite every date-keyed gold table for the date range only (building gold first
-    when absent); return security_daily_summary for the range."""
-    lake = lake_for(spark, data_dir)
-    events = current_silver(spark, data_dir)
-    if not all(table_exists(spark, lake.gold(name)) for name in layers.DATE_KEYED_GOLD):
-        layers.write_gold(spark, events, lake, list(layers.DATE_KEYED_GOLD))
-    stored = spark.read.parquet(lake.silver())
-    tables = backfill.backfill_gold(spark, stored, lake, first_date, last_date)
-    summary = tables["security_daily_summary"]
+    """Rewrite every date-keyed gold table for the date range only (building missing
+    tables first); return security_daily_summary for the range."""
+    silver_lake, lake = _silver_lake(spark, data_dir), _gold_lake(spark, data_dir)
+    missing = [name for name in layers.DATE_KEYED_GOLD if not table_exists(spark, lake.gold(name))]
+    if missing:
+        layers.write_gold(spark, layers.read_silver(spark, silver_lake), lake, missing)
+    events = read_event_table(spark, silver_lake.silver(), [*SILVER_COLUMNS, EVENT_DATE])
+    summary = backfill.backfill_gold(spark, events, lake, first_date, last_date)["security_daily_summary"]
     return summary.where(summary["event_date"].between(first_date, last_date))

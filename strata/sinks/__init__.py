@@ -7,7 +7,7 @@ the new data are replaced; the caller drops partitions that became empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,7 +65,11 @@ def write_by_event_date(df: DataFrame, path: str) -> None:
     write_full_refresh(dated, path, [EVENT_DATE])
 
 
-def read_event_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an event table written by `write_by_event_date`, in its column order; it may be empty."""
+def read_event_table(spark: SparkSession, path: str, columns: list[str], days: Column | None = None) -> DataFrame:
+    """Read an event table written by `write_by_event_date`, in its column order; it may be empty.
+
+    `days` is a condition on the event date; files of other dates aren't read.
+    """
     stored = T.StructType([*SILVER_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType()), T.StructField(EVENT_DATE, T.DateType())])
-    return spark.read.schema(stored).parquet(path).select(*columns)
+    events = spark.read.schema(stored).parquet(path)
+    return (events if days is None else events.where(days)).select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from strata.functions.parsing import event_time
 from strata.operators.bronze import bronze_logs
 from strata.operators.gold import GOLD_TABLES
-from strata.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, JoinPlan
+from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, JoinPlan, broadcast_bytes
 from strata.operators.silver import (filter_threat_events, reputation_dimension, silver_events,
                                      silver_rejects, user_dimension)
 from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA,
@@ -42,7 +42,7 @@ def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
 def fixed_plan(dim: DataFrame) -> JoinPlan | None:
     """A broadcast plan when the dimension snapshot is small enough; otherwise the
     plan is chosen per micro-batch (where hot keys can be sampled)."""
-    return JoinPlan(broadcast=True) if dim.count() <= DEFAULT_MAX_BROADCAST_ROWS else None
+    return JoinPlan(broadcast=True) if broadcast_bytes(dim) <= DEFAULT_MAX_BROADCAST_BYTES else None
 
 
 @dataclass

@@ -173,7 +173,7 @@ def test_salted_shuffle_join_equals_broadcast_join(spark):
                                 "dkey string, attr int")
     expected = sorted(left_join_dimension(fact, dim, "key", "dkey", JoinPlan(broadcast=True))
                       .select("id", "attr").collect())
-    plan = plan_dimension_join(fact, dim, "key", max_broadcast_rows=0, sample_fraction=0.5,
+    plan = plan_dimension_join(fact, dim, "key", max_broadcast_bytes=0, sample_fraction=0.5,
                                hot_share=0.05, salt_buckets=8)
     assert not plan.broadcast and "hot" in plan.hot_keys
     got = sorted(left_join_dimension(fact, dim, "key", "dkey", plan).select("id", "attr").collect())

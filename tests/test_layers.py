@@ -4,20 +4,24 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import queries
-from strata.plans.lake import lake_for
+from strata.plans.lake import lake_for, stored
 from strata.plans.layers import read_gold, read_silver
+from strata.sinks import write_full_refresh
 from tests.compare import assert_same_rows
 
 
 def test_rerun_leaves_identical_tables(spark, small_dir):
     first = {(r.layer, r.table_name): r.row_count for r in queries.end_to_end_run(spark, small_dir).collect()}
-    lake = lake_for(spark, small_dir)
+    lake = stored(spark, lake_for(spark, small_dir), "gold").lake
     silver_before = read_silver(spark, lake).toPandas()
     gold_before = read_gold(spark, lake, "user_journey_metrics").toPandas()
     second = {(r.layer, r.table_name): r.row_count for r in queries.end_to_end_run(spark, small_dir).collect()}
     assert first == second and len(first) == 16
+    earlier, lake = lake, stored(spark, lake_for(spark, small_dir), "gold").lake
+    assert earlier != lake
     assert_same_rows(read_silver(spark, lake), silver_before)
     assert_same_rows(read_gold(spark, lake, "user_journey_metrics"), gold_before)
 
@@ -27,6 +31,54 @@ def test_gold_accounts_for_every_silver_row(spark, small_dir):
     assert len(rows) == 8 and all(r.balanced for r in rows)
 
 
+def test_damaged_gold_table_is_reported(spark, small_dir):
+    queries.gold_reconciliation(spark, small_dir)
+    lake = stored(spark, lake_for(spark, small_dir), "gold").lake
+    hours = read_gold(spark, lake, "system_health_hourly")
+    kept = spark.createDataFrame(hours.limit(5).collect(), hours.schema)
+    write_full_refresh(kept, lake.gold("system_health_hourly"))
+    unbalanced = [r.table_name for r in queries.gold_reconciliation(spark, small_dir).collect() if not r.balanced]
+    assert unbalanced == ["system_health_hourly"]
+    queries.refresh_gold_tables(spark, small_dir, ["system_health_hourly"], F.lit(True))
+    assert all(r.balanced for r in queries.gold_reconciliation(spark, small_dir).collect())
+
+
+def test_failed_run_leaves_earlier_tables(spark, small_dir, tmp_path):
+    folder = tmp_path / "damaged"
+    shutil.copytree(small_dir, folder)
+    os.chmod(folder, 0o755)
+    events = queries.silver_enriched_events(spark, str(folder))
+    rows = events.count()
+    lake = lake_for(spark, str(folder))
+    before = stored(spark, lake, "silver")
+    users = folder / "users.parquet"
+    size = users.stat().st_size
+    os.chmod(users, 0o644)
+    with users.open("r+b") as file:  # damages the data pages and leaves the footer readable
+        file.seek(4)
+        file.write(b"\xff" * (size // 2))
+    with pytest.raises(Exception):
+        queries.end_to_end_run(spark, str(folder))
+    assert stored(spark, lake, "silver") == before and stored(spark, lake, "bronze") is None
+    assert events.count() == rows and len(events.limit(5).collect()) == 5
+
+
+def test_freshness_tells_the_files_each_gold_table_has_taken_in(spark, small_dir):
+    assert {r.lag_seconds for r in queries.gold_table_freshness(spark, small_dir).collect()} == {0}
+    queries.refresh_gold_tables(spark, small_dir, ["server_errors_analysis"], F.col("source_file") < "landing/web/2024-03-21")
+    lags = {r.table_name: r.lag_seconds for r in queries.gold_table_freshness(spark, small_dir).collect()}
+    assert len(lags) == 12 and [name for name, lag in lags.items() if lag] == ["server_errors_analysis"]
+    queries.refresh_gold_tables(spark, small_dir, ["server_errors_analysis"], F.lit(True))
+
+
+def test_report_list_holds_the_reports_of_the_stored_tables(spark, small_dir):
+    at = {"as_of": "2024-03-31 23:59:59"}
+    listed = queries.gold_reports_run(spark, small_dir, **at).where("report = 'top_countries_by_traffic'").collect()
+    rows = queries.top_countries_by_traffic(spark, small_dir, **at).collect()
+    expected = {(i, (r.user_country,), c): r[c] for i, r in enumerate(rows, 1) for c in ("requests", "users", "avg_success_rate")}
+    assert rows and {(r.position, tuple(r.subject), r.metric): pytest.approx(r.value) for r in listed} == expected
+
+
 def test_missing_input_fails_before_writing(spark, small_dir, tmp_path):
     partial = tmp_path / "partial"
     partial.mkdir()

@@ -98,3 +98,19 @@ def test_approximate_health_and_geography_within_bounds(spark, medium_dir):
             for c in columns:
                 assert _within(approx[key][c], e[c]), (key, c, approx[key][c], e[c])
             assert approx[key]["total_requests"] == e["total_requests"]
+
+
+def test_approximate_percentiles_within_one_percent(spark, small_dir):
+    events = current_silver(spark, small_dir)
+    checks = [(gold.endpoint_performance, ["url_path", "http_method", "performance_hour"], ["p50_latency_ms", "p95_latency_ms", "p99_latency_ms"]),
+              (gold.system_health_hourly, ["health_hour"], ["p95_response_time"]),
+              (gold.geographic_activity, ["activity_date", "user_country"], ["p95_response_time"]),
+              (gold.executive_daily_kpis, ["kpi_date"], ["p95_response_time"])]
+    for table, keys, columns in checks:
+        exact = {tuple(r[k] for k in keys): r for r in table(events).collect()}
+        approx = table(events, approx=True).collect()
+        assert len(approx) == len(exact)
+        for row in approx:
+            for c in columns:
+                wanted = exact[tuple(row[k] for k in keys)][c]
+                assert abs(row[c] - wanted) <= 0.01 * abs(wanted) + 1e-9, (c, row[c], wanted)

@@ -11,6 +11,7 @@ import pytest
 from strata.operators import gold
 from strata.operators.silver import silver_events
 from strata.plans.inputs import load_inputs
+from strata.plans import queries
 from strata.plans.queries import current_silver
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -43,3 +44,11 @@ def test_gold_plans(spark, medium_dir, name):
                                 for s in read_schemas), read_schemas
     if name in ("server_errors_analysis", "user_journey_metrics"):
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["top_countries_by_traffic", "recent_security_alerts", "slowest_endpoints", "latest_executive_kpis"])
+def test_reports_read_only_their_dates(spark, medium_dir, name):
+    at = {} if name == "latest_executive_kpis" else {"as_of": "2024-03-31 23:59:59"}
+    plan = plan_text(getattr(queries, name)(spark, medium_dir, **at))
+    filters = re.findall(r"PartitionFilters: \[(.*)\]", plan)
+    assert filters and all("event_date" in f for f in filters), filters
