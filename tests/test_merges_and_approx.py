@@ -104,7 +104,7 @@ def test_approximate_percentiles_within_one_percent(spark, small_dir):
     events = current_silver(spark, small_dir)
     checks = [(gold.endpoint_performance, ["url_path", "http_method", "performance_hour"], ["p50_latency_ms", "p95_latency_ms", "p99_latency_ms"]),
               (gold.system_health_hourly, ["health_hour"], ["p95_response_time"]),
-              (gold.geographic_activity, ["activity_date", "user_country"], ["p95_response_time"]),
+              (gold.geographic_activity, ["activity_date", "user_country"], ["p95_latency_ms"]),
               (gold.executive_daily_kpis, ["kpi_date"], ["p95_response_time"])]
     for table, keys, columns in checks:
         exact = {tuple(r[k] for k in keys): r for r in table(events).collect()}
