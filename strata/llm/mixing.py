@@ -77,7 +77,6 @@ def _tilts(lengths: DataFrame, cap: float, tolerance: float = 1e-7, most_turns:
     x = F.col("size") / F.pow(F.lit(2.0), F.col("band"))  # length in units of the band's shortest: 1 to 2
     rate = F.exp(F.col("tilt") * x)
     for _ in range(most_turns):
-        state = staged(state, "tilts")
         sums = lengths.select(*keys, "size", "n").join(state, keys).groupBy(*keys, "wanted", "low", "high", "tilt").agg(
             F.sum(words * F.least(rate, F.lit(cap))).alias("taken"),
             F.sum(F.when(rate < cap, words * x * rate).otherwise(0.0)).alias("slope"))
