@@ -1,10 +1,12 @@
 """Command-line entry: run the layers, one query, or the incremental gold stream.
 
     python -m strata layers --data DIR [--lake DIR]
+    python -m strata files --logs GLOB --users PATH --reputation PATH [--landing DIR] [--lake DIR]
     python -m strata query NAME --data DIR [--lake DIR] [--show N]
     python -m strata stream-gold --landing DIR --pattern GLOB --data DIR [--lake DIR] [--once]
 
 `--data` is a folder with the raw tables logs_web, users and ip_reputation (Parquet);
+`files` takes log lines as CSV files with a header and documents as JSON files instead;
 `--lake` overrides where tables are written (default: under spark.checkpoint.dir).
 """
 
@@ -13,7 +15,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from strata.plans import queries
+from strata.plans import queries, raw_files
+from strata.plans.lake import Lake
 from strata.session import build_session, lake_dir
 
 
@@ -37,6 +40,11 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     layers = sub.add_parser("layers", help="raw inputs -> bronze, silver (+ rejects), gold; print row counts")
+    files = sub.add_parser("files", help="raw CSV and JSON files -> bronze, silver (+ rejects), gold; print row counts")
+    for name in ("--logs", "--users", "--reputation"):
+        files.add_argument(name, required=True, help="path or glob")
+    files.add_argument("--landing", help="folder that landing file names are relative to")
+    files.add_argument("--lake", default=None)
     query = sub.add_parser("query", help="run one query and show its first rows")
     query.add_argument("name", choices=_query_names())
     query.add_argument("--show", type=int, default=20)
@@ -52,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(args)
     if args.command == "layers":
         queries.end_to_end_run(spark, args.data).orderBy("layer", "table_name").show(truncate=False)
+    elif args.command == "files":
+        version = raw_files.build_layers(spark, Lake(f"{lake_dir(spark)}/raw-files"), args.logs, args.users, args.reputation, args.landing)
+        raw_files.count_layers(spark, version).show(truncate=False)
     elif args.command == "query":
         getattr(queries, args.name)(spark, args.data).show(args.show, truncate=False)
     else:
