@@ -81,6 +81,14 @@ def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
     return out
 
 
+def write_events_and_gold(spark: SparkSession, logs: DataFrame, users: DataFrame, reputation: DataFrame,
+                          lake: Lake) -> dict[str, DataFrame]:
+    """Write silver, its rejects and all gold tables, with the landing files they cover; return the gold tables."""
+    gold = write_gold(spark, write_silver(spark, logs, users, reputation, lake), lake)
+    record_landing_files(logs, list(gold), lake)
+    return gold
+
+
 def record_landing_files(files: DataFrame, names: list[str], lake: Lake) -> None:
     """Note which landing files (source_file) the given gold tables have taken in."""
     tables = F.explode(F.array(*[F.lit(name) for name in names]))
