@@ -125,13 +125,13 @@ class WordEncoder:
     Its split pattern always cuts before a space that another character follows,
     before a line end between two words, and after a run of letters.  So texts
     made of such words are encoded word by word and remembered; a word of
-    letters goes straight to the library's merge model.  Others are encoded as a
-    whole.
+    letters goes straight to the library's merge model.  Others, and texts that
+    hold one of the vocabulary's added tokens, are encoded as a whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.library = Tokenizer.from_str(tokenizer)
-        self.library.encode_special_tokens = True
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.letters = str.maketrans(dict(enumerate(_byte_letters())))
         self.after_space = WordMemory(lambda word: self._word(word, " ", self.after_space), 250_000)
         self.leading = WordMemory(lambda word: self._word(word, "", self.leading), 50_000)
@@ -157,7 +157,7 @@ class WordEncoder:
         if not text:
             return b""
         try:
-            if " \n" in text:
+            if " \n" in text or any(map(text.__contains__, self.added)):
                 raise Irregular
             first, *others = text.replace("\n", " \n").split(" ") if text[0] != "\n" else text[1:].replace("\n", " \n").split(" ")
             return self.leading[first if text[0] != "\n" else "\n" + first] + b"".join(map(self.after_space.__getitem__, others))
@@ -207,9 +207,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | Path, path: str, en
     """Write the ids of `docs` (doc_id: long, text) to the folder `path`, which must not exist yet.
 
     Documents come in ascending doc_id order, null first, and equal ids in the
-    order of a hash of their texts.  Special tokens in a text are ordinary text;
-    `end_id` follows each document, also an empty or null one.  Other columns
-    are left out.  The driver gets the id counts, as many as the vocabulary has,
+    order of a hash of their texts.  A special token that a text spells out gets
+    its own id, as the library gives it; `end_id` follows each document, also an
+    empty or null one.  Other columns are left out.  The driver gets the id counts, as many as the vocabulary has,
     and one number for each partition.
     """
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")

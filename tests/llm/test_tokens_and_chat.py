@@ -17,7 +17,7 @@ from tests.llm.test_text_operators import ODD, odd_docs, words
 
 #: Made-up texts with white space, control strings and characters that tokenizers treat apart.
 TEXTS = [*ODD, "two  spaces", " lead and trail ", "line\nend\n\nand more\n", "\nfirst", "a \n b", "tab\tand wide　space", "▁mark▁",
-         "<s> </s> <|endoftext|>", "naïve 東京 🙂 don't 12345", "\x00\x1c", words(4, "abcdeéß", 800), "aaaaaaaaaaaaaaaaaaaa" * 50]
+         "<s> </s> <|endoftext|>", "one<|endoftext|>two words\nmore", "naïve 東京 🙂 don't 12345", "\x00\x1c", words(4, "abcdeéß", 800), "aaaaaaaaaaaaaaaaaaaa" * 50]
 
 
 def model(name: str) -> str:
@@ -36,7 +36,7 @@ def test_sentencepiece_ids_and_texts_match_the_library(spark):
 
 def test_token_files_hold_the_library_s_ids(spark):
     library = Tokenizer.from_file(model("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
+    assert 50256 in library.encode("<s> </s> <|endoftext|>", add_special_tokens=False).ids
     path = staged(spark.range(1), "place").inputFiles()[0].rsplit("/", 1)[0] + "/token-files"
     docs = odd_docs(spark, TEXTS).withColumn("doc_id", F.when(F.col("n_words") != 3, -F.col("n_words").cast("long")))
     token_files.write_token_files(docs.repartition(3), model("byte_bpe_50k.json"), path, end_id=0)
