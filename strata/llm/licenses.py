@@ -38,7 +38,8 @@ NOTICES = {
 _FAMILIES = {"gpl-": "gpl", "agpl-": "agpl", "lgpl-": "lgpl", "apache-": "apache", "mpl-": "mpl", "bsd-": "bsd", "cc-by-nc-": "cc-by-nc"}
 _SHARE_ALIKE = {"gpl", "agpl", "lgpl", "mpl"}
 _TAG = "spdx license identifier"
-_TAG_TEXT = re.compile(rb"spdx-license-identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
+#: An expression goes up to the next tag or the end of its line.
+_TAG_TEXT = re.compile(rb"spdx-license-identifier[ \t]*:?[ \t]*([^\r\n]*?)(?=spdx-license-identifier|[\r\n]|\Z)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 

@@ -74,6 +74,8 @@ def test_identifier_tags(spark):
     docs = odd_docs(spark, ["// SPDX-License-Identifier: MIT OR GPL-2.0-only\ncode", "spdx license identifier", None])
     found = [[(e.labels, e.permissive) for e in r.expressions] for r in licenses.scan(docs).orderBy("doc_id").collect()]
     assert found == [[(["gpl", "mit"], True)], [], []]
+    joined = "/* SPDX-License-Identifier: MIT */ a(); /* SPDX-License-Identifier: GPL-2.0-only */ b(); // spdx-license-identifier: Zlib OR"
+    assert [e.labels for e in licenses.scan(odd_docs(spark, [joined])).first().expressions] == [["mit"], ["gpl"], ["zlib"]]
 
 
 def plain_fingerprint(text: str | None) -> int:
