@@ -16,8 +16,13 @@ from strata.llm.staging import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without any letter, which have no language."""
+    """Drop documents without text or without any letter, which have no language.
+
+    Where no text is labelled, no language can be learned, and letters alone decide.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language(model, docs))
     return found.filter(F.col("_found.lang") != language_id.UNDETERMINED).select(docs.columns)
 

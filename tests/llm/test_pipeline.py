@@ -13,6 +13,8 @@ def test_stages_keep_clean_documents_and_the_columns(spark, small_dir):
     first, second, third, last = (stage for _, stage in corpus_pipeline.STAGES)
     known = first(spark, docs.unionByName(odd), small_dir)
     assert known.columns == docs.columns and known.count() == docs.count()
+    unlabelled = docs.unionByName(odd).unionByName(odd.withColumn("text", F.lit("12 + 34"))).withColumn("lang", F.lit(None).cast("string"))
+    assert first(spark, unlabelled, small_dir).count() == docs.count()
     alone = second(spark, known, small_dir)
     assert alone.columns == docs.columns and 0.5 * docs.count() < alone.count() < docs.count()
     mixed = third(spark, alone, small_dir)
