@@ -7,9 +7,9 @@ Characters without a piece become byte pieces.
 
 No piece of such a vocabulary goes on after a space that follows another
 character, so merges never cross the start of a word, and a word's ids are
-worked out once and remembered.  Each batch's new words are also encoded by the
-sentencepiece library, and its decoder turns every document's ids back into
-text; a difference stops the job.
+worked out once and remembered.  Each batch's new words, and its texts that
+aren't made of single words, are also encoded by the sentencepiece library, and
+its decoder turns every document's ids back into text; a difference stops the job.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ class Codec:
             raise ValueError("the model must keep texts as they are, but for one space put before them")
         self.words = WordMemory(self._word)
         self.new: dict[str, list[int]] = {}
+        self.whole: dict[str, list[int]] = {}
 
     def merge(self, text: str) -> list[int]:
         """Ids of a text whose spaces are already marked, by the agenda of neighbouring pairs."""
@@ -92,15 +93,20 @@ class Codec:
             return begin + b"".join(map(self.words.__getitem__, text.replace("\n", " \n").split(" "))) + end
         except Irregular:  # runs of spaces, which may have pieces of their own
             parts = re.findall(f"{_SPACE}*[^{_SPACE}]*", _SPACE + text.replace(" ", _SPACE))
-            return begin + np.array([i for part in parts for i in self.merge(part)], "<u4").tobytes() + end
+            self.whole[text] = ids = [i for part in parts for i in self.merge(part)]
+            return begin + np.array(ids, "<u4").tobytes() + end
 
-    def check_words(self) -> None:
-        """Compare the words that are new since the last call with the library's encoding of them."""
+    def check_new(self) -> None:
+        """Compare the new words and the texts encoded as a whole since the last call with the library's encoding of them."""
         new, self.new = self.new, {}
         space = self.merge(_SPACE)
         for (word, own), ids in zip(new.items(), self.library.encode(list(new), num_threads=1)):
             if (space + own if word[0] == "\n" else own) != ids:
                 raise ValueError(f"the library encodes {word!r} as {ids}, not {own}")
+        whole, self.whole = self.whole, {}
+        for text, own in whole.items():
+            if self.library.encode(text) != own:
+                raise ValueError(f"the library encodes {text[:200]!r} with other ids")
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
@@ -116,7 +122,7 @@ def _coded(batches, model: bytes):
             rows = batch.slice(at, 512)
             texts = [t or "" for t in rows.column("text").to_pylist()]
             ids = [codec.encode(t) for t in texts]
-            codec.check_words()
+            codec.check_new()
             decoded = [codec.decode(i) for i in ids]
             if wrong := [t for t, d in zip(texts, decoded) if t != d and _SPACE not in t]:
                 raise ValueError(f"decoding gives another text than {wrong[0][:200]!r}")

@@ -34,6 +34,18 @@ def test_sentencepiece_ids_and_texts_match_the_library(spark):
         assert r.decoded == library.decode(want)
 
 
+@pytest.mark.parametrize("text", ["two  spaces", "two spaces ", "\ntwo spaces", "two▁spaces"])
+def test_wrong_ids_of_texts_with_other_spaces_stop_the_job(text):
+    codec = sentencepiece_codec.Codec(Path(model("piece_bpe_32k.model")).read_bytes())
+    codec.encode("two spaces")
+    codec.encode(text)
+    codec.check_new()
+    codec.merge = lambda part: [codec.ids.get(c, codec.bytes[10]) for c in part]  # decodes to the same text
+    codec.encode(text)
+    with pytest.raises(ValueError):
+        codec.check_new()
+
+
 def test_token_files_hold_the_library_s_ids(spark):
     library = Tokenizer.from_file(model("byte_bpe_50k.json"))
     assert 50256 in library.encode("<s> </s> <|endoftext|>", add_special_tokens=False).ids
