@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    language_id, licenses, mixing, sentencepiece_codec, shards, simhash, token_files, vector_dedup, vector_topk)
+    language_id, licenses, mixing, sentencepiece_codec, shards, simhash, token_counts, token_files,
+    vector_dedup, vector_topk)
 from strata.llm.staging import staged
 from strata.session import checkpoint_dir
 
@@ -103,3 +104,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32")), "sizes")
     return shards.shuffle_into_shards(docs, 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1024 tokens."""
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)

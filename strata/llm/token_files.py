@@ -30,10 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from strata.llm.staging import staged
-from strata.llm.words import Irregular, WordMemory
+from strata.llm.words import Irregular, WordMemory, byte_letters
 
 _MAGIC = b"rTOK"
 _CODERS = 512
@@ -111,14 +110,6 @@ def decode_block(block: bytes, table: FrequencyTable, segment: int | None = None
     return out
 
 
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary, as the library maps it."""
-    every = "".join(map(chr, [*range(0x1000), *range(0x1000, 0xD000, 0x1000), 0xE000, *range(0x10000, 0x110000, 0x10000)]))
-    mapped = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)
-    letters = dict(zip(every.encode(), "".join(part for part, _ in mapped)))
-    return [letters.get(byte, "") for byte in range(256)]
-
-
 class WordEncoder:
     """Encodes texts with a byte-level vocabulary whose tokens never cross the start of a word.
 
@@ -132,9 +123,9 @@ class WordEncoder:
     def __init__(self, tokenizer: str) -> None:
         self.library = Tokenizer.from_str(tokenizer)
         self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.letters = str.maketrans(dict(enumerate(_byte_letters())))
-        self.after_space = WordMemory(lambda word: self._word(word, " ", self.after_space), 250_000)
-        self.leading = WordMemory(lambda word: self._word(word, "", self.leading), 50_000)
+        self.letters = str.maketrans(byte_letters())
+        self.after_space = WordMemory(lambda word: self._word(word, " ", self.after_space), 50_000_000)
+        self.leading = WordMemory(lambda word: self._word(word, "", self.leading), 10_000_000)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -17,7 +17,8 @@ from tests.llm.test_text_operators import ODD, odd_docs, words
 
 #: Made-up texts with white space, control strings and characters that tokenizers treat apart.
 TEXTS = [*ODD, "two  spaces", " lead and trail ", "line\nend\n\nand more\n", "\nfirst", "a \n b", "tab\tand wide　space", "▁mark▁",
-         "<s> </s> <|endoftext|>", "one<|endoftext|>two words\nmore", "naïve 東京 🙂 don't 12345", "\x00\x1c", words(4, "abcdeéß", 800), "aaaaaaaaaaaaaaaaaaaa" * 50]
+         "<s> </s> <|endoftext|>", "one<|endoftext|>two words\nmore", "naïve 東京 🙂 don't 12345", "\x00\x1c", words(4, "abcdeéß", 800), "aaaaaaaaaaaaaaaaaaaa" * 50,
+         "한국어 하나, 둘", "ＦＵＬＬ　ｗｉｄｔｈ ｶﾅ ﬁﬂ"]
 
 
 def model(name: str) -> str:
