@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    language_id, licenses, mixing, sentencepiece_codec, shards, simhash, token_counts, token_files,
+    language_id, lexical_search, licenses, mixing, sentencepiece_codec, shards, simhash, token_counts, token_files,
     vector_dedup, vector_topk)
 from strata.llm.staging import staged
 from strata.session import checkpoint_dir
@@ -110,3 +110,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of 1024 tokens."""
     counted = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def documents_of_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
