@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.mixing import word_count
 from strata.llm.staging import staged
+from strata.operators.joins import left_join_dimension, plan_dimension_join
 
 _NOBODY = sha256().hexdigest()
 #: Conversations with so many turns together may be peeled by one task, whatever prefixes they share.
@@ -35,6 +36,8 @@ _TASK_TURNS = 1_000_000
 _LEAST_DEPTH = 8
 #: Members of one conversation are listed in ranges of so many ids.
 _RANGE = 1 << 16
+#: Nodes with children go to all executors if they take no more than this; beyond it, children of frequent parents are spread.
+_BROADCAST_BYTES = 64 << 20
 
 _CLASS = pa.schema({"path": pa.list_(pa.binary()), "words": pa.list_(pa.int32()), "conv_id": pa.int64(), "n_convs": pa.int64(), "ends_sha256": pa.string()})
 _CLASS_SQL = "path array<binary>, words array<int>, conv_id long, n_convs long, ends_sha256 string"
@@ -70,7 +73,7 @@ def _members(batches) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             if held and held["path"] == row["path"]:
                 held["n_convs"] += row["n_convs"]
-                ids.update(b"," + row["ids"].encode())
+                ids.update(b"," * bool(row["ids"]) + row["ids"].encode())
                 continue
             if held:
                 done.append(held | {"ends_sha256": ids.hexdigest()})
@@ -84,7 +87,7 @@ def _different(conversations: DataFrame) -> DataFrame:
     """(path, words, conv_id, n_convs, ends_sha256): each different conversation once, with its members."""
     ranges = _paths(conversations).groupBy("path", "words", F.floor(F.col("conv_id") / _RANGE).alias("range")).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
-    ordered = ranges.repartition("path").sortWithinPartitions("path", "range")
+    ordered = ranges.repartition("path").sortWithinPartitions("path", F.asc_nulls_last("range"))
     return ordered.select("path", "words", "conv_id", "n_convs", "ids").mapInArrow(_members, _CLASS_SQL)
 
 
@@ -161,7 +164,8 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
         ended = classes.filter(F.size("path") == depth).select("*", *(F.lit(0).cast("long").alias(total) for total in _TOTALS[1:]))
         levels.append(staged(_merged(ended.unionByName(_stripped(levels[-1], depth)), depth), "nodes"))
     nodes = reduce(DataFrame.unionByName, [level.drop("path", "words") for level in levels])
-    parents = nodes.filter("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return nodes.join(parents, "parent", "left").select(
+    parents = nodes.filter("n_children > 0").select(F.col("node").alias("parent_node"), F.col("conv_id").alias("parent_conv_id"))
+    plan = plan_dimension_join(nodes, parents, "parent", max_broadcast_bytes=_BROADCAST_BYTES)
+    return left_join_dimension(nodes, parents, "parent", "parent_node", plan).select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", *_TOTALS,
         F.when(F.col("ends_sha256") == "", _NOBODY).otherwise(F.col("ends_sha256")).alias("ends_sha256"))

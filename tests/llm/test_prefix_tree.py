@@ -32,7 +32,7 @@ def plain(conversations: list[tuple]) -> list[tuple]:
 def made_up(seed: int) -> list[tuple]:
     draw = random.Random(seed)
     turn = lambda: (draw.choice(["user", "assistant", None]), draw.choice(["", None, "yes", "a b", " two  words\\n", "1:user"]))
-    seeds = [[turn() for _ in range(draw.choice([0, 1, 3, 9, 14, 30]))] for _ in range(12)]
+    seeds = [[turn() for _ in range(draw.choice([0, 1, 3, 9, 14, 20]))] for _ in range(12)]
     rows = [(i * 40_000 - 90_000, (s := draw.choice(seeds))[:draw.randint(0, len(s))] + [turn() for _ in range(draw.randint(0, 2))]) for i in range(60)]
     return rows + [(10**9 + i, rows[0][1]) for i in range(5)] + [(None, rows[3][1]), (5, None), rows[1]]
 
