@@ -51,9 +51,9 @@ def count_if(predicate: Column) -> Column:
     return F.count_if(predicate)
 
 
-def pct(predicate: Column) -> Column:
-    """100.0 x rows meeting the predicate / rows, in double precision."""
-    return F.count_if(predicate).cast("double") * 100.0 / F.count(F.lit(1)).cast("double")
+def ratio(part: str, whole: str, factor: float = 1.0) -> Column:
+    """factor x part / whole of two totals, in double precision."""
+    return F.col(part).cast("double") * factor / F.col(whole).cast("double")
 
 
 # log2 of the HLL sketch's bucket count for approximate distinct counts:
@@ -110,19 +110,13 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
 
 
-def first_n(df: DataFrame, keys: list[str], order: list[str], value: str, n: int,
-            alias: str) -> DataFrame:
-    """Per group, `value` of the first `n` rows in `order`, duplicates kept.
+def first_n(df: DataFrame, keys: list[str], order: list[str], n: int, alias: str) -> DataFrame:
+    """Per group, the `order` columns of its first `n` rows in that order, duplicates kept.
 
     Ranking with `row_number() <= n` plans as a partial WindowGroupLimit before
     the shuffle, so a hot group ships at most n rows per map task and only
-    n values are ever collected per group.
+    n structs are ever collected per group.
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranked = df.select(*keys, value, F.row_number().over(w).alias("_rank")).where(F.col("_rank") <= n)
-    return ranked.groupBy(*keys).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("_rank"), F.col(value).alias("v")))),
-            lambda s: s["v"],
-        ).alias(alias)
-    )
+    ranked = df.select(*keys, *order, F.row_number().over(w).alias("_rank")).where(F.col("_rank") <= n)
+    return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias(alias))

@@ -1,328 +1,388 @@
-"""The twelve gold tables, each `silver -> silver.where(...).groupBy(keys).agg(...)`.
+"""The twelve gold tables over silver.
 
-Partial aggregation runs before every shuffle; distinct counts use Spark's
-two-level distinct aggregation, which shuffles on (group, value) and so
-spreads a hot group over many tasks.  "First five" samples use a ranked
-window whose limit is applied before the shuffle.
+Each table is stated once, in parts that add up (see `strata.operators.rollups`):
+it can be computed from all events at once, or merged from the states of several
+batches that are never read again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import measures as m
+from strata.operators.rollups import Rollup, from_events, from_states, merged, states
 
 S = F.col
 
+# Weights of the user-day risk score, and the score an alert must exceed.
+SUSPICIOUS_WEIGHT = 10
+CRITICAL_IP_WEIGHT = 20
+HIGH_IP_WEIGHT = 10
+DISTINCT_IP_WEIGHT = 2
+ALERT_THRESHOLD = 50
+
+# Value points: one per request, five per POST, and two more per request for premium users.
+REQUEST_POINTS = 1
+CONVERSION_POINTS = 5
+PREMIUM_REQUEST_BONUS = 2
+
+MIB, GIB = 1048576.0, 1073741824.0
+
+
+def _errors():
+    return m.count_if(S("status_code") >= 500)
+
+
+def _latency():
+    return F.sum("response_time_ms")
+
+
+def _security_daily_summary() -> Rollup:
+    keys = {"event_date": m.day(), "ip_risk_level": S("ip_risk_level"), "ip_threat_type": S("ip_threat_type")}
+    return Rollup(
+        keys,
+        counters={
+            "total_events": m.rows(),
+            "suspicious_events": m.count_if(m.suspicious()),
+            "error_events": m.count_if(S("status_code") >= 400),
+            "auth_failures": m.count_if(S("status_code").isin(401, 403)),
+            "premium_users_affected": m.count_if(S("user_is_premium")),
+        },
+        distinct={"unique_ips": ("ip_address", None), "unique_users_affected": ("user_id", None)},
+        columns=[*keys, "total_events", "suspicious_events", "error_events", "auth_failures", "unique_ips",
+                 "unique_users_affected", "premium_users_affected"])
+
+
+def _top_malicious_ips() -> Rollup:
+    keys = {"ip_address": S("ip_address"), "event_hour": m.hour(), "ip_risk_level": S("ip_risk_level"),
+            "ip_threat_type": S("ip_threat_type"), "ip_source": S("ip_source")}
+    return Rollup(
+        keys, events=m.threat(),
+        counters={
+            "request_count": m.rows(),
+            "suspicious_count": m.count_if(m.suspicious()),
+            "not_found_attempts": m.count_if(S("status_code") == 404),
+            "server_errors_caused": _errors(),
+            "latency": _latency(),
+        },
+        distinct={"unique_urls_accessed": ("url_path", None), "unique_users_targeted": ("user_id", None)},
+        columns=[*keys, "request_count", "suspicious_count", "not_found_attempts", "server_errors_caused",
+                 "unique_urls_accessed", "unique_users_targeted", m.ratio("latency", "request_count").alias("avg_response_time")])
+
+
+def _user_security_scores() -> Rollup:
+    hour_of_day = F.hour("event_ts")
+    keys = {"user_id": S("user_id"), "user_name": S("user_name"), "user_email": S("user_email"),
+            "user_country": S("user_country"), "alert_date": m.day()}
+    score = (S("suspicious_activities") * SUSPICIOUS_WEIGHT + S("critical") * CRITICAL_IP_WEIGHT
+             + S("high") * HIGH_IP_WEIGHT + S("distinct_ips_used") * DISTINCT_IP_WEIGHT)
+    return Rollup(
+        keys,
+        counters={
+            "high_risk_ip_usage": m.count_if(m.high_risk()),
+            "suspicious_activities": m.count_if(m.suspicious()),
+            "failed_auth_attempts": m.count_if(S("status_code") == 401),
+            "off_hours_activity": m.count_if((hour_of_day < 6) | (hour_of_day > 22)),
+            "critical": m.count_if(S("ip_risk_level") == "critical"),
+            "high": m.count_if(S("ip_risk_level") == "high"),
+        },
+        distinct={"distinct_ips_used": ("ip_address", None)},
+        columns=[*keys, "high_risk_ip_usage", "suspicious_activities", "failed_auth_attempts", "distinct_ips_used",
+                 "off_hours_activity", score.alias("calculated_risk_score")])
+
+
+def _user_security_alerts(threshold: int = ALERT_THRESHOLD) -> Rollup:
+    return replace(_user_security_scores(), having=S("calculated_risk_score") > threshold)
+
+
+def _endpoint_performance() -> Rollup:
+    keys = {"url_path": S("url_path"), "http_method": S("http_method"), "performance_hour": m.hour()}
+    quantiles = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
+    return Rollup(
+        keys, quantiles=quantiles, small_groups=True,
+        counters={
+            "total_requests": m.rows(),
+            "success_count": m.count_if(m.status_between(200, 299)),
+            "client_errors": m.count_if(m.status_between(400, 499)),
+            "server_errors": _errors(),
+            "available": m.count_if(S("status_code") < 500),
+            "latency": _latency(),
+            "total_bytes_sent": F.sum("bytes_sent"),
+        },
+        extremes={"max_latency_ms": (F.max, "response_time_ms")},
+        columns=[*keys, "total_requests", "success_count", "client_errors", "server_errors",
+                 m.ratio("available", "total_requests", 100.0).alias("availability_pct"), *quantiles,
+                 m.ratio("latency", "total_requests").alias("avg_latency_ms"), "max_latency_ms", "total_bytes_sent",
+                 m.ratio("total_bytes_sent", "total_requests").alias("avg_bytes_per_request")])
+
+
+def _system_health_hourly() -> Rollup:
+    return Rollup(
+        {"health_hour": m.hour()}, quantiles={"p95_response_time": 0.95},
+        counters={
+            "total_requests": m.rows(),
+            "http_200_ok": m.count_if(S("status_code") == 200),
+            "http_4xx": m.count_if(m.status_between(400, 499)),
+            "http_5xx": _errors(),
+            "latency": _latency(),
+            "bytes": F.sum("bytes_sent"),
+            "suspicious_events": m.count_if(m.suspicious()),
+            "high_risk_events": m.count_if(m.high_risk()),
+        },
+        distinct={"active_users": ("user_id", None), "unique_ips": ("ip_address", None)},
+        columns=["health_hour", "total_requests", "active_users", "unique_ips", "http_200_ok", "http_4xx", "http_5xx",
+                 m.ratio("http_5xx", "total_requests", 100.0).alias("error_rate_pct"),
+                 m.ratio("latency", "total_requests").alias("avg_response_time"), "p95_response_time",
+                 (S("bytes") / MIB).alias("total_mb_sent"), "suspicious_events", "high_risk_events"])
+
+
+def _server_errors_analysis() -> Rollup:
+    keys = {"error_hour": m.hour(), "url_path": S("url_path"), "http_method": S("http_method"), "status_code": S("status_code")}
+    return Rollup(
+        keys, events=S("status_code") >= 500,
+        counters={"error_count": m.rows(), "latency": _latency()},
+        extremes={"first_occurrence": (F.min, "event_ts"), "last_occurrence": (F.max, "event_ts")},
+        distinct={"affected_users": ("user_id", None), "affected_ips": ("ip_address", None)},
+        first=("sample_user_agents", "user_agent"),
+        columns=[*keys, "error_count", "affected_users", "affected_ips", "sample_user_agents", "first_occurrence",
+                 "last_occurrence", m.ratio("latency", "error_count").alias("avg_error_response_time")])
+
+
+def _user_segment_analytics() -> Rollup:
+    keys = {"analysis_date": m.day(), "user_is_premium": S("user_is_premium"), "user_country": S("user_country"), "user_role": S("user_role")}
+    return Rollup(
+        keys,
+        counters={
+            "total_requests": m.rows(),
+            "interactive_actions": m.count_if(S("http_method") == "POST"),
+            "latency": _latency(),
+            "server_errors_encountered": _errors(),
+            "successes": m.count_if(S("status_code") < 400),
+            "suspicious_activities": m.count_if(m.suspicious()),
+            "high_risk_sessions": m.count_if(m.high_risk()),
+        },
+        distinct={"unique_users": ("user_id", None), "unique_pages_visited": ("url_path", None)},
+        columns=[*keys, "unique_users", "total_requests", "unique_pages_visited", "interactive_actions",
+                 m.ratio("latency", "total_requests").alias("avg_perceived_latency"), "server_errors_encountered",
+                 m.ratio("successes", "total_requests", 100.0).alias("success_rate_pct"), "suspicious_activities", "high_risk_sessions"])
+
+
+def _geographic_activity() -> Rollup:
+    return Rollup(
+        {"activity_date": m.day(), "user_country": S("user_country")},
+        events=(S("user_country") != "") & (S("user_country") != "XX"), quantiles={"p95_latency_ms": 0.95},
+        counters={
+            "total_requests": m.rows(),
+            "premium_users": m.count_if(S("user_is_premium")),
+            "free_users": m.count_if(~S("user_is_premium")),
+            "latency": _latency(),
+            "server_errors": _errors(),
+            "successes": m.count_if(S("status_code") < 400),
+            "suspicious_events": m.count_if(m.suspicious()),
+            "high_risk_events": m.count_if(m.high_risk()),
+        },
+        distinct={"unique_users": ("user_id", None), "unique_ips": ("ip_address", None), "risky_ips_count": ("ip_address", m.high_risk())},
+        columns=["activity_date", "user_country", "total_requests", "unique_users", "unique_ips", "premium_users", "free_users",
+                 m.ratio("latency", "total_requests").alias("avg_latency_ms"), "p95_latency_ms", "server_errors",
+                 m.ratio("successes", "total_requests", 100.0).alias("success_rate_pct"), "suspicious_events", "high_risk_events",
+                 "risky_ips_count"])
+
+
+def _user_journey_metrics() -> Rollup:
+    keys = {name: S(name) for name in ("user_id", "user_name", "user_role", "user_is_premium")}
+    return Rollup(
+        keys,
+        counters={
+            "page_views": m.rows(),
+            "actions_taken": m.count_if(S("http_method") == "POST"),
+            "successful_loads": m.count_if(S("status_code") == 200),
+            "not_found_errors": m.count_if(S("status_code") == 404),
+            "server_errors_faced": _errors(),
+            "latency": _latency(),
+        },
+        extremes={"session_start": (F.min, "event_ts"), "session_end": (F.max, "event_ts")},
+        distinct={"unique_pages": ("url_path", None)},
+        first=("navigation_path", "url_path"),
+        columns=[*keys, F.to_date("session_start").alias("journey_date"), "page_views", "unique_pages", "session_start", "session_end",
+                 m.minutes_between(S("session_start"), S("session_end")).alias("session_duration_minutes"), "navigation_path",
+                 "actions_taken", "successful_loads", "not_found_errors", "server_errors_faced",
+                 m.ratio("latency", "page_views").alias("avg_load_time")])
+
+
+def _executive_daily_kpis() -> Rollup:
+    premium = S("user_is_premium")
+    return Rollup(
+        {"kpi_date": m.day()}, quantiles={"p95_response_time": 0.95},
+        counters={
+            "total_requests": m.rows(),
+            "premium_requests": m.count_if(premium),
+            "bytes": F.sum("bytes_sent"),
+            "successes": m.count_if(S("status_code") < 400),
+            "latency": _latency(),
+            "total_suspicious_events": m.count_if(m.suspicious()),
+            "server_errors": _errors(),
+        },
+        distinct={
+            "daily_active_users": ("user_id", None),
+            "premium_active_users": ("user_id", premium),
+            "free_active_users": ("user_id", ~premium),
+            "users_with_suspicious_activity": ("user_id", m.suspicious()),
+            "unique_visitors": ("ip_address", None),
+            "high_risk_ips": ("ip_address", m.high_risk()),
+            "countries_served": ("user_country", None),
+        },
+        columns=["kpi_date", "total_requests", "daily_active_users", "unique_visitors", "premium_active_users", "free_active_users",
+                 m.ratio("premium_active_users", "daily_active_users", 100.0).alias("premium_user_pct"),
+                 (S("bytes") / GIB).alias("total_gb_transferred"),
+                 m.ratio("successes", "total_requests", 100.0).alias("overall_success_rate"),
+                 m.ratio("latency", "total_requests").alias("avg_response_time"), "p95_response_time", "total_suspicious_events",
+                 m.ratio("total_suspicious_events", "total_requests", 100.0).alias("suspicious_event_rate"), "high_risk_ips",
+                 "users_with_suspicious_activity", "server_errors",
+                 m.ratio("server_errors", "total_requests", 100.0).alias("error_rate_pct"), "countries_served"])
+
+
+def _weekly_trends() -> Rollup:
+    """The daily KPIs' measures over weeks, so the states of the days are also states of their weeks."""
+    return replace(
+        _executive_daily_kpis(), keys={"week_start": F.trunc("kpi_date", "week")}, quantiles={},
+        columns=["week_start", S("daily_active_users").alias("weekly_active_users"), S("unique_visitors").alias("weekly_unique_visitors"),
+                 "total_requests", (S("bytes") / GIB).alias("total_gb_transferred"),
+                 m.ratio("latency", "total_requests").alias("avg_response_time"),
+                 m.ratio("successes", "total_requests", 100.0).alias("success_rate"),
+                 S("total_suspicious_events").alias("suspicious_events"), S("high_risk_ips").alias("risky_ips"),
+                 S("premium_active_users").alias("premium_users"), "premium_requests", S("countries_served").alias("countries_active")])
+
+
+def _user_value_estimation() -> Rollup:
+    keys = {"value_date": m.day(), **{name: S(name) for name in ("user_id", "user_name", "user_is_premium", "user_country")}}
+    points = (S("activity_score") * REQUEST_POINTS + S("conversion_actions") * CONVERSION_POINTS
+              + F.when(S("user_is_premium"), S("activity_score") * PREMIUM_REQUEST_BONUS).otherwise(0))
+    return Rollup(
+        keys,
+        counters={
+            "activity_score": m.rows(),
+            "conversion_actions": m.count_if(S("http_method") == "POST"),
+            "successes": m.count_if(S("status_code") < 400),
+            "latency": _latency(),
+        },
+        # The day is a group key, so every group covers one day.
+        columns=[*keys, "activity_score", F.lit(1).cast("long").alias("days_active"), "conversion_actions",
+                 points.cast("double").alias("estimated_value_points"),
+                 m.ratio("successes", "activity_score", 100.0).alias("positive_experience_rate"),
+                 m.ratio("latency", "activity_score").alias("avg_perceived_speed")])
+
+
+#: How each table adds up.  Weeks are merged from the states of the daily KPIs.
+ROLLUPS: dict[str, Callable[[], Rollup]] = {
+    "security_daily_summary": _security_daily_summary,
+    "top_malicious_ips": _top_malicious_ips,
+    "user_security_alerts": _user_security_alerts,
+    "endpoint_performance": _endpoint_performance,
+    "system_health_hourly": _system_health_hourly,
+    "server_errors_analysis": _server_errors_analysis,
+    "user_segment_analytics": _user_segment_analytics,
+    "geographic_activity": _geographic_activity,
+    "user_journey_metrics": _user_journey_metrics,
+    "executive_daily_kpis": _executive_daily_kpis,
+    "user_value_estimation": _user_value_estimation,
+    "weekly_trends": _weekly_trends,
+}
+
 
 def security_daily_summary(silver: DataFrame) -> DataFrame:
     """Daily event counts per IP risk level and threat type."""
-    return silver.groupBy(m.day().alias("event_date"), "ip_risk_level", "ip_threat_type").agg(
-        m.rows().alias("total_events"),
-        m.count_if(m.suspicious()).alias("suspicious_events"),
-        m.count_if(S("status_code") >= 400).alias("error_events"),
-        m.count_if(S("status_code").isin(401, 403)).alias("auth_failures"),
-        m.distinct("ip_address").alias("unique_ips"),
-        m.distinct("user_id").alias("unique_users_affected"),
-        m.count_if(S("user_is_premium")).alias("premium_users_affected"),
-    )
+    return from_events(_security_daily_summary(), silver)
 
 
 def top_malicious_ips(silver: DataFrame) -> DataFrame:
     """Hourly activity of risky (medium and above) or suspicious client addresses; not ranked."""
-    return silver.where(m.threat()).groupBy(
-        "ip_address", m.hour().alias("event_hour"), "ip_risk_level", "ip_threat_type", "ip_source"
-    ).agg(
-        m.rows().alias("request_count"),
-        m.count_if(m.suspicious()).alias("suspicious_count"),
-        m.count_if(S("status_code") == 404).alias("not_found_attempts"),
-        m.count_if(S("status_code") >= 500).alias("server_errors_caused"),
-        m.distinct("url_path").alias("unique_urls_accessed"),
-        m.distinct("user_id").alias("unique_users_targeted"),
-        F.avg("response_time_ms").alias("avg_response_time"),
-    )
-
-
-# Weights of the user-day risk score, and the score an alert must exceed.
-SUSPICIOUS_WEIGHT = 10
-CRITICAL_IP_WEIGHT = 20
-HIGH_IP_WEIGHT = 10
-DISTINCT_IP_WEIGHT = 2
-ALERT_THRESHOLD = 50
+    return from_events(_top_malicious_ips(), silver)
 
 
 def user_security_scores(silver: DataFrame) -> DataFrame:
     """Every user-day with its risk measures and score, before the alert threshold."""
-    hour_of_day = F.hour("event_ts")
-    agg = silver.groupBy(
-        "user_id", "user_name", "user_email", "user_country", m.day().alias("alert_date")
-    ).agg(
-        m.count_if(m.high_risk()).alias("high_risk_ip_usage"),
-        m.count_if(m.suspicious()).alias("suspicious_activities"),
-        m.count_if(S("status_code") == 401).alias("failed_auth_attempts"),
-        m.distinct("ip_address").alias("distinct_ips_used"),
-        m.count_if((hour_of_day < 6) | (hour_of_day > 22)).alias("off_hours_activity"),
-        m.count_if(S("ip_risk_level") == "critical").alias("_critical"),
-        m.count_if(S("ip_risk_level") == "high").alias("_high"),
-    )
-    return agg.withColumn(
-        "calculated_risk_score",
-        S("suspicious_activities") * SUSPICIOUS_WEIGHT + S("_critical") * CRITICAL_IP_WEIGHT
-        + S("_high") * HIGH_IP_WEIGHT + S("distinct_ips_used") * DISTINCT_IP_WEIGHT,
-    ).drop("_critical", "_high")
+    return from_events(_user_security_scores(), silver)
 
 
 def user_security_alerts(silver: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """User-days whose weighted risk score is strictly above the threshold."""
-    return user_security_scores(silver).where(S("calculated_risk_score") > threshold)
+    return from_events(_user_security_alerts(threshold), silver)
 
 
 def endpoint_performance(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Hourly availability, latency percentiles and volume per endpoint and method.
 
     `approx` computes the percentiles from bounded quantile summaries."""
-    keys = ["url_path", "http_method", "performance_hour"]
-    keyed = silver.withColumn("performance_hour", m.hour())
-    measures = [
-        m.rows().alias("total_requests"),
-        m.count_if(m.status_between(200, 299)).alias("success_count"),
-        m.count_if(m.status_between(400, 499)).alias("client_errors"),
-        m.count_if(S("status_code") >= 500).alias("server_errors"),
-        m.pct(S("status_code") < 500).alias("availability_pct"),
-        F.avg("response_time_ms").alias("avg_latency_ms"),
-        F.max("response_time_ms").alias("max_latency_ms"),
-        F.sum("bytes_sent").alias("total_bytes_sent"),
-        F.avg("bytes_sent").alias("avg_bytes_per_request"),
-    ]
-    quantiles = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
-    # Many small groups: the per-group percentile buffer is cheaper than a histogram join.
-    agg = _with_percentiles(keyed, keys, measures, quantiles, approx, histogram=False)
-    return agg.select(
-        *keys, "total_requests", "success_count", "client_errors", "server_errors", "availability_pct",
-        *quantiles, "avg_latency_ms", "max_latency_ms", "total_bytes_sent", "avg_bytes_per_request",
-    )
-
-
-def _with_percentiles(keyed: DataFrame, keys: list[str], measures: list, quantiles: dict[str, float],
-                      approx: bool, histogram: bool = True) -> DataFrame:
-    """Group measures plus latency percentiles.
-
-    Approximate: quantile summaries inside the same aggregation.  Exact: for
-    few large groups, percentiles from a (group, latency) histogram joined by
-    the keys, which keeps the main measures in a code-generated aggregation;
-    for many small groups (`histogram=False`), an exact percentile buffer in
-    the same aggregation.
-    """
-    if approx or not histogram:
-        names = list(quantiles)
-        agg = keyed.groupBy(*keys).agg(
-            *measures, m.latency_percentiles(*quantiles.values(), approx=approx).alias("_p"))
-        return agg.select("*", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]).drop("_p")
-    agg = keyed.groupBy(*keys).agg(*measures)
-    return agg.join(m.latency_percentiles_by(keyed, keys, quantiles), keys, "inner")
+    return from_events(_endpoint_performance(), silver, approx)
 
 
 def system_health_hourly(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Hourly system-wide traffic, errors, latency and risk.
 
     `approx` makes the distinct counts and p95 approximate."""
-    keyed = silver.withColumn("health_hour", m.hour())
-    measures = [
-        m.rows().alias("total_requests"),
-        m.distinct("user_id", approx).alias("active_users"),
-        m.distinct("ip_address", approx).alias("unique_ips"),
-        m.count_if(S("status_code") == 200).alias("http_200_ok"),
-        m.count_if(m.status_between(400, 499)).alias("http_4xx"),
-        m.count_if(S("status_code") >= 500).alias("http_5xx"),
-        m.pct(S("status_code") >= 500).alias("error_rate_pct"),
-        F.avg("response_time_ms").alias("avg_response_time"),
-        (F.sum("bytes_sent") / 1048576.0).alias("total_mb_sent"),
-        m.count_if(m.suspicious()).alias("suspicious_events"),
-        m.count_if(m.high_risk()).alias("high_risk_events"),
-    ]
-    agg = _with_percentiles(keyed, ["health_hour"], measures, {"p95_response_time": 0.95}, approx)
-    return agg.select(
-        "health_hour", "total_requests", "active_users", "unique_ips", "http_200_ok", "http_4xx",
-        "http_5xx", "error_rate_pct", "avg_response_time", "p95_response_time", "total_mb_sent",
-        "suspicious_events", "high_risk_events",
-    )
-
-
-# Number of sample values kept per group (user agents, navigation pages).
-SAMPLE_SIZE = 5
+    return from_events(_system_health_hourly(), silver, approx)
 
 
 def server_errors_analysis(silver: DataFrame) -> DataFrame:
     """Server errors (status >= 500) per hour, endpoint and status, with reach and sample clients."""
-    keys = ["error_hour", "url_path", "http_method", "status_code"]
-    errors = silver.where(S("status_code") >= 500).withColumn("error_hour", m.hour())
-    agg = errors.groupBy(*keys).agg(
-        m.rows().alias("error_count"),
-        m.distinct("user_id").alias("affected_users"),
-        m.distinct("ip_address").alias("affected_ips"),
-        F.min("event_ts").alias("first_occurrence"),
-        F.max("event_ts").alias("last_occurrence"),
-        F.avg("response_time_ms").alias("avg_error_response_time"),
-    )
-    samples = m.first_n(errors, keys, ["event_ts", "event_id", "user_agent"], "user_agent",
-                        SAMPLE_SIZE, "sample_user_agents")
-    return agg.join(samples, keys, "inner").select(
-        *keys, "error_count", "affected_users", "affected_ips", "sample_user_agents",
-        "first_occurrence", "last_occurrence", "avg_error_response_time",
-    )
+    return from_events(_server_errors_analysis(), silver)
 
 
 def user_segment_analytics(silver: DataFrame) -> DataFrame:
     """Daily activity of premium against free users by country and role."""
-    return silver.groupBy(
-        m.day().alias("analysis_date"), "user_is_premium", "user_country", "user_role"
-    ).agg(
-        m.distinct("user_id").alias("unique_users"),
-        m.rows().alias("total_requests"),
-        m.distinct("url_path").alias("unique_pages_visited"),
-        m.count_if(S("http_method") == "POST").alias("interactive_actions"),
-        F.avg("response_time_ms").alias("avg_perceived_latency"),
-        m.count_if(S("status_code") >= 500).alias("server_errors_encountered"),
-        m.pct(S("status_code") < 400).alias("success_rate_pct"),
-        m.count_if(m.suspicious()).alias("suspicious_activities"),
-        m.count_if(m.high_risk()).alias("high_risk_sessions"),
-    )
+    return from_events(_user_segment_analytics(), silver)
 
 
 def geographic_activity(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Daily use, latency and risk per known user country (not '' and not 'XX').
 
     `approx` makes the distinct counts and p95 approximate."""
-    known = silver.where((S("user_country") != "") & (S("user_country") != "XX"))
-    keyed = known.withColumn("activity_date", m.day())
-    keys = ["activity_date", "user_country"]
-    measures = [
-        m.rows().alias("total_requests"),
-        m.distinct("user_id", approx).alias("unique_users"),
-        m.distinct("ip_address", approx).alias("unique_ips"),
-        m.count_if(S("user_is_premium")).alias("premium_users"),
-        m.count_if(~S("user_is_premium")).alias("free_users"),
-        F.avg("response_time_ms").alias("avg_latency_ms"),
-        m.count_if(S("status_code") >= 500).alias("server_errors"),
-        m.pct(S("status_code") < 400).alias("success_rate_pct"),
-        m.count_if(m.suspicious()).alias("suspicious_events"),
-        m.count_if(m.high_risk()).alias("high_risk_events"),
-        m.distinct_if("ip_address", m.high_risk(), approx).alias("risky_ips_count"),
-    ]
-    agg = _with_percentiles(keyed, keys, measures, {"p95_latency_ms": 0.95}, approx)
-    return agg.select(
-        *keys, "total_requests", "unique_users", "unique_ips", "premium_users", "free_users",
-        "avg_latency_ms", "p95_latency_ms", "server_errors", "success_rate_pct", "suspicious_events",
-        "high_risk_events", "risky_ips_count",
-    )
+    return from_events(_geographic_activity(), silver, approx)
 
 
 def user_journey_metrics(silver: DataFrame) -> DataFrame:
     """Each user's navigation over all history: span, first five pages and friction."""
-    keys = ["user_id", "user_name", "user_role", "user_is_premium"]
-    agg = silver.groupBy(*keys).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        m.rows().alias("page_views"),
-        m.distinct("url_path").alias("unique_pages"),
-        m.count_if(S("http_method") == "POST").alias("actions_taken"),
-        m.count_if(S("status_code") == 200).alias("successful_loads"),
-        m.count_if(S("status_code") == 404).alias("not_found_errors"),
-        m.count_if(S("status_code") >= 500).alias("server_errors_faced"),
-        F.avg("response_time_ms").alias("avg_load_time"),
-    )
-    paths = m.first_n(silver, keys, ["event_ts", "event_id", "url_path"], "url_path",
-                      SAMPLE_SIZE, "navigation_path")
-    return agg.join(paths, keys, "inner").select(
-        *keys,
-        F.to_date("session_start").alias("journey_date"),
-        "page_views", "unique_pages", "session_start", "session_end",
-        m.minutes_between(S("session_start"), S("session_end")).alias("session_duration_minutes"),
-        "navigation_path", "actions_taken", "successful_loads", "not_found_errors",
-        "server_errors_faced", "avg_load_time",
-    )
+    return from_events(_user_journey_metrics(), silver)
+
+
+def daily_activity(silver: DataFrame) -> DataFrame:
+    """Per day its counters, and each user, address, country and latency once, with what else is counted of them.
+
+    Daily and weekly KPIs are sums over these rows; see `kpis_of_days` and `trends_of_weeks`.
+    """
+    return states(_executive_daily_kpis(), silver)
+
+
+def kpis_of_days(activity: DataFrame) -> DataFrame:
+    """Daily headline KPIs from `daily_activity`."""
+    return from_states(_executive_daily_kpis(), activity)
+
+
+def trends_of_weeks(activity: DataFrame) -> DataFrame:
+    """Weekly KPIs from `daily_activity`; someone active on several days of a week counts once."""
+    return from_states(_weekly_trends(), merged(_weekly_trends(), activity))
 
 
 def executive_daily_kpis(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Daily headline KPIs: users, visitors, premium share, volume, success, latency, risk.
 
     `approx` makes the distinct counts (and so the premium share) and p95
-    approximate: one pass with fixed-size buffers instead of seven exact
-    distinct aggregations, for very large days."""
-    premium = S("user_is_premium")
-    keyed = silver.withColumn("kpi_date", m.day())
-    measures = [
-        m.rows().alias("total_requests"),
-        m.distinct("user_id", approx).alias("daily_active_users"),
-        m.distinct("ip_address", approx).alias("unique_visitors"),
-        m.distinct_if("user_id", premium, approx).alias("premium_active_users"),
-        m.distinct_if("user_id", ~premium, approx).alias("free_active_users"),
-        (F.sum("bytes_sent") / 1073741824.0).alias("total_gb_transferred"),
-        m.pct(S("status_code") < 400).alias("overall_success_rate"),
-        F.avg("response_time_ms").alias("avg_response_time"),
-        m.count_if(m.suspicious()).alias("total_suspicious_events"),
-        m.pct(m.suspicious()).alias("suspicious_event_rate"),
-        m.distinct_if("ip_address", m.high_risk(), approx).alias("high_risk_ips"),
-        m.distinct_if("user_id", m.suspicious(), approx).alias("users_with_suspicious_activity"),
-        m.count_if(S("status_code") >= 500).alias("server_errors"),
-        m.pct(S("status_code") >= 500).alias("error_rate_pct"),
-        m.distinct("user_country", approx).alias("countries_served"),
-    ]
-    agg = _with_percentiles(keyed, ["kpi_date"], measures, {"p95_response_time": 0.95}, approx)
-    return agg.select(
-        "kpi_date", "total_requests", "daily_active_users", "unique_visitors",
-        "premium_active_users", "free_active_users",
-        (S("premium_active_users").cast("double") * 100.0
-         / S("daily_active_users").cast("double")).alias("premium_user_pct"),
-        "total_gb_transferred", "overall_success_rate", "avg_response_time", "p95_response_time",
-        "total_suspicious_events", "suspicious_event_rate", "high_risk_ips",
-        "users_with_suspicious_activity", "server_errors", "error_rate_pct", "countries_served",
-    )
-
-
-# Value points: one per request, five per POST, and two more per request for premium users.
-REQUEST_POINTS = 1
-CONVERSION_POINTS = 5
-PREMIUM_REQUEST_BONUS = 2
+    approximate: one pass with fixed-size buffers, for very large days."""
+    return from_events(_executive_daily_kpis(), silver, approx=True) if approx else kpis_of_days(daily_activity(silver))
 
 
 def user_value_estimation(silver: DataFrame) -> DataFrame:
     """Daily engagement value points per user."""
-    agg = silver.groupBy(
-        m.day().alias("value_date"), "user_id", "user_name", "user_is_premium", "user_country"
-    ).agg(
-        m.rows().alias("activity_score"),
-        m.count_if(S("http_method") == "POST").alias("conversion_actions"),
-        m.pct(S("status_code") < 400).alias("positive_experience_rate"),
-        F.avg("response_time_ms").alias("avg_perceived_speed"),
-    )
-    points = (S("activity_score") * REQUEST_POINTS + S("conversion_actions") * CONVERSION_POINTS
-              + F.when(S("user_is_premium"), S("activity_score") * PREMIUM_REQUEST_BONUS).otherwise(0))
-    return agg.select(
-        "value_date", "user_id", "user_name", "user_is_premium", "user_country",
-        # The day is a group key, so every group covers one day.
-        "activity_score", F.lit(1).cast("long").alias("days_active"), "conversion_actions",
-        points.cast("double").alias("estimated_value_points"),
-        "positive_experience_rate", "avg_perceived_speed",
-    )
+    return from_events(_user_value_estimation(), silver)
 
 
 def weekly_trends(silver: DataFrame) -> DataFrame:
     """Weekly KPIs for weeks starting on Monday."""
-    return silver.groupBy(m.week_start().alias("week_start")).agg(
-        m.distinct("user_id").alias("weekly_active_users"),
-        m.distinct("ip_address").alias("weekly_unique_visitors"),
-        m.rows().alias("total_requests"),
-        (F.sum("bytes_sent") / 1073741824.0).alias("total_gb_transferred"),
-        F.avg("response_time_ms").alias("avg_response_time"),
-        m.pct(S("status_code") < 400).alias("success_rate"),
-        m.count_if(m.suspicious()).alias("suspicious_events"),
-        m.distinct_if("ip_address", m.high_risk()).alias("risky_ips"),
-        m.distinct_if("user_id", S("user_is_premium")).alias("premium_users"),
-        m.count_if(S("user_is_premium")).alias("premium_requests"),
-        m.distinct("user_country").alias("countries_active"),
-    )
+    return trends_of_weeks(daily_activity(silver))
 
 
 # Every gold table by name, in the order the layer builds them.

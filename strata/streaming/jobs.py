@@ -4,16 +4,17 @@ watermarked hourly counts and incremental maintenance of gold tables."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.parsing import event_time
 from strata.operators.bronze import bronze_logs
-from strata.operators.gold import GOLD_TABLES
+from strata.operators.gold import GOLD_TABLES, ROLLUPS
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, JoinPlan, broadcast_bytes
+from strata.operators.rollups import from_states, merged, states
 from strata.operators.silver import (filter_threat_events, reputation_dimension, silver_events,
                                      silver_rejects, user_dimension)
 from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA,
@@ -200,158 +201,129 @@ def read_watermarked_hourly(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- incremental gold ---------------------------------------------------------------
 
-# How each gold table is partitioned so a micro-batch rewrites only what it touched:
-# by its date key, by the date of its hour key, by week, or by a hash bucket of the user.
+# How each gold table and its state are partitioned, so a micro-batch reads and rewrites only
+# what it touched: by the day of its key, or by a hash bucket of the user.
 GOLD_PARTITIONING = {
-    "security_daily_summary": ("date", "event_date"),
-    "user_security_alerts": ("date", "alert_date"),
-    "user_segment_analytics": ("date", "analysis_date"),
-    "geographic_activity": ("date", "activity_date"),
-    "executive_daily_kpis": ("date", "kpi_date"),
-    "user_value_estimation": ("date", "value_date"),
-    "top_malicious_ips": ("hour", "event_hour"),
-    "endpoint_performance": ("hour", "performance_hour"),
-    "system_health_hourly": ("hour", "health_hour"),
-    "server_errors_analysis": ("hour", "error_hour"),
-    "weekly_trends": ("week", "week_start"),
-    "user_journey_metrics": ("user", "user_id"),
+    "security_daily_summary": "event_date",
+    "user_security_alerts": "alert_date",
+    "user_segment_analytics": "analysis_date",
+    "geographic_activity": "activity_date",
+    "executive_daily_kpis": "kpi_date",
+    "user_value_estimation": "value_date",
+    "top_malicious_ips": "event_hour",
+    "endpoint_performance": "performance_hour",
+    "system_health_hourly": "health_hour",
+    "server_errors_analysis": "error_hour",
+    "weekly_trends": "week_start",
+    "user_journey_metrics": "user_id",
 }
 PART = "part_key"
 USER_BUCKETS = 64
+#: Tables whose state is another table's: weeks are merged from days.
+STATE_OF = {"weekly_trends": "executive_daily_kpis"}
+#: States of so many batches are merged into one, and so many of those again.
+MERGED_BATCHES = 8
 
 
-def _user_bucket(column: str = "user_id"):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(USER_BUCKETS)).cast("int")
+def _part(name: str) -> Column:
+    key = GOLD_PARTITIONING[name]
+    return F.pmod(F.xxhash64(key), F.lit(USER_BUCKETS)).cast("int") if key == "user_id" else F.to_date(key)
+
+
+def covering_runs(batches: int) -> list[tuple[int, int]]:
+    """Ranges of batches (first, last) that hold the states of the first `batches` ones, each as large as was merged."""
+    out, start = [], 0
+    while start < batches:
+        width = 1
+        while start % (width * MERGED_BATCHES) == 0 and start + width * MERGED_BATCHES <= batches:
+            width *= MERGED_BATCHES
+        out.append((start, start + width - 1))
+        start += width
+    return out
 
 
 @dataclass
 class GoldMaintainer:
     """Keeps gold tables equal to the batch queries over all events seen so far.
 
-    Each micro-batch appends its events to an event store (by event date and
-    batch id), finds the periods it touched - late rows included - and
-    recomputes exactly those partitions of each period-keyed table from the
-    store.  The all-history per-user journey table is rebuilt for the touched
-    user buckets from mergeable per-batch partial states instead, so its cost
-    follows the number of users, not the length of their history.
+    A micro-batch's events are read once, to write their state: counters and
+    different values per group (see `strata.operators.rollups`).  The rows of all
+    periods and users that the batch touched, late ones included, are then made
+    from states alone.  Events of earlier batches are never read again.
+
+    Each batch's state has a folder of its own, so a batch that is repeated after
+    a failure replaces what it wrote before.  Batches are numbered from 0 without
+    gaps, as a stream numbers them.  After every eighth, the last eight states
+    are merged into one, and likewise the merged ones, so the number of small
+    files read grows with the logarithm of the number of batches.  States that
+    were merged are left to the storage's retention rule.
     """
 
     root: str
     tables: list[str] = field(default_factory=lambda: list(GOLD_TABLES))
-
-    @property
-    def store(self) -> str:
-        return f"{self.root}/events_by_date"
+    #: Tables brought up to date at the same time; their jobs are too small to fill a cluster alone.
+    parallel: int = 4
+    _schemas: dict = field(default_factory=dict, repr=False)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
-    @property
-    def journey_partials(self) -> str:
-        return f"{self.root}/journey_partials"
+    def _run_path(self, name: str, first: int, last: int) -> str:
+        return f"{self.root}/state/{name}/run={first}-{last}"
 
-    @property
-    def journey_pages(self) -> str:
-        return f"{self.root}/journey_pages"
+    def _write_state(self, name: str, state: DataFrame, first: int, last: int) -> None:
+        (state.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(PART).parquet(self._run_path(name, first, last)))
+
+    def _read_state(self, spark: SparkSession, name: str, runs: list[tuple[int, int]]) -> DataFrame:
+        if name not in self._schemas:
+            rows = states(ROLLUPS[name](), spark.createDataFrame([], SILVER_SCHEMA)).withColumn(PART, _part(name))
+            self._schemas[name] = rows.schema
+        reader = spark.read.schema(self._schemas[name]).option("basePath", f"{self.root}/state/{name}")
+        return reader.parquet(*[self._run_path(name, *run) for run in runs])
 
     def apply(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
-        if any(GOLD_PARTITIONING[name][0] != "user" for name in self.tables):
-            dated = events.withColumn(EVENT_DATE, F.to_date("event_ts"))
-            _replace_batch(dated, self.store, batch_id, [EVENT_DATE])
+        """Take in the events of one micro-batch."""
         days = sorted({r["d"] for r in events.select(F.to_date("event_ts").alias("d")).distinct().collect()})
-        if not days:
-            return
-        weeks = sorted({_monday(d) for d in days})
-        stored = spark.read.parquet(self.store) if table_exists(spark, self.store) else None
-        for name in self.tables:
-            kind, key = GOLD_PARTITIONING[name]
-            if kind == "user":
-                result = self._journeys(spark, events, batch_id)
-            elif kind == "week":
-                source = stored.where(F.trunc(EVENT_DATE, "week").isin(weeks))
-                result = GOLD_TABLES[name](source.select(*SILVER_COLUMNS)).withColumn(PART, F.col(key))
-            else:
-                source = stored.where(F.col(EVENT_DATE).isin(days))
-                result = GOLD_TABLES[name](source.select(*SILVER_COLUMNS)).withColumn(PART, F.to_date(key))
-            # Gold rows are aggregates (bounded per partition): one file per partition.
-            (result.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(self.table_path(name)))
-
-    def _journeys(self, spark: SparkSession, events: DataFrame, batch_id: int) -> DataFrame:
-        """Per-user journeys of the touched user buckets, merged from per-batch partial states.
-
-        Each batch stores, per user, mergeable partials (counts, latency sum,
-        first and last time, its own first five pages) and its distinct pages;
-        the journey is rebuilt from those partials, never from raw events.
-        """
-        keys = JOURNEY_KEYS
-        bucketed = events.withColumn("user_bucket", _user_bucket())
-        counters = bucketed.groupBy("user_bucket", *keys).agg(
-            F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("page_views"),
-            F.count_if(F.col("http_method") == "POST").alias("actions_taken"),
-            F.count_if(F.col("status_code") == 200).alias("successful_loads"),
-            F.count_if(F.col("status_code") == 404).alias("not_found_errors"),
-            F.count_if(F.col("status_code") >= 500).alias("server_errors_faced"),
-            F.sum("response_time_ms").cast("long").alias("latency_sum"))
-        partial = counters.join(_first_pages(bucketed, ["user_bucket", *keys]), ["user_bucket", *keys])
-        _replace_batch(partial, self.journey_partials, batch_id, ["user_bucket"])
-        pages = bucketed.select("user_bucket", *keys, "url_path").distinct()
-        _replace_batch(pages, self.journey_pages, batch_id, ["user_bucket"])
-
-        buckets = [r[0] for r in bucketed.select("user_bucket").distinct().collect()]
-        partials = spark.read.parquet(self.journey_partials).where(F.col("user_bucket").isin(buckets))
-        merged = partials.groupBy("user_bucket", *keys).agg(
-            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-            *[F.sum(c).cast("long").alias(c) for c in
-              ("page_views", "actions_taken", "successful_loads", "not_found_errors",
-               "server_errors_faced", "latency_sum")])
-        firsts = _first_pages(
-            partials.select("user_bucket", *keys, F.explode("first_pages").alias("p"))
-            .select("user_bucket", *keys, "p.*"), ["user_bucket", *keys])
-        unique = (spark.read.parquet(self.journey_pages).where(F.col("user_bucket").isin(buckets))
-                  .select("user_bucket", *keys, "url_path").distinct()
-                  .groupBy("user_bucket", *keys).agg(F.count(F.lit(1)).alias("unique_pages")))
-        joined = merged.join(firsts, ["user_bucket", *keys]).join(unique, ["user_bucket", *keys])
-        return joined.select(
-            *keys, F.to_date("session_start").alias("journey_date"), "page_views", "unique_pages",
-            "session_start", "session_end",
-            F.timestamp_diff("MINUTE", F.date_trunc("minute", "session_start"),
-                             F.date_trunc("minute", "session_end")).alias("session_duration_minutes"),
-            F.transform("first_pages", lambda p: p["url_path"]).alias("navigation_path"),
-            "actions_taken", "successful_loads", "not_found_errors", "server_errors_faced",
-            (F.col("latency_sum").cast("double") / F.col("page_views").cast("double")).alias("avg_load_time"),
-            F.col("user_bucket").alias(PART))
+        with ThreadPoolExecutor(self.parallel) as pool:
+            list(pool.map(lambda name: self._add_state(spark, name, events, batch_id), dict.fromkeys(STATE_OF.get(t, t) for t in self.tables)))
+            if days:
+                list(pool.map(lambda name: self._refresh(spark, name, days, batch_id), self.tables))
+
+    def _add_state(self, spark: SparkSession, name: str, events: DataFrame, batch_id: int) -> None:
+        self._write_state(name, states(ROLLUPS[name](), events).withColumn(PART, _part(name)), batch_id, batch_id)
+        width = MERGED_BATCHES
+        while (batch_id + 1) % width == 0:
+            first = batch_id + 1 - width
+            parts = [(start, start + width // MERGED_BATCHES - 1) for start in range(first, batch_id + 1, width // MERGED_BATCHES)]
+            several = merged(ROLLUPS[name](), self._read_state(spark, name, parts))
+            self._write_state(name, several.withColumn(PART, _part(name)), first, batch_id)
+            width *= MERGED_BATCHES
+
+    def _refresh(self, spark: SparkSession, name: str, days: list[dt.date], batch_id: int) -> None:
+        """Replace the table's rows of the periods or user buckets that this batch touched."""
+        source, part, table = STATE_OF.get(name, name), F.col(PART), ROLLUPS[name]()
+        state = self._read_state(spark, source, covering_runs(batch_id + 1))
+        if GOLD_PARTITIONING[name] == "user_id":
+            batch = self._read_state(spark, source, [(batch_id, batch_id)])
+            touched = part.isin([row[0] for row in batch.select(PART).distinct().collect()])
+        elif name in STATE_OF:
+            touched = F.trunc(part, "week").isin(sorted({_monday(d) for d in days}))
+        else:
+            touched = part.isin(days)
+        result = from_states(table, merged(table, state.where(touched))).withColumn(PART, _part(name))
+        (result.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self.table_path(name)))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The maintained table; empty (with its full schema) while no row exists."""
         columns = GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA))
         if not table_exists(spark, self.table_path(name)):
             return columns
-        part_type = T.IntegerType() if GOLD_PARTITIONING[name][0] == "user" else T.DateType()
-        schema = T.StructType([*columns.schema.fields, T.StructField(PART, part_type)])
+        schema = columns.withColumn(PART, _part(name)).schema
         return spark.read.schema(schema).parquet(self.table_path(name)).select(*columns.columns)
 
 
-JOURNEY_KEYS = ["user_id", "user_name", "user_role", "user_is_premium"]
-
-
-def _first_pages(rows: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
-    """Per key, the first `n` (event_ts, event_id, url_path) in that order, duplicates kept.
-
-    The first n of a union are the first n of the per-part first n, so these
-    lists merge across batches exactly.
-    """
-    order = [F.col("event_ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(),
-             F.col("url_path").asc_nulls_first()]
-    ranked = rows.select(*keys, "event_ts", "event_id", "url_path",
-                         F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("_rank"))
-    return ranked.where(F.col("_rank") <= n).groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_rank", "event_ts", "event_id", "url_path"))),
-                    lambda s: F.struct(s["event_ts"].alias("event_ts"), s["event_id"].alias("event_id"),
-                                       s["url_path"].alias("url_path"))).alias("first_pages"))
-
-
 def _monday(day):
     """The Monday on or before a date."""
     return day - dt.timedelta(days=day.weekday())
@@ -363,6 +335,8 @@ def run_gold_stream(logs: DataFrame, enricher: Enricher, maintainer: GoldMaintai
     spark = logs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream's own session may have this off; each batch is an ordinary table, whose large days are to be split.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         events = enricher(batch).persist()
         try:
             maintainer.apply(spark, events, batch_id)

@@ -16,24 +16,36 @@ from tests.compare import assert_same_rows
 from tests.test_edge_cases import _silver, event
 
 
-def test_replayed_batch_and_late_rows_match_batch_result(spark, tmp_path):
-    t = dt.datetime(2024, 3, 10, 12, 0, 0)
-    first = [event("e1", t, user="u1", url="/a"), event("e2", t + dt.timedelta(minutes=5), user="u1", url="/b"),
-             event("e3", t, user="u2", status=503, agent="x")]
-    # Second batch: a late row before u1's first event, and a row on an earlier day.
-    second = [event("e0", t - dt.timedelta(hours=30), user="u1", url="/late", status=500, agent="y"),
-              event("e4", t + dt.timedelta(days=1), user="u2", flag=1, risk="critical")]
+def test_states_of_all_batches_give_the_batch_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED_BATCHES", 2)
+    t, hours = dt.datetime(2024, 3, 10, 12, 0, 0), dt.timedelta(hours=1)
+    batches = [
+        [event("e1", t, user="u1", url="/a"), event("e2", t + hours, user="u1", url="/b"), event("e3", t, user="u2", status=503, agent="x")],
+        # A late row before u1's first event, and rows of another day and week.
+        [event("e0", t - 30 * hours, user="u1", url="/late", status=500, agent="y"), event("e4", t + 24 * hours, user="u2", flag=1, risk="critical")],
+        [],
+        [event("e5", t, user="u2", status=503, agent="w", latency=70, premium=True), event("e1", t, user="u1", url="/a")],
+        [event("e6", t + 48 * hours, user="u3", ip="9.9.9.9", risk="high", flag=1)],
+    ]
     maintainer = jobs.GoldMaintainer(str(tmp_path / "gold"))
-    maintainer.apply(spark, _silver(spark, first), 0)
-    maintainer.apply(spark, _silver(spark, second), 1)
-    maintainer.apply(spark, _silver(spark, second), 1)   # the same batch again, as after a failure
-    everything = _silver(spark, first + second)
+    for i in (0, 1, 1, 2, 3, 3, 4):  # two of them again, as after a failure
+        maintainer.apply(spark, _silver(spark, batches[i]), i)
+    everything = _silver(spark, sum(batches, []))
     for name, fn in gold.GOLD_TABLES.items():
         assert_same_rows(maintainer.read(spark, name), fn(everything).toPandas())
     journey = maintainer.read(spark, "user_journey_metrics").where(F.col("user_id") == "u1").first()
     assert journey.navigation_path[0] == "/late" and journey.journey_date == dt.date(2024, 3, 9)
 
 
+def test_states_are_read_from_few_runs():
+    assert jobs.covering_runs(0) == []
+    assert jobs.covering_runs(7) == [(i, i) for i in range(7)]
+    assert jobs.covering_runs(64 + 8 + 2) == [(0, 63), (64, 71), (72, 72), (73, 73)]
+    for n in range(600):
+        runs = jobs.covering_runs(n)
+        assert [i for first, last in runs for i in range(first, last + 1)] == list(range(n)) and len(runs) <= 28
+
+
 def _land(root, name, rows, mtime):
     """Write a small landed log file; its lines are made up for the test."""
     path = os.path.join(root, name)
