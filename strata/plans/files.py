@@ -12,6 +12,13 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's partition column, from the names of its folders."""
+    fs, root = file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def read_newest(spark: SparkSession, folder: str) -> str | None:
     """Text of the file whose name comes last in `folder`, or None if there is none."""
     fs, root = file_system(spark, folder)

@@ -2,7 +2,8 @@
 
 A run writes its tables to a version folder of its own.  Once all of them are
 written, a small manifest names the version that holds each layer, and readers
-follow the newest manifest.  So a failed run changes no table, simultaneous runs
+follow the newest manifest.  A version may hold some gold tables only and name
+the folders where the others are.  So a failed run changes no table, simultaneous runs
 don't touch each other's files, and a DataFrame read earlier stays valid.  Old
 versions are left to the storage's retention rule.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ from strata.session import dataset_dir
 @dataclass(frozen=True)
 class Lake:
     root: str
+    #: Gold tables that lie in the folder of an earlier version, and that folder.
+    kept: tuple[tuple[str, str], ...] = ()
 
     def bronze(self, name: str) -> str:
         return f"{self.root}/bronze/{name}"
@@ -34,7 +37,15 @@ class Lake:
         return f"{self.root}/silver/rejects"
 
     def gold(self, name: str) -> str:
-        return f"{self.root}/gold/{name}"
+        return f"{dict(self.kept).get(name, self.root)}/gold/{name}"
+
+    def gold_files(self, name: str) -> str:
+        """The landing files that a gold table has taken in."""
+        return f"{dict(self.kept).get(name, self.root)}/gold_files/{name}"
+
+    def keeping(self, earlier: Lake, names: list[str]) -> Lake:
+        """This version with the given gold tables as they are in an earlier one."""
+        return replace(self, kept=tuple((name, dict(earlier.kept).get(name, earlier.root)) for name in names))
 
     def table(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -64,11 +75,11 @@ def _manifest(spark: SparkSession, lake: Lake) -> dict:
 def stored(spark: SparkSession, lake: Lake, layer: str) -> Stored | None:
     """The current version of a layer, or None if it was never built."""
     entry = _manifest(spark, lake).get(layer)
-    return entry and Stored(Lake(entry["root"]), entry["built_from"])
+    return entry and Stored(Lake(entry["root"], tuple(map(tuple, entry.get("kept", [])))), entry["built_from"])
 
 
 def publish(spark: SparkSession, lake: Lake, version: Lake, layers: list[str], built_from: str) -> None:
     """Make `version` the current one of the given layers, all at once."""
-    entry = {"root": version.root, "built_from": built_from}
+    entry = {"root": version.root, "kept": version.kept, "built_from": built_from}
     manifest = _manifest(spark, lake) | dict.fromkeys(layers, entry)
     write_new(spark, lake.table("manifests"), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", json.dumps(manifest))

@@ -7,15 +7,17 @@ all twelve aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.gold import GOLD_TABLES
+from strata.operators.gold import GOLD_TABLES, daily_activity, kpis_of_days, trends_of_weeks
 from strata.operators.silver import silver_events, silver_rejects
 from strata.plans.lake import Lake
 from strata.schemas import REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
-from strata.sinks import read_event_table, replace_partitions, write_by_event_date, write_full_refresh
+from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
 
 # Gold tables keyed by a UTC date column, and that column.
 DATE_KEYED_GOLD = {
@@ -27,6 +29,11 @@ DATE_KEYED_GOLD = {
     "user_value_estimation": "value_date",
 }
 
+# Gold tables that are sums over the daily activity, which is stored next to them.
+FROM_DAILY_ACTIVITY = {"executive_daily_kpis": kpis_of_days, "weekly_trends": trends_of_weeks}
+#: What `write_gold` writes when it writes all tables, by the names under which a version is published.
+GOLD_LAYERS = ["gold", "daily_activity"]
+
 
 def write_silver(spark: SparkSession, logs: DataFrame, users: DataFrame,
                  reputation: DataFrame, lake: Lake) -> DataFrame:
@@ -65,16 +72,28 @@ def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(lake.gold(name)).select(*schema.names)
 
 
+def write_daily_activity(spark: SparkSession, silver: DataFrame, lake: Lake) -> DataFrame:
+    """Write each day's counters and different users, addresses, countries and latencies, by day; return them as written."""
+    write_full_refresh(daily_activity(silver).hint("rebalance", "kpi_date"), lake.table("daily_activity"), ["kpi_date"])
+    return read_daily_activity(spark, lake)
+
+
+def read_daily_activity(spark: SparkSession, lake: Lake) -> DataFrame:
+    schema = daily_activity(spark.createDataFrame([], SILVER_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(lake.table("daily_activity"))
+
+
 def write_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
                names: list[str] | None = None) -> dict[str, DataFrame]:
     """Write each gold table in full from silver; any failure raises before counts are taken.
 
-    Date-keyed tables are partitioned by their date so a backfill can replace
+    Date-keyed tables are partitioned by their date, so reports and backfills read
     single dates.
     """
-    out = {}
-    for name in names or list(GOLD_TABLES):
-        table = GOLD_TABLES[name](silver)
+    out, names = {}, names or list(GOLD_TABLES)
+    activity = write_daily_activity(spark, silver, lake) if set(names) & set(FROM_DAILY_ACTIVITY) else None
+    for name in names:
+        table = FROM_DAILY_ACTIVITY[name](activity) if name in FROM_DAILY_ACTIVITY else GOLD_TABLES[name](silver)
         key = DATE_KEYED_GOLD.get(name)
         write_full_refresh(table, lake.gold(name), [key] if key else None)
         out[name] = read_gold(spark, lake, name)
@@ -91,13 +110,24 @@ def write_events_and_gold(spark: SparkSession, logs: DataFrame, users: DataFrame
 
 def record_landing_files(files: DataFrame, names: list[str], lake: Lake) -> None:
     """Note which landing files (source_file) the given gold tables have taken in."""
-    tables = F.explode(F.array(*[F.lit(name) for name in names]))
-    replace_partitions(files.select(SOURCE_FILE).distinct().withColumn("table_name", tables), lake.table("gold_landing_files"), ["table_name"])
+    once = files.select(SOURCE_FILE).distinct().persist()
+    try:
+        for name in names:
+            write_full_refresh(once, lake.gold_files(name))
+    finally:
+        once.unpersist()
+
+
+def copy_landing_files(spark: SparkSession, earlier: Lake, lake: Lake, names: list[str]) -> None:
+    """Note that the given gold tables have taken in the same landing files as in an earlier version."""
+    for name in names:
+        write_full_refresh(spark.read.schema(f"{SOURCE_FILE} string").parquet(earlier.gold_files(name)), lake.gold_files(name))
 
 
 def read_landing_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """(source_file, table_name): the landing files that each gold table has taken in."""
-    return spark.read.schema(f"{SOURCE_FILE} string, table_name string").parquet(lake.table("gold_landing_files"))
+    files = lambda name: spark.read.schema(f"{SOURCE_FILE} string").parquet(lake.gold_files(name)).withColumn("table_name", F.lit(name))
+    return reduce(DataFrame.union, [files(name) for name in GOLD_TABLES])
 
 
 def count_rows(spark: SparkSession, tables: list[tuple[str, str, DataFrame]]) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from strata.operators import behaviour, bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
 from strata.operators.gold import GOLD_TABLES
 from strata.plans import backfill, layers
+from strata.plans.files import partition_values
 from strata.plans.inputs import input_fingerprint, load_inputs
 from strata.plans.lake import Lake, lake_for, new_version, publish, stored
 from strata.schemas import EVENT_DATE, LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from strata.session import fresh_dir, use_utc
 from strata.sources.tables import raw_logs, raw_users
-from strata.sinks import (append, read_event_table, table_exists, write_by_event_date,
-                          write_full_refresh)
+from strata.sinks import append, read_event_table, write_by_event_date, write_full_refresh
 
 
 # --- row-level steps of the silver transform ---------------------------------
@@ -57,7 +57,7 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- persisted silver and its rejects ----------------------------------------
 
 # Bumped whenever the stored layout changes, so older builds are rebuilt.
-LAYOUT = "versions/1"
+LAYOUT = "versions/2"
 
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:
@@ -132,9 +132,30 @@ server_errors_analysis = _gold("server_errors_analysis")
 user_segment_analytics = _gold("user_segment_analytics")
 geographic_activity = _gold("geographic_activity")
 user_journey_metrics = _gold("user_journey_metrics")
-executive_daily_kpis = _gold("executive_daily_kpis")
 user_value_estimation = _gold("user_value_estimation")
-weekly_trends = _gold("weekly_trends")
+
+
+def _activity_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """Where the daily activity is stored, built first when it is missing or older than the inputs."""
+    use_utc(spark)
+    lake, built_from = lake_for(spark, data_dir), _input_version(spark, data_dir)
+    current = stored(spark, lake, "daily_activity")
+    if current and current.built_from == built_from:
+        return current.lake
+    version = new_version(lake)
+    layers.write_daily_activity(spark, current_silver(spark, data_dir), version)
+    publish(spark, lake, version, ["daily_activity"], built_from)
+    return version
+
+
+def executive_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily headline KPIs, from the stored daily activity."""
+    return gold.kpis_of_days(layers.read_daily_activity(spark, _activity_lake(spark, data_dir)))
+
+
+def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly KPIs for weeks starting on Monday, from the stored daily activity; no events are read."""
+    return gold.trends_of_weeks(layers.read_daily_activity(spark, _activity_lake(spark, data_dir)))
 
 
 # --- reports -----------------------------------------------------------------
@@ -152,9 +173,11 @@ def recent_security_alerts(spark: SparkSession, data_dir: str, as_of: str | None
 
 
 def latest_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    newest = current_silver(spark, data_dir).agg(F.to_date(F.max("event_ts"))).first()[0]
-    latest = F.col(EVENT_DATE) == F.lit(newest)
-    return reports.latest_executive_kpis(gold.executive_daily_kpis(current_silver(spark, data_dir, latest)))
+    """The newest day's KPIs; its date is known from folder names, so only its own activity is read."""
+    lake = _activity_lake(spark, data_dir)
+    newest = max(partition_values(spark, lake.table("daily_activity"), "kpi_date"), default=None)
+    latest = F.col("kpi_date") == F.lit(newest).cast("date")
+    return reports.latest_executive_kpis(gold.kpis_of_days(layers.read_daily_activity(spark, lake).where(latest)))
 
 
 def slowest_endpoints(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -179,7 +202,7 @@ def top_attacked_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_trends_wow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekly_trends_wow(gold.weekly_trends(current_silver(spark, data_dir)))
+    return reports.weekly_trends_wow(weekly_trends(spark, data_dir))
 
 
 # --- behaviour of users and clients ------------------------------------------
@@ -252,7 +275,7 @@ def _build_gold(spark: SparkSession, data_dir: str) -> Lake:
     lake, built_from = lake_for(spark, data_dir), _input_version(spark, data_dir)
     version = new_version(lake)
     _write_gold(spark, data_dir, current_silver(spark, data_dir), version)
-    publish(spark, lake, version, ["gold"], built_from)
+    publish(spark, lake, version, layers.GOLD_LAYERS, built_from)
     return version
 
 
@@ -264,11 +287,13 @@ def _gold_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def refresh_gold_tables(spark: SparkSession, data_dir: str, names: list[str], files: Column) -> None:
-    """Rebuild some stored gold tables from the landing files that meet a condition on source_file."""
-    lake = _gold_lake(spark, data_dir)
+    """Rebuild some gold tables from the landing files that meet a condition on source_file, in a version that keeps the others."""
+    current, lake = _gold_lake(spark, data_dir), lake_for(spark, data_dir)
+    version = new_version(lake)
     events = layers.read_silver_with_source(spark, _silver_lake(spark, data_dir))
-    layers.write_gold(spark, events.where(files).select(*SILVER_COLUMNS), lake, names)
-    layers.record_landing_files(raw_logs(spark, data_dir).where(files), names, lake)
+    layers.write_gold(spark, events.where(files).select(*SILVER_COLUMNS), version, names)
+    layers.record_landing_files(raw_logs(spark, data_dir).where(files), names, version)
+    publish(spark, lake, version.keeping(current, [name for name in GOLD_TABLES if name not in names]), ["gold"], "chosen landing files")
 
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +316,7 @@ def _layer_tables(spark: SparkSession, data_dir: str) -> list:
         write_full_refresh(df, version.bronze(name))
     events = layers.write_silver(spark, raw.logs, raw.users, raw.reputation, version)
     written = _write_gold(spark, data_dir, events, version)
-    publish(spark, lake, version, ["bronze", "silver", "gold"], built_from)
+    publish(spark, lake, version, ["bronze", "silver", *layers.GOLD_LAYERS], built_from)
     return ([("bronze", name, spark.read.schema(df.schema).parquet(version.bronze(name))) for name, df in landed.items()]
             + [("silver", "enriched_events", events)]
             + [("gold", name, df) for name, df in written.items()])
@@ -388,12 +413,12 @@ def suspicious_event_scoring(spark: SparkSession, data_dir: str,
 
 def gold_partition_backfill(spark: SparkSession, data_dir: str, first_date: str,
                             last_date: str) -> DataFrame:
-    """Rewrite every date-keyed gold table for the date range only (building missing
-    tables first); return security_daily_summary for the range."""
-    silver_lake, lake = _silver_lake(spark, data_dir), _gold_lake(spark, data_dir)
-    missing = [name for name in layers.DATE_KEYED_GOLD if not table_exists(spark, lake.gold(name))]
-    if missing:
-        layers.write_gold(spark, layers.read_silver(spark, silver_lake), lake, missing)
+    """Recompute every date-keyed gold table for the date range only, in a new version; return security_daily_summary for the range."""
+    silver_lake, current, lake = _silver_lake(spark, data_dir), _gold_lake(spark, data_dir), lake_for(spark, data_dir)
     events = read_event_table(spark, silver_lake.silver(), [*SILVER_COLUMNS, EVENT_DATE])
-    summary = backfill.backfill_gold(spark, events, lake, first_date, last_date)["security_daily_summary"]
+    built_from = stored(spark, lake, "gold").built_from
+    version = backfill.backfill_gold(spark, events, current, new_version(lake), first_date, last_date)
+    layers.copy_landing_files(spark, current, version, list(layers.DATE_KEYED_GOLD))
+    publish(spark, lake, version, ["gold"], built_from)
+    summary = layers.read_gold(spark, version, "security_daily_summary")
     return summary.where(summary["event_date"].between(first_date, last_date))

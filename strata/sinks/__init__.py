@@ -1,8 +1,6 @@
-"""Writing layer tables as Parquet folders: full refresh, append, partition replace.
+"""Writing layer tables as Parquet folders: full refresh and append.
 
 Full refreshes are static overwrites, so no row of an earlier write survives.
-Partition replacement is a dynamic overwrite: only the partitions present in
-the new data are replaced; the caller drops partitions that became empty.
 """
 
 from __future__ import annotations
@@ -44,12 +42,6 @@ def append(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions that `df` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn(EVENT_DATE, F.to_date("event_ts"))
 

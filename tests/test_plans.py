@@ -51,4 +51,12 @@ def test_reports_read_only_their_dates(spark, medium_dir, name):
     at = {} if name == "latest_executive_kpis" else {"as_of": "2024-03-31 23:59:59"}
     plan = plan_text(getattr(queries, name)(spark, medium_dir, **at))
     filters = re.findall(r"PartitionFilters: \[(.*)\]", plan)
-    assert filters and all("event_date" in f for f in filters), filters
+    day = "kpi_date" if name == "latest_executive_kpis" else "event_date"
+    assert filters and all(day in f for f in filters), filters
+
+
+@pytest.mark.parametrize("name", ["executive_daily_kpis", "weekly_trends", "weekly_trends_wow", "latest_executive_kpis"])
+def test_kpis_are_sums_over_stored_days(spark, medium_dir, name):
+    plan = plan_text(getattr(queries, name)(spark, medium_dir))
+    assert "/daily_activity" in plan and "enriched_events" not in plan and "Expand" not in plan
+    assert "Expand" not in plan_text(gold.daily_activity(current_silver(spark, medium_dir)))
