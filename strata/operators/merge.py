@@ -58,12 +58,14 @@ REPUTATION_COLUMNS = ["ip", "_id", "source", "risk_level", "threat_type", "last_
 
 
 def latest_reputation(reputation: DataFrame) -> DataFrame:
-    """Per address, the document with the latest `last_seen`; unparseable times are oldest,
-    and ties go to the smallest document id."""
+    """Per address, the document with the latest `last_seen`, fractions of a second included;
+    unparseable times are oldest, and ties go to the smallest document id."""
     seen = F.unix_seconds(iso_time(S("last_seen")))
+    fraction = F.regexp_extract("last_seen", r"\.([0-9]{1,18})", 1)
     # Newest first: negate the time; missing times sort after every valid one.
-    recency = F.coalesce(-seen, F.lit(2 ** 62).cast("long"))
-    return merge_latest(reputation, "ip", [recency.alias("recency"), S("_id")], REPUTATION_COLUMNS)
+    order = [F.coalesce(-seen, F.lit(2 ** 62).cast("long")).alias("recency"),
+             F.coalesce(-F.rpad(fraction, 18, "0").cast("long"), F.lit(0)).alias("fraction"), S("_id")]
+    return merge_latest(reputation, "ip", order, REPUTATION_COLUMNS)
 
 
 ENDPOINT_KEYS = ["url_path", "http_method", "performance_hour"]

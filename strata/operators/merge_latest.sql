@@ -1,6 +1,7 @@
 SELECT ip, _id, source, risk_level, threat_type, last_seen
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY seen DESC NULLS LAST, _id) AS rn
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY seen DESC NULLS LAST,
+    CASE WHEN seen IS NOT NULL THEN rpad(regexp_extract(last_seen, '\.([0-9]{1,18})', 1), 18, '0') END DESC, _id) AS rn
   FROM (
     SELECT *,
       CASE WHEN regexp_full_match(trim(last_seen), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')

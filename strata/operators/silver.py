@@ -9,14 +9,14 @@ Duplicate documents fan out, as in any left join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.measures import threat
 from strata.functions.parsing import event_time, int32, label_or_default, text_or_empty
 from strata.operators.cleaning import filter_identified_events
 from strata.operators.joins import JoinPlan, left_join_dimension, plan_dimension_join
-from strata.schemas import LOG_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
+from strata.schemas import LOG_COLUMNS, REJECTED, SILVER_COLUMNS, SOURCE_FILE
 
 # Defaults of the event table for a missing or empty dimension value.
 USER_DEFAULTS = {"user_name": "Anonymous", "user_email": "", "user_role": "guest", "user_country": "XX"}
@@ -91,19 +91,18 @@ def join_ip_reputation(logs: DataFrame, reputation: DataFrame, plan: JoinPlan |
     return joined.select("event_id", "ip_address", *_reputation_columns())
 
 
-def parsed_events(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Identified log rows whose time and status parse, typed, before the joins.
+def _valid() -> Column:
+    return F.col("_ts").isNotNull() & F.col("_status").isNotNull()
 
-    `carry` names raw columns (such as the landing file) kept alongside.
-    """
-    typed = _with_parsed(filter_identified_events(logs)).where(
-        F.col("_ts").isNotNull() & F.col("_status").isNotNull())
-    return typed.select(
+
+def _event_columns(carry: tuple[str, ...]) -> list[Column]:
+    """Typed event columns, before the joins."""
+    return [
         *[F.col(c) for c in carry],
         text_or_empty(F.col("event_id")).alias("event_id"),
         F.col("_ts").alias("event_ts"),
-        F.col("user_id"),
-        F.col("ip_address").alias("_ip_raw"),
+        F.when(_valid(), F.col("user_id")).alias("user_id"),
+        F.when(_valid(), F.col("ip_address")).alias("_ip_raw"),
         text_or_empty(F.col("http_method")).alias("http_method"),
         text_or_empty(F.col("url_path")).alias("url_path"),
         F.col("_status").alias("status_code"),
@@ -111,7 +110,15 @@ def parsed_events(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.coalesce(int32(F.col("response_time_ms")), F.lit(0)).alias("response_time_ms"),
         text_or_empty(F.col("user_agent")).alias("user_agent"),
         F.coalesce(int32(F.col("is_suspicious")), F.lit(0)).alias("is_suspicious"),
-    )
+    ]
+
+
+def parsed_events(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Identified log rows whose time and status parse, typed, before the joins.
+
+    `carry` names raw columns (such as the landing file) kept alongside.
+    """
+    return _with_parsed(filter_identified_events(logs)).where(_valid()).select(*_event_columns(carry))
 
 
 def enrich(events: DataFrame, users: DataFrame, reputation: DataFrame, *,
@@ -142,16 +149,18 @@ def silver_events(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
     return enrich(parsed_events(logs, carry), users, reputation, carry=carry, **plans)
 
 
-def silver_rejects(logs: DataFrame) -> DataFrame:
-    """Identified log rows whose event time or status code does not parse, with the reason."""
-    typed = _with_parsed(filter_identified_events(logs))
+def silver_lines(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
+                 carry: tuple[str, ...] = (), **plans) -> DataFrame:
+    """Every identified log row, parsed once: the event columns (+ `carry`) and `rejected`.
+
+    `rejected` is null for events.  Otherwise it has the row as it came and the
+    reason; such a row has no join keys, so it stays one row.
+    """
     source = F.col(SOURCE_FILE) if SOURCE_FILE in logs.columns else F.lit(None).cast("string")
-    return typed.where(F.col("_ts").isNull() | F.col("_status").isNull()).select(
-        *[F.col(c) for c in LOG_COLUMNS],
-        source.alias(SOURCE_FILE),
-        F.concat_ws(",", F.when(F.col("_ts").isNull(), F.lit("event_ts")),
-                    F.when(F.col("_status").isNull(), F.lit("status_code"))).alias("reason"),
-    )
+    reason = F.concat_ws(",", F.when(F.col("_ts").isNull(), F.lit("event_ts")), F.when(F.col("_status").isNull(), F.lit("status_code")))
+    rejected = F.when(~_valid(), F.struct(*LOG_COLUMNS, source.alias(SOURCE_FILE), reason.alias("reason")))
+    lines = _with_parsed(filter_identified_events(logs)).select(*_event_columns(carry), rejected.alias(REJECTED))
+    return enrich(lines, users, reputation, carry=(*carry, REJECTED), **plans)
 
 
 def filter_threat_events(silver: DataFrame) -> DataFrame:

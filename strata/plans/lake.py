@@ -31,11 +31,9 @@ class Lake:
         return f"{self.root}/bronze/{name}"
 
     def silver(self) -> str:
+        """Events and, in partitions of their own, rejected lines."""
         return f"{self.root}/silver/enriched_events"
 
-    def rejects(self) -> str:
-        return f"{self.root}/silver/rejects"
-
     def gold(self, name: str) -> str:
         return f"{dict(self.kept).get(name, self.root)}/gold/{name}"
 

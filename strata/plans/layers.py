@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.gold import GOLD_TABLES, daily_activity, kpis_of_days, trends_of_weeks
-from strata.operators.silver import silver_events, silver_rejects
+from strata.operators.silver import silver_lines
 from strata.plans.lake import Lake
-from strata.schemas import REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
-from strata.sinks import read_event_table, write_by_event_date, write_full_refresh
+from strata.schemas import EVENT_DATE, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
+from strata.sinks import read_events, read_rejected, write_full_refresh, write_lines
 
 # Gold tables keyed by a UTC date column, and that column.
 DATE_KEYED_GOLD = {
@@ -37,29 +37,33 @@ GOLD_LAYERS = ["gold", "daily_activity"]
 
 def write_silver(spark: SparkSession, logs: DataFrame, users: DataFrame,
                  reputation: DataFrame, lake: Lake) -> DataFrame:
-    """Write silver partitioned by event date and its rejects next to it; return silver.
+    """Write silver partitioned by event date and its rejects next to it, from one parse; return silver.
 
     Each stored event keeps the landing file it came from (lineage for audits
     and per-file merges); readers of the event table select its 19 columns.
     """
     carry = (SOURCE_FILE,) if SOURCE_FILE in logs.columns else ()
-    write_by_event_date(silver_events(logs, users, reputation, carry=carry), lake.silver())
-    write_full_refresh(silver_rejects(logs), lake.rejects())
+    write_lines(silver_lines(logs, users, reputation, carry=carry), lake.silver())
     return read_silver(spark, lake)
 
 
 def read_silver(spark: SparkSession, lake: Lake, days: Column | None = None) -> DataFrame:
     """Silver events; `days`, a condition on event_date, prunes the files to read."""
-    return read_event_table(spark, lake.silver(), SILVER_COLUMNS, days)
+    return read_events(spark, lake.silver(), SILVER_COLUMNS, days)
+
+
+def read_dated_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Silver events with their event date, for conditions on it."""
+    return read_events(spark, lake.silver(), [*SILVER_COLUMNS, EVENT_DATE])
 
 
 def read_silver_with_source(spark: SparkSession, lake: Lake) -> DataFrame:
     """Silver events with the landing file each came from."""
-    return read_event_table(spark, lake.silver(), SILVER_COLUMNS + [SOURCE_FILE])
+    return read_events(spark, lake.silver(), SILVER_COLUMNS + [SOURCE_FILE])
 
 
 def read_rejects(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(lake.rejects())
+    return read_rejected(spark, lake.silver())
 
 
 def gold_schema(spark: SparkSession, name: str) -> T.StructType:

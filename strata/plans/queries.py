@@ -57,7 +57,7 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- persisted silver and its rejects ----------------------------------------
 
 # Bumped whenever the stored layout changes, so older builds are rebuilt.
-LAYOUT = "versions/2"
+LAYOUT = "versions/3"
 
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:
@@ -415,7 +415,7 @@ def gold_partition_backfill(spark: SparkSession, data_dir: str, first_date: str,
                             last_date: str) -> DataFrame:
     """Recompute every date-keyed gold table for the date range only, in a new version; return security_daily_summary for the range."""
     silver_lake, current, lake = _silver_lake(spark, data_dir), _gold_lake(spark, data_dir), lake_for(spark, data_dir)
-    events = read_event_table(spark, silver_lake.silver(), [*SILVER_COLUMNS, EVENT_DATE])
+    events = layers.read_dated_silver(spark, silver_lake)
     built_from = stored(spark, lake, "gold").built_from
     version = backfill.backfill_gold(spark, events, current, new_version(lake), first_date, last_date)
     layers.copy_landing_files(spark, current, version, list(layers.DATE_KEYED_GOLD))

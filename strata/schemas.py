@@ -71,3 +71,10 @@ EVENT_DATE = "event_date"
 
 REJECT_COLUMNS = LOG_COLUMNS + [SOURCE_FILE, "reason"]
 REJECT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REJECT_COLUMNS])
+
+# Stored silver holds events and rejected lines in partitions of their own.
+REJECTED, OUTCOME = "rejected", "outcome"
+STORED_LINES_SCHEMA = T.StructType([
+    *SILVER_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType()), T.StructField(REJECTED, REJECT_SCHEMA),
+    T.StructField(OUTCOME, T.StringType()), T.StructField(EVENT_DATE, T.DateType()),
+])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.schemas import EVENT_DATE, SILVER_SCHEMA, SOURCE_FILE
+from strata.schemas import EVENT_DATE, OUTCOME, REJECTED, SILVER_SCHEMA, STORED_LINES_SCHEMA
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -42,26 +42,44 @@ def append(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(EVENT_DATE, F.to_date("event_ts"))
-
-
-def write_by_event_date(df: DataFrame, path: str) -> None:
-    """Full refresh of an event table, partitioned by UTC event date.
+def _dated(df: DataFrame) -> DataFrame:
+    """Spread over tasks by event date, and sorted by time in each.
 
     Rebalancing by the date lets adaptive execution split a heavy date over
     several tasks (and files) while merging light ones; sorting by time inside
     each file makes Parquet min/max statistics skip time ranges.
     """
-    dated = with_event_date(df).hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "event_ts")
-    write_full_refresh(dated, path, [EVENT_DATE])
+    return df.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "event_ts")
 
 
-def read_event_table(spark: SparkSession, path: str, columns: list[str], days: Column | None = None) -> DataFrame:
-    """Read an event table written by `write_by_event_date`, in its column order; it may be empty.
+def write_by_event_date(df: DataFrame, path: str) -> None:
+    """Full refresh of an event table, partitioned by UTC event date."""
+    write_full_refresh(_dated(df.withColumn(EVENT_DATE, F.to_date("event_ts"))), path, [EVENT_DATE])
 
-    `days` is a condition on the event date; files of other dates aren't read.
-    """
-    stored = T.StructType([*SILVER_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType()), T.StructField(EVENT_DATE, T.DateType())])
-    events = spark.read.schema(stored).parquet(path)
+
+def read_event_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read an event table written by `write_by_event_date`, in its column order; it may be empty."""
+    stored = T.StructType([*SILVER_SCHEMA.fields, T.StructField(EVENT_DATE, T.DateType())])
+    return spark.read.schema(stored).parquet(path).select(*columns)
+
+
+def routed(lines: DataFrame) -> DataFrame:
+    """Add the partition columns that keep events, by date, and rejected lines apart."""
+    is_event = F.col(REJECTED).isNull()
+    return lines.withColumns({OUTCOME: F.when(is_event, "event").otherwise("reject"), EVENT_DATE: F.when(is_event, F.to_date("event_ts"))})
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Full refresh of stored silver: events and rejected lines in one pass."""
+    write_full_refresh(_dated(routed(lines)), path, [OUTCOME, EVENT_DATE])
+
+
+def read_events(spark: SparkSession, path: str, columns: list[str], days: Column | None = None) -> DataFrame:
+    """The events of stored silver; `days` is a condition on the event date, and files of other dates aren't read."""
+    events = spark.read.schema(STORED_LINES_SCHEMA).parquet(path).where(F.col(OUTCOME) == "event")
     return (events if days is None else events.where(days)).select(*columns)
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of stored silver as they came, each with the reason."""
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(path).where(F.col(OUTCOME) == "reject").select(f"{REJECTED}.*")

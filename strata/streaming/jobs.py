@@ -16,10 +16,9 @@ from strata.operators.gold import GOLD_TABLES, ROLLUPS
 from strata.operators.joins import DEFAULT_MAX_BROADCAST_BYTES, JoinPlan, broadcast_bytes
 from strata.operators.rollups import from_states, merged, states
 from strata.operators.silver import (filter_threat_events, reputation_dimension, silver_events,
-                                     silver_rejects, user_dimension)
-from strata.schemas import (EVENT_DATE, LOG_COLUMNS, REJECT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA,
-                            SOURCE_FILE)
-from strata.sinks import table_exists
+                                     silver_lines, user_dimension)
+from strata.schemas import EVENT_DATE, LOG_COLUMNS, OUTCOME, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
+from strata.sinks import read_events, read_rejected, routed, table_exists
 
 BATCH = "batch_id"
 
@@ -64,6 +63,11 @@ class Enricher:
         return silver_events(logs, self.users, self.reputation, carry=carry,
                              user_plan=self.user_plan, ip_plan=self.ip_plan)
 
+    def lines(self, logs: DataFrame) -> DataFrame:
+        """Events and rejected lines of a micro-batch, parsed once."""
+        return silver_lines(logs, self.users, self.reputation, carry=(SOURCE_FILE,),
+                            user_plan=self.user_plan, ip_plan=self.ip_plan)
+
 
 # --- bronze ------------------------------------------------------------------
 
@@ -78,22 +82,20 @@ def read_bronze_stream(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- silver, rejects and threat events ------------------------------------------
 
-def run_silver_stream(logs: DataFrame, enricher: Enricher, silver_path: str, rejects_path: str,
-                      checkpoint: str, trigger: dict | None = None) -> None:
-    """Append each micro-batch's events to silver (by event date) and its rejects next to it."""
+def run_silver_stream(logs: DataFrame, enricher: Enricher, silver_path: str, checkpoint: str,
+                      trigger: dict | None = None) -> None:
+    """Append each micro-batch's events to silver (by event date) and its rejects next to them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = enricher(batch).withColumn(EVENT_DATE, F.to_date("event_ts"))
-        _replace_batch(events, silver_path, batch_id, [EVENT_DATE])
-        _replace_batch(silver_rejects(batch), rejects_path, batch_id)
+        _replace_batch(routed(enricher.lines(batch)), silver_path, batch_id, [OUTCOME, EVENT_DATE])
     _run(logs.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_stream_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+    return read_events(spark, path, SILVER_COLUMNS)
 
 
 def read_stream_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(path)
+    return read_rejected(spark, path)
 
 
 def run_threat_stream(logs: DataFrame, enricher: Enricher, sink: str, checkpoint: str,

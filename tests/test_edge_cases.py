@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import event_time, int32
 from strata.operators import gold, quality
 from strata.operators.joins import JoinPlan, left_join_dimension, plan_dimension_join
-from strata.operators.silver import silver_events, silver_rejects
+from strata.operators.silver import silver_events, silver_lines
 from strata.schemas import LOG_COLUMNS
 
 LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS + ["source_file"])
@@ -87,8 +87,11 @@ def test_silver_defaults_fanout_and_rejects(spark):
     e3 = rows[("e3", "unknown")]
     assert (e3.user_name, e3.ip_address, e3.bytes_sent, e3.response_time_ms, e3.is_suspicious) == \
         ("Anonymous", "", 0, 0, 0)
-    reasons = {r.event_id: r.reason for r in silver_rejects(logs).collect()}
-    assert reasons == {"e6": "event_ts", "e7": "event_ts,status_code", "e8": "status_code"}
+    # Rejected lines come from the same parse, once each, also where documents are listed twice.
+    lines = silver_lines(logs, users, rep.unionByName(rep), carry=()).collect()
+    rejected = {r.rejected.event_id: r.rejected for r in lines if r.rejected}
+    assert {i: r.reason for i, r in rejected.items()} == {"e6": "event_ts", "e7": "event_ts,status_code", "e8": "status_code"}
+    assert rejected["e7"].event_ts is None and rejected["e7"].status_code == "2OO" and len(lines) == 3 + 6
 
 
 def _silver(spark, rows):

@@ -47,11 +47,15 @@ def test_latest_version_wins_and_is_order_free(spark):
             ("2.2.2.2", "ip_3", "feed", "medium", "botnet", None),
             ("3.3.3.3", "ip_6", "a", "low", "benign", "2024-03-01 00:00:00"),
             ("3.3.3.3", "ip_5", "b", "high", "botnet", "2024-03-01T02:00:00+02:00"),
+            ("4.4.4.4", "ip_8", "a", "low", "benign", "2024-03-01T00:00:00.100Z"),
+            ("4.4.4.4", "ip_9", "a", "high", "benign", "2024-03-01T01:00:00.9+01:00"),
+            ("5.5.5.5", "ip_2", "a", "low", "benign", "2024-03-01T00:00:00.50Z"),
+            ("5.5.5.5", "ip_1", "a", "low", "benign", "2024-03-01T00:00:00.5Z"),
             (None, "ip_7", "c", "low", "benign", "2024-03-05T00:00:00Z")]
     df = spark.createDataFrame(rows, "ip string, _id string, source string, risk_level string, "
                                      "threat_type string, last_seen string")
     got = {r["ip"]: r["_id"] for r in merge.latest_reputation(df).collect()}
-    assert got == {"1.1.1.1": "ip_1", "2.2.2.2": "ip_3", "3.3.3.3": "ip_5"}
+    assert got == {"1.1.1.1": "ip_1", "2.2.2.2": "ip_3", "3.3.3.3": "ip_5", "4.4.4.4": "ip_9", "5.5.5.5": "ip_1"}
     again = merge.latest_reputation(df.unionByName(df).orderBy(F.desc("_id")))
     assert {r["ip"]: r["_id"] for r in again.collect()} == got
 
