@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged
+from strata.llm.staging import NAMES, names_of, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows of one source and length are ranked in so many separate groups.
@@ -137,11 +137,10 @@ def mix(docs: DataFrame, size: str = "size", weights: tuple[float, ...] = (5, 2,
     before = Window.partitionBy("source", "size").orderBy("_deal").rowsBetween(Window.unboundedPreceding, -1)
     plan = cells.withColumn("_start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n") \
         .join(copies, ["source", "size"], "left") \
-        .select(F.col("name").alias("_name"), F.col("size").alias("_size"), F.col("_deal").alias("_of"), "_start",
-                "source_size", "target", F.col("n").alias("_n"), F.col("copies").alias("_copies"))
-    place = F.row_number().over(Window.partitionBy("source", size, "_deal").orderBy("doc_id"))
-    joined = docs.withColumn("_place", place).join(
-        staged(plan, "copies"), F.col("source").eqNullSafe(F.col("_name")) & (F.col(size) == F.col("_size")) & (F.col("_deal") == F.col("_of")))
+        .select(*names_of("name", "size", "_deal"), "_start", "source_size", "target", F.col("n").alias("_n"), F.col("copies").alias("_copies"))
+    place = F.row_number().over(Window.partitionBy(*NAMES).orderBy("doc_id"))
+    named = docs.withColumn("_size", F.col(size).cast("long")).select("*", *names_of("source", "_size", "_deal"))
+    joined = named.withColumn("_place", place).join(staged(plan, "copies"), NAMES)
     upto = lambda k: F.expr(f"(_copies * (_start + _place - {k})) div _n")
     return joined.withColumn("copies", F.coalesce(upto(0) - upto(1), F.lit(1))) \
-        .drop("_deal", "_place", "_name", "_size", "_of", "_start", "_n", "_copies")
+        .drop("_deal", "_place", "_size", "_start", "_n", "_copies", *NAMES)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.components import components, local_roots
-from strata.llm.staging import staged
+from strata.llm.staging import NAMES, names_of, staged
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SEED = 42
@@ -183,9 +183,10 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> D
 
     It is the one with the smallest doc_id; of repeated rows one stays.
     """
-    marked = staged(docs.withColumn("_print", fingerprint(F.col("text"), shingle_words)), "marked")
-    groups = near_groups(marked.select("doc_id", F.col("_print").alias("fingerprint")), distance)
-    keepers = groups.filter("fingerprint = keeper").select(F.col("keeper").alias("_keeper"), F.col("component_id").alias("_first"))
-    kept = marked.join(keepers, (F.col("_print") == F.col("_keeper")) & F.col("doc_id").eqNullSafe(F.col("_first")))
-    turn = F.row_number().over(Window.partitionBy("_print", "doc_id").orderBy(F.lit(0)))
-    return kept.withColumn("_turn", turn).filter("_turn = 1").select(docs.columns)
+    named = docs.select("*", *names_of("doc_id", "text"))
+    narrow = staged(named.select("doc_id", *NAMES, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints")
+    groups = near_groups(narrow, distance).filter("fingerprint = keeper").select("fingerprint", F.col("component_id").alias("first"))
+    chosen = narrow.join(groups, "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("first"))) \
+        .groupBy("fingerprint").agg(F.min(F.struct(*NAMES)).alias("name")).select("name.*")
+    turn = F.row_number().over(Window.partitionBy(*NAMES).orderBy(F.lit(0)))
+    return named.join(chosen, NAMES).withColumn("_turn", turn).filter("_turn = 1").select(docs.columns)

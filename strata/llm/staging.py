@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 
 
+def names_of(*columns: str) -> list[Column]:
+    """Two 64-bit hashes that name a row's values in the given columns, nulls included.
+
+    Neither is ever null, so a join on both and a window over both need the same
+    distribution, and wide rows move once.
+    """
+    return [F.xxhash64(*columns).alias("_name1"), F.xxhash64(F.lit(1), *reversed(columns)).alias("_name2")]
+
+
+NAMES = ["_name1", "_name2"]
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` once to shared storage and read it back.
 
