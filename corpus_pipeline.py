@@ -16,7 +16,7 @@ from strata.llm.staging import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without any letter, which have no language.
+    """Drop documents without text or without any letter, which have no language, and label those without a label.
 
     Where no text is labelled, no language can be learned, and letters alone decide.
     """
@@ -24,7 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.language(model, docs))
-    return found.filter(F.col("_found.lang") != language_id.UNDETERMINED).select(docs.columns)
+    return found.filter(F.col("_found.lang") != language_id.UNDETERMINED) \
+        .withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    mix = mixing.mix(docs.withColumn("_words", mixing.word_count(F.col("text"))), size="_words")
-    return mix.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    rows = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    return mixing.mix(rows).select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
