@@ -34,6 +34,10 @@ class Lake:
         """Events and, in partitions of their own, rejected lines."""
         return f"{self.root}/silver/enriched_events"
 
+    def verdicts(self) -> str:
+        """The reputation documents' verdicts that events were joined to."""
+        return f"{self.root}/silver/verdicts"
+
     def gold(self, name: str) -> str:
         return f"{dict(self.kept).get(name, self.root)}/gold/{name}"
 

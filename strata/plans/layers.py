@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.gold import GOLD_TABLES, daily_activity, kpis_of_days, trends_of_weeks
-from strata.operators.silver import silver_lines
+from strata.operators.silver import reputation_dimension, silver_lines
 from strata.plans.lake import Lake
 from strata.schemas import EVENT_DATE, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
 from strata.sinks import read_events, read_rejected, write_full_refresh, write_lines
@@ -41,9 +41,12 @@ def write_silver(spark: SparkSession, logs: DataFrame, users: DataFrame,
 
     Each stored event keeps the landing file it came from (lineage for audits
     and per-file merges); readers of the event table select its 19 columns.
+    The verdicts that events were joined to are kept, to find what a later
+    snapshot changes.
     """
     carry = (SOURCE_FILE,) if SOURCE_FILE in logs.columns else ()
     write_lines(silver_lines(logs, users, reputation, carry=carry), lake.silver())
+    write_full_refresh(reputation_dimension(reputation), lake.verdicts())
     return read_silver(spark, lake)
 
 

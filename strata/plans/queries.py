@@ -57,7 +57,7 @@ def filter_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- persisted silver and its rejects ----------------------------------------
 
 # Bumped whenever the stored layout changes, so older builds are rebuilt.
-LAYOUT = "versions/3"
+LAYOUT = "versions/4"
 
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:
