@@ -17,16 +17,52 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 
+#: Numbers below this are drawn by numpy's own hypergeometric sampler.
+_MOST = 1_000_000_000
+_TRIES = 1 << 16
+
+
+def _hypergeometric(draw: np.random.Generator, good: int, bad: int, rows: int) -> int:
+    """How many of `rows` drawn from good + bad are good, also for numbers beyond `_MOST`.
+
+    Two binomial numbers of the same chance have this distribution among the
+    tries where they add up to `rows`.
+    """
+    if good + bad < _MOST:
+        return int(draw.hypergeometric(good, bad, rows))
+    chance = rows / (good + bad)
+    while True:
+        first, second = draw.binomial(good, chance, _TRIES), draw.binomial(bad, chance, _TRIES)
+        hits = np.flatnonzero(first + second == rows)
+        if len(hits):
+            return int(first[hits[0]])
+
+
+def _spread(draw: np.random.Generator, partition_rows: list[int], room: np.ndarray) -> np.ndarray:
+    """The matrix for partitions whose rows fill `room`; large totals are split over halves of the partitions first."""
+    if len(partition_rows) == 1:
+        return room[None, :]
+    out, room = np.zeros((len(partition_rows), len(room)), dtype=np.int64), room.copy()
+    if room.sum() < _MOST:
+        for i, rows in enumerate(partition_rows):
+            out[i] = draw.multivariate_hypergeometric(room, rows, method="marginals")
+            room -= out[i]
+        return out
+    half = len(partition_rows) // 2
+    left, rest, first = sum(partition_rows[:half]), int(room.sum()), np.zeros_like(room)
+    for shard, size in enumerate(room.tolist()):
+        rest -= size
+        first[shard] = _hypergeometric(draw, size, rest, left)
+        left -= int(first[shard])
+    return np.concatenate([_spread(draw, partition_rows[:half], first), _spread(draw, partition_rows[half:], room - first)])
+
+
 def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows from each partition (down) to each shard (across); shard totals differ by at most one."""
     draw, total = np.random.default_rng(seed), sum(partition_rows)
     room = np.full(shards, total // shards, dtype=np.int64)
     room[:total % shards] += 1
-    out = np.zeros((len(partition_rows), shards), dtype=np.int64)
-    for i, rows in enumerate(partition_rows):
-        out[i] = draw.multivariate_hypergeometric(room, rows, method="marginals")
-        room -= out[i]
-    return out
+    return _spread(draw, partition_rows, room) if partition_rows else np.zeros((0, shards), dtype=np.int64)
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 1, partitions: int = 1024) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm import shards
 from strata.llm.shards import communication_matrix, shuffle_into_shards
 from strata.llm.vector_dedup import near_vectors
 from strata.llm.vector_topk import top_products
@@ -79,3 +80,19 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60, 90)] + [(5, i) for i in range(6, 30)] + [(3, 3), (100, 99), (99, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 60 for i in range(60, 91)} | {i: 5 for i in [*range(5, 30), 99, 100]}
+
+
+def test_matrix_of_billions_of_rows():
+    rows = [20_000_000_000, 1, 0, 30_000_000_000, 999_999_999, 50_000_000_000]
+    matrix = communication_matrix(rows, 7, seed=3)
+    assert matrix.sum(axis=1).tolist() == rows and (matrix >= 0).all()
+    assert np.ptp(matrix.sum(axis=0)) <= 1
+    # Each cell lies within six standard deviations of its share.
+    assert (np.abs(matrix - np.array(rows)[:, None] / 7) <= 6 * np.sqrt(np.array(rows)[:, None] / 7) + 1).all()
+
+
+def test_large_draws_have_the_distribution_of_small_ones(monkeypatch):
+    small = [shards._hypergeometric(np.random.default_rng(i), 30, 70, 20) for i in range(2000)]
+    monkeypatch.setattr(shards, "_MOST", 1)
+    large = [shards._hypergeometric(np.random.default_rng(i), 30, 70, 20) for i in range(2000)]
+    assert abs(np.mean(small) - np.mean(large)) < 0.25 and abs(np.std(small) / np.std(large) - 1) < 0.1
