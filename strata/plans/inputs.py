@@ -45,14 +45,14 @@ def load_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
                      raw_reputation(spark, data_dir))
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of every raw input file's path, length and modification time.
+def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES, until: int | None = None) -> str:
+    """A digest of every raw input file's path, length and modification time; with `until`, only of files as old as that.
 
     Only file metadata is listed (no data is read), so the check is cheap at
     any scale; any change to an input yields a new fingerprint.
     """
     digest = hashlib.sha1()
-    for name in RAW_TABLES:
+    for name in names:
         fs, root = file_system(spark, table_path(data_dir, name))
         if not fs.exists(root):
             raise FileNotFoundError(f"raw input {name} not found at {table_path(data_dir, name)}")
@@ -60,7 +60,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
         entries = []
         while files.hasNext():
             status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+            if until is None or status.getModificationTime() <= until:
+                entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
         for entry in sorted(entries):
             digest.update(entry.encode("utf-8"))
     return digest.hexdigest()

@@ -7,12 +7,14 @@ Queries that persist tables write them under the dataset's lake folder
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import behaviour, bronze, cleaning, gold, merge, quality, reports, scoring, silver, sketches
 from strata.operators.gold import GOLD_TABLES
-from strata.plans import backfill, layers
+from strata.plans import backfill, layers, running_totals
 from strata.plans.files import partition_values
 from strata.plans.inputs import input_fingerprint, load_inputs
 from strata.plans.lake import Lake, lake_for, new_version, publish, stored
@@ -382,9 +384,21 @@ def _events_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file hourly counters, merged by summing per hour."""
-    batches = merge.hourly_counters(_events_by_landing_file(spark, data_dir), SOURCE_FILE)
-    return merge.merge_additive(batches, ["health_hour"], merge.HOURLY_COUNTERS)
+    """Hourly counters of all landing files, as running totals: a later run counts only the files that are new.
+
+    Totals start anew if the documents or any earlier log data changed.
+    """
+    def built_from(until: int) -> str:
+        documents = input_fingerprint(spark, data_dir, ("users", "ip_reputation"))
+        return f"{LAYOUT}:{until}:{documents}:{input_fingerprint(spark, data_dir, ('logs_web',), until)}"
+
+    lake, now = lake_for(spark, data_dir), time.time_ns() // 1_000_000
+    events, current = _events_by_landing_file(spark, data_dir), stored(spark, lake, "hourly_counters")
+    valid = current and current.built_from == built_from(int(current.built_from.split(":")[1]))
+    version = new_version(lake)
+    totals = running_totals.add_new_files(spark, events, version, current.lake if valid else None)
+    publish(spark, lake, version, ["hourly_counters"], built_from(now))
+    return totals
 
 
 def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from strata.operators import gold, merge, sketches
+from strata.plans.lake import Lake
 from strata.plans.queries import current_silver
+from strata.plans.running_totals import add_new_files, read_ledger
 from tests.compare import assert_same_rows
+from tests.test_edge_cases import _silver, event
 
 
 def _spark_rows(df):
@@ -39,6 +44,19 @@ def test_additive_merge_ignores_batching(spark, medium_dir):
     assert_same_rows(many, _spark_rows(one))
 
 
+def test_a_file_offered_twice_counts_once(spark, tmp_path):
+    t = dt.datetime(2024, 3, 5, 12)
+    rows = [event(f"e{i}", t + dt.timedelta(hours=i % 2), flag=int(i % 3 == 0)) for i in range(12)]
+    events = _silver(spark, rows).withColumn("source_file", F.when(F.col("event_id") < "e5", F.concat(F.lit("f"), F.length("event_id"))))
+    once, first, second, third = (Lake(str(tmp_path / str(i))) for i in range(4))
+    expected = add_new_files(spark, events, once).toPandas()
+    add_new_files(spark, events.where("source_file = 'f2'"), first)
+    assert_same_rows(add_new_files(spark, events, second, first), expected)
+    # Files of the ledger aren't counted again, even with other contents.
+    assert_same_rows(add_new_files(spark, events.unionByName(events), third, second), expected)
+    assert read_ledger(spark, third).count() == 3 and expected.total_requests.sum() == 12
+
+
 def test_latest_version_wins_and_is_order_free(spark):
     # Made-up reputation documents for the test.
     rows = [("1.1.1.1", "ip_2", "feed", "low", "benign", "2024-03-01T00:00:00Z"),
