@@ -33,10 +33,43 @@ NOTICES = {
     "cc by nc": "cc-by-nc",
     "creative commons attribution": "cc-by",
     "this is free and unencumbered software": "unlicense",
+    "gnu free documentation license": "gfdl",
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "apache software license": "apache",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "open software license": "osl",
+    "academic free license": "afl",
+    "boost software license": "bsl",
+    "server side public license": "sspl",
+    "python software foundation license": "psf",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "altered source versions must be plainly marked as such": "zlib",
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "cc0 1 0 universal": "cc0",
 }
-#: Beginnings of licence identifiers and their labels; others are their own label.
-_FAMILIES = {"gpl-": "gpl", "agpl-": "agpl", "lgpl-": "lgpl", "apache-": "apache", "mpl-": "mpl", "bsd-": "bsd", "cc-by-nc-": "cc-by-nc"}
-_SHARE_ALIKE = {"gpl", "agpl", "lgpl", "mpl"}
+#: Families of licence identifiers whose texts ask that changed copies keep their terms.
+_SHARE_ALIKE = (
+    "agpl apsl cc-by-nc-sa cc-by-sa cddl cecill cpal cpl epl eupl gfdl gpl ipl lgpl mpl ms-rl odbl osl qpl rpl sleepycat sspl"
+).split()
+#: Other families.
+_FREE = (
+    "0bsd afl apache artistic blueoak bsd bsl cc-by cc-by-nc cc-by-nc-nd cc-by-nd cc-pddc cc0 curl fsfap ftl hpnd icu isc libpng "
+    "mit ms-pl mulanpsl ncsa ntp ofl openssl pddl php postgresql psf python ruby tcl unicode unlicense upl vim w3c wtfpl x11 zlib zpl"
+).split()
+#: An identifier is its family, alone or followed by a version or variant.  Longer names go first.
+_IDENTIFIER = re.compile(r"(%s)(?=$|[+-]|v?\d)" % "|".join(sorted(_SHARE_ALIKE + _FREE, key=len, reverse=True)))
+#: Exceptions that let a larger work use the licensed text under other terms.
+_EASING = ("autoconf-", "bison-", "classpath-", "font-", "gcc-", "libtool-", "llvm-", "ocaml-lgpl-", "wxwindows-")
 _TAG = "spdx license identifier"
 #: An expression goes up to the next tag or the end of its line.
 _TAG_TEXT = re.compile(rb"spdx-license-identifier[ \t]*:?[ \t]*([^\r\n]*?)(?=spdx-license-identifier|[\r\n]|\Z)", re.IGNORECASE)
@@ -58,16 +91,17 @@ class Terms:
     permissive: bool
 
 
-def _licence(identifier: str) -> Terms:
-    name = identifier.lower().rstrip("+")
-    label = next((label for start, label in _FAMILIES.items() if name.startswith(start)), None)
-    label = label or ("cc-by" if re.fullmatch(r"cc-by-[\d.]+", name) else name)
-    return Terms(frozenset([label]), label not in _SHARE_ALIKE)
+def _licence(identifier: str) -> Terms | None:
+    """Terms of one identifier in lower case; None for any other word.  Those of a licence of one's own aren't known to be free."""
+    if identifier.startswith("licenseref-"):
+        return Terms(frozenset([identifier]), False)
+    family = _IDENTIFIER.match(identifier)
+    return Terms(frozenset([family[1]]), family[1] not in _SHARE_ALIKE) if family else None
 
 
 def _apply(operator: str, left: Terms, right: Terms) -> Terms:
-    if operator == "with":  # an exception eases the terms of the licence before it, and names none
-        return Terms(left.labels, True)
+    if operator == "with":  # an exception names no licence, and may ease the terms of the one before it
+        return Terms(left.labels, left.permissive or right.permissive)
     both = left.labels | right.labels
     return Terms(both, left.permissive and right.permissive if operator == "and" else left.permissive or right.permissive)
 
@@ -76,7 +110,7 @@ def evaluate(expression: str) -> Terms | None:
     """Terms of the licence expression that a text starts with; None if it starts with none.
 
     It ends where a licence or an operator can't follow, as before a comment's
-    end.  A final operator without a licence after it, and brackets left open,
+    end or a word that is no licence identifier.  A final operator without a licence after it, and brackets left open,
     are ignored.
     """
     values: list[Terms] = []
@@ -94,8 +128,11 @@ def evaluate(expression: str) -> Terms | None:
         end = token.end()
         if wants_licence and word == "(":
             operators.append(word)
-        elif wants_licence and word != ")" and word not in _BINDING:
-            values.append(_licence(word))
+        elif wants_licence and operators and operators[-1] == "with" and word != ")":
+            values.append(Terms(frozenset(), word.startswith(_EASING)))
+            wants_licence = False
+        elif wants_licence and (terms := _licence(word)):
+            values.append(terms)
             wants_licence = False
         elif not wants_licence and word in _BINDING:
             while operators and _BINDING.get(operators[-1], 0) >= _BINDING[word]:

@@ -64,10 +64,13 @@ def test_licence_places_match_a_plain_search(spark):
 @pytest.mark.parametrize("text, labels, permissive", [
     ("MIT", {"mit"}, True), ("GPL-3.0-only OR MIT AND Apache-2.0 */", {"gpl", "mit", "apache"}, True),
     ("(GPL-2.0+ OR MIT) AND MPL-2.0", {"gpl", "mit", "mpl"}, False), ("GPL-2.0-only WITH Classpath-exception-2.0", {"gpl"}, True),
+    ("CC-BY-SA-4.0", {"cc-by-sa"}, False), ("EUPL-1.2", {"eupl"}, False), ("OSL-3.0 OR GPLv2", {"osl", "gpl"}, False),
+    ("GPL-2.0-only WITH Linux-syscall-note", {"gpl"}, False), ("Apache-2.0 WITH LLVM-exception", {"apache"}, True),
+    ("LicenseRef-Acme AND MIT", {"licenseref-acme", "mit"}, False), ("CC-BY-4.0 or CC0-1.0", {"cc-by", "cc0"}, True),
     ("Zlib and", {"zlib"}, True), ("((MIT", {"mit"}, True), ("MIT see the file", {"mit"}, True)])
 def test_licence_expressions(text, labels, permissive):
     assert licenses.evaluate(text) == licenses.Terms(frozenset(labels), permissive)
-    assert licenses.evaluate(") or") is None and licenses.evaluate("") is None
+    assert [licenses.evaluate(t) for t in (") or", "", "see the LICENSE file", "TBD", "mitigated")] == [None] * 5
 
 
 def test_identifier_tags(spark):
