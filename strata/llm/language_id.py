@@ -10,12 +10,18 @@ rest, is fitted in the space that the landmarks span.
 A fitted model is one matrix of n-gram weights, the landmarks' presence rows
 times their coefficients, so scoring a batch of texts is one product of their
 sparse presence matrix with it.
+
+A very long text holds almost every short n-gram, whatever its language.  Texts
+are therefore compared in pieces of one page, and a text's scores are the means
+of its pieces' scores.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,78 +35,83 @@ UNDETERMINED = "und"
 GRAM_BITS = 17
 #: Odd multipliers of the hash, one for each place of an n-gram.
 _PLACES = np.array([2654435761, 2246822519, 3266489917, 668265263], dtype=np.uint32)
-_CHUNK = 1 << 20
+#: Characters in the longest piece of a text.
+PIECE = 4096
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """weights: n-gram x language; a text's scores are the sum of its n-grams' rows over the root of their number."""
+    """weights: n-gram x language; a piece's scores are the sum of its n-grams' rows over the root of their number."""
 
     languages: list[str]
     weights: np.ndarray
 
 
-class _Presence:
-    """Finds the distinct n-grams of a text, reusing one table of flags."""
+def _pieces(text: str | None) -> Iterator[str]:
+    """The whole text in lower case, cut evenly, without the pieces that hold no letter."""
+    text = (text or "").lower()
+    size = math.ceil(len(text) / max(1, math.ceil(len(text) / PIECE)))
+    for start in range(0, len(text), size or 1):
+        piece = text[start:start + size]
+        if any(map(str.isalpha, piece)):
+            yield piece
 
-    def __init__(self) -> None:
-        self.seen = np.zeros(1 << GRAM_BITS, dtype=np.uint8)
 
-    def __call__(self, text: str) -> np.ndarray:
-        text = text.lower()
-        for start in range(0, len(text), _CHUNK):
-            part = text[start:start + _CHUNK + len(_PLACES) - 1]
-            codes = np.frombuffer(part.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint32)
-            gram = codes * _PLACES[0]
-            self.seen[gram >> (32 - GRAM_BITS)] = 1
-            for n in range(1, min(len(_PLACES), len(codes))):
-                gram = (gram[:-1] ^ (gram[:-1] >> np.uint32(15))) + codes[n:] * _PLACES[n]
-                self.seen[gram >> (32 - GRAM_BITS)] = 1
-        found = np.flatnonzero(self.seen)
-        self.seen[found] = 0
-        return found
+def _present(piece: str) -> np.ndarray:
+    """The distinct n-grams of a piece, as hashes in ascending order."""
+    codes = np.frombuffer(piece.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint32)
+    gram = codes * _PLACES[0]
+    found = [gram]
+    for n in range(1, min(len(_PLACES), len(codes))):
+        gram = (gram[:-1] ^ (gram[:-1] >> np.uint32(15))) + codes[n:] * _PLACES[n]
+        found.append(gram)
+    return np.unique(np.concatenate(found) >> np.uint32(32 - GRAM_BITS))
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most `per_language` different texts of each language, chosen by a hash of the text alone."""
+def _sample(labelled: DataFrame, per_language: int, in_all: int) -> DataFrame:
+    """Different texts of each language, chosen by a hash of the text alone: as many as both bounds allow, but one at least."""
     rows = labelled.filter("lang is not null and text is not null and text <> ''") \
         .withColumn("u", F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53)))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("u").alias("n"))
-    rates = sizes.select(F.col("lang").alias("of"), (1.5 * per_language / F.col("n")).alias("rate"))
+    languages = F.count("*").over(Window.partitionBy(F.lit(0)))  # one row for each language
+    share = F.least(F.lit(per_language), F.greatest(F.lit(1), F.floor(in_all / languages)))
+    rates = sizes.select(F.col("lang").alias("of"), share.alias("share"), ((1.5 * share + 20) / F.col("n")).alias("rate"))
     drawn = rows.join(F.broadcast(rates), F.col("lang") == F.col("of")).filter("u < rate") \
-        .select("lang", "text", "u").dropDuplicates(["lang", "text"])
+        .select("lang", "text", "u", "share").dropDuplicates(["lang", "text"])
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("u", "text"))
-    return drawn.withColumn("turn", turn).filter(F.col("turn") <= per_language)
+    return drawn.withColumn("turn", turn).filter(F.col("turn") <= F.col("share"))
 
 
 def _flags(batches):
-    present = _Presence()
     for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            flags = np.zeros(1 << GRAM_BITS, dtype=np.uint8)
-            flags[present(text.as_py())] = 1
-            rows.append(np.packbits(flags).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("turn"), pa.array(rows, pa.binary())],
-                                         names=["lang", "turn", "flags"])
-
-
-def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 60, ridge: float = 0.01) -> LanguageModel:
-    """Fit on the columns `text` and `lang` of `labelled`; rows that lack either are left out.
-
-    per_language bounds the texts used of each language and landmarks those of
-    them that span the kernel space.  Only their presence flags, 16 KB a text,
-    reach the driver.  Without any labelled text the model knows no language and
-    finds every text undetermined.
+        kept, rows = [], []
+        for at, (text, turn) in enumerate(zip(batch.column("text"), batch.column("turn").to_pylist())):
+            if pieces := list(_pieces(text.as_py())):
+                flags = np.zeros(1 << GRAM_BITS, dtype=np.uint8)
+                flags[_present(pieces[turn % len(pieces)])] = 1
+                kept.append(at)
+                rows.append(np.packbits(flags).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(kept, pa.int64())), batch.column("turn").take(pa.array(kept, pa.int64())),
+                                          pa.array(rows, pa.binary())], names=["lang", "turn", "flags"])
+
+
+def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 60, ridge: float = 0.01, in_all: int = 12_000) -> LanguageModel:
+    """Fit on the columns `text` and `lang` of `labelled`; rows that lack either, or any letter, are left out.
+
+    per_language and in_all bound the texts used, and landmarks those of each
+    language that span the kernel space.  One piece of each text is learned
+    from.  Only its presence flags, 16 KB, reach the driver.  Without any
+    labelled text the model knows no language and finds every text undetermined.
     """
-    rows = _sample(labelled.select("text", "lang"), per_language).mapInArrow(_flags, "lang string, turn int, flags binary")
+    rows = _sample(labelled.select("text", "lang"), per_language, in_all).mapInArrow(_flags, "lang string, turn int, flags binary")
     rows = sorted(rows.collect(), key=lambda r: (r.lang, r.turn))
     names = sorted({r.lang for r in rows})
     if not names:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
     flags = np.array([np.frombuffer(r.flags, np.uint64) for r in rows])
     held = np.bitwise_count(flags).sum(axis=1, dtype=np.int64)
-    is_landmark = np.array([r.turn <= landmarks for r in rows])
+    share = max(1, landmarks * min(1, in_all / per_language / len(names)))
+    is_landmark = np.array([r.turn <= share for r in rows])
     marks, roots = flags[is_landmark], np.sqrt(held[is_landmark])
 
     kernel = np.array([np.bitwise_count(flags & mark).sum(axis=1, dtype=np.int64) for mark in marks]).T
@@ -118,33 +129,34 @@ def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 60, ridge
     return LanguageModel(names, weights.astype(np.float32))
 
 
-def _score(texts: pd.Series, model: LanguageModel, present: _Presence) -> pd.DataFrame:
-    known = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
-    names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-    for at in range(0, len(known), 256):
-        rows = known[at:at + 256]
-        grams = [present(texts.iat[i]) for i in rows]
+def _score(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
+    totals, parts = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    pieces = ((i, piece) for i, text in enumerate(texts) for piece in _pieces(text))
+    while model.languages and (some := list(islice(pieces, 64))):
+        rows, grams = [i for i, _ in some], [_present(piece) for _, piece in some]
         sizes = np.array([len(g) for g in grams])
         product = np.add.reduceat(model.weights[np.concatenate(grams)], np.r_[0, sizes.cumsum()[:-1]], axis=0)
-        product /= np.sqrt(sizes)[:, None]
-        best = product.argmax(axis=1)
-        names[rows] = np.array(model.languages, dtype=object)[best]
-        scores[rows] = np.clip((product[np.arange(len(rows)), best] + 1) / 2, 0, 1)
+        np.add.at(totals, rows, product / np.sqrt(sizes)[:, None])
+        np.add.at(parts, rows, 1)
+    names, scores, known = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts)), parts > 0
+    if known.any():
+        means = totals[known] / parts[known, None]
+        names[known] = np.array(model.languages, dtype=object)[means.argmax(axis=1)]
+        scores[known] = np.clip((means.max(axis=1) + 1) / 2, 0, 1)
     return pd.DataFrame({"lang": names, "score": scores})
 
 
 def language(model: LanguageModel, docs: DataFrame, text: str = "text") -> Column:
     """struct<lang, score> for the whole text in a column of `docs`.
 
-    score maps the winning regression's value from -1..1 to 0..1.  A null text, or one without any
-    letter, is 'und' with score 0.  Equal scores go to the first language in
+    score maps the winning regression's value from -1..1 to 0..1.  A null text,
+    or one without any letter, is 'und' with score 0.  Equal scores go to the first language in
     alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        present = _Presence()
         for texts in batches:
-            yield _score(texts, shared.value, present)
+            yield _score(texts, shared.value)
 
     return F.pandas_udf(scored, "lang string, score double").asNondeterministic()(docs[text])

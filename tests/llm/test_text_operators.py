@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -37,6 +38,38 @@ def test_languages_of_held_out_texts(spark):
     fresh = spark.createDataFrame([(lang, words(1000 + i, chars, 8)) for i in range(20) for lang, chars in letters.items()], "want string, text string")
     found = fresh.withColumn("f", language_id.language(model, fresh)).select("want", "f.*").collect()
     assert all(r.want == r.lang and 0 <= r.score <= 1 for r in found)
+    few = language_id.fit(spark.createDataFrame(rows, "lang string, text string"), in_all=1)
+    assert few.languages == ["aa", "bb"]  # the bound on all texts leaves each language one
+
+
+def grams(text: str) -> set[str]:
+    return {text[i:i + n] for n in range(1, 5) for i in range(len(text) - n + 1)}
+
+
+def test_scores_match_a_plain_kernel_regression(spark):
+    texts = [(lang, words(i, chars, 12)) for i in range(6) for lang, chars in {"aa": "abcdeo", "bb": "stuvxo", "cc": "abstxo"}.items()]
+    kernel = lambda a, b: len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b)))
+    known = np.array([[kernel(a, b) for _, b in texts] for _, a in texts])
+    wanted = np.array([[1 if lang == name else -1 for name in ("aa", "bb", "cc")] for lang, _ in texts])
+    # With every text a landmark, the regression is kernel ridge regression itself.
+    weights = np.linalg.solve(known + 0.01 * len(texts) / 3 * np.eye(len(texts)), wanted)
+    model = language_id.fit(spark.createDataFrame(texts, "lang string, text string"))
+    fresh = spark.createDataFrame([(words(100 + i, "abcstuxo", 9),) for i in range(12)], "text string")
+    for text, found in fresh.withColumn("f", language_id.language(model, fresh)).collect():
+        values = np.array([kernel(text, b) for _, b in texts]) @ weights
+        assert found.lang == ("aa", "bb", "cc")[values.argmax()]
+        assert found.score == pytest.approx((values.max() + 1) / 2, abs=0.01)
+
+
+def test_languages_of_very_long_texts(spark):
+    """Two invented languages with the same letters, told apart by how often they follow each other."""
+    letters = {"aa": "abcdefghijklmnopqrstuvwxyz" + "aeiou" * 12, "bb": "abcdefghijklmnopqrstuvwxyz" + "szrkt" * 12}
+    rows = [(lang, words(i, chars, 300)) for i in range(20) for lang, chars in letters.items()]
+    model = language_id.fit(spark.createDataFrame(rows, "lang string, text string"))
+    long = spark.createDataFrame([(lang, words(99, chars, n)) for lang, chars in letters.items() for n in (10, 10_000, 550_000)], "want string, text string")
+    found = long.select("want", F.length("text").alias("n"), language_id.language(model, long).alias("f")).collect()
+    assert max(r.n for r in found) > 3_000_000
+    assert [r.f.lang for r in found] == [r.want for r in found]
 
 
 def test_languages_of_odd_texts(spark):
