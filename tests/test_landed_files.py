@@ -6,7 +6,7 @@ import os
 import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import int32
@@ -33,8 +33,25 @@ def test_columns_bind_by_each_file_s_header(spark, tmp_path):
     assert len(rows) == 6
     assert all(r[c].startswith(f"{c}-{r.source_file}-") for r in rows for c in LOG_COLUMNS)
     land(tmp_path, "d.csv", LOG_COLUMNS[1:], 1)
-    with pytest.raises(ValueError, match="d.csv"):
-        read_landed_logs(spark, f"{tmp_path}/*.csv")
+    with pytest.raises(PythonException, match=f"d.csv lacks the columns .*{LOG_COLUMNS[0]}"):
+        read_landed_logs(spark, f"{tmp_path}/*.csv").collect()
+    with pytest.raises(AnalysisException):
+        read_landed_logs(spark, f"{tmp_path}/none")
+
+
+def test_values_of_landed_lines(spark, tmp_path):
+    """Files that share one task, longer than one batch, empty, without lines, or with values that span lines."""
+    land(tmp_path, "long.csv", LOG_COLUMNS[3:] + LOG_COLUMNS[:3], 25_000)
+    land(tmp_path, "bare.csv", LOG_COLUMNS, 0)
+    (tmp_path / "empty.csv").write_text("")
+    header = ",".join(f'"{c}"' for c in LOG_COLUMNS)
+    (tmp_path / "odd.csv").write_text(header + '\r\n"a ""b"", c\nd",,"", x ' + "," * 7 + "\r\n" + header + "\r\nshort\r\n")
+    logs = read_landed_logs(spark, f"{tmp_path}/*.csv", str(tmp_path)).coalesce(1)
+    found = {r.source_file: r["count"] for r in logs.groupBy("source_file").count().collect()}
+    assert found == {"long.csv": 25_000, "odd.csv": 3}
+    assert logs.filter("source_file = 'long.csv'").filter(" or ".join(f"{c} not like '{c}-long.csv-%'" for c in LOG_COLUMNS)).isEmpty()
+    odd = [tuple(r)[:4] for r in logs.filter("source_file = 'odd.csv'").collect()]
+    assert odd == [('a "b", c\nd', None, "", " x "), tuple(LOG_COLUMNS[:4]), ("short", None, None, None)]
 
 
 def run_stream(spark, folder, name):
@@ -43,14 +60,17 @@ def run_stream(spark, folder, name):
     return spark.read.parquet(f"{folder}/{name}")
 
 
-def test_stream_takes_old_files_and_refuses_another_header(spark, tmp_path):
+def test_stream_takes_old_files_and_binds_columns_by_header(spark, tmp_path):
     land(tmp_path, "new.csv", LOG_COLUMNS, 1)
     land(tmp_path, "old.csv", LOG_COLUMNS, 2, days_old=8)
     land(tmp_path, "older.csv", LOG_COLUMNS, 3, days_old=400)
     assert run_stream(spark, tmp_path, "out").count() == 6
     other = tmp_path / "other"
     other.mkdir()
-    land(other, "a.csv", LOG_COLUMNS[::-1], 1)
+    land(other, "a.csv", LOG_COLUMNS[::-1], 2)
+    rows = run_stream(spark, other, "out").collect()
+    assert len(rows) == 2 and all(r[c].startswith(f"{c}-a.csv-") for r in rows for c in LOG_COLUMNS)
+    land(other, "b.csv", LOG_COLUMNS[1:], 1)
     with pytest.raises(StreamingQueryException):
         run_stream(spark, other, "out")
 
