@@ -57,15 +57,17 @@ def _pieces(text: str | None) -> Iterator[str]:
             yield piece
 
 
-def _present(piece: str) -> np.ndarray:
-    """The distinct n-grams of a piece, as hashes in ascending order."""
+def _present(piece: str, seen: np.ndarray) -> np.ndarray:
+    """The distinct n-grams of a piece, as hashes in ascending order; `seen` is a table of flags, all false before and after."""
     codes = np.frombuffer(piece.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint32)
-    gram = codes * _PLACES[0]
-    found = [gram]
+    gram, shift = codes * _PLACES[0], np.uint32(32 - GRAM_BITS)
+    seen[gram >> shift] = True
     for n in range(1, min(len(_PLACES), len(codes))):
         gram = (gram[:-1] ^ (gram[:-1] >> np.uint32(15))) + codes[n:] * _PLACES[n]
-        found.append(gram)
-    return np.unique(np.concatenate(found) >> np.uint32(32 - GRAM_BITS))
+        seen[gram >> shift] = True
+    found = np.flatnonzero(seen)
+    seen[found] = False
+    return found
 
 
 def _sample(labelled: DataFrame, per_language: int, in_all: int) -> DataFrame:
@@ -83,12 +85,13 @@ def _sample(labelled: DataFrame, per_language: int, in_all: int) -> DataFrame:
 
 
 def _flags(batches):
+    seen = np.zeros(1 << GRAM_BITS, dtype=bool)
     for batch in batches:
         kept, rows = [], []
         for at, (text, turn) in enumerate(zip(batch.column("text"), batch.column("turn").to_pylist())):
             if pieces := list(_pieces(text.as_py())):
                 flags = np.zeros(1 << GRAM_BITS, dtype=np.uint8)
-                flags[_present(pieces[turn % len(pieces)])] = 1
+                flags[_present(pieces[turn % len(pieces)], seen)] = 1
                 kept.append(at)
                 rows.append(np.packbits(flags).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(kept, pa.int64())), batch.column("turn").take(pa.array(kept, pa.int64())),
@@ -131,9 +134,10 @@ def fit(labelled: DataFrame, per_language: int = 300, landmarks: int = 60, ridge
 
 def _score(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     totals, parts = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    seen = np.zeros(1 << GRAM_BITS, dtype=bool)
     pieces = ((i, piece) for i, text in enumerate(texts) for piece in _pieces(text))
     while model.languages and (some := list(islice(pieces, 64))):
-        rows, grams = [i for i, _ in some], [_present(piece) for _, piece in some]
+        rows, grams = [i for i, _ in some], [_present(piece, seen) for _, piece in some]
         sizes = np.array([len(g) for g in grams])
         product = np.add.reduceat(model.weights[np.concatenate(grams)], np.r_[0, sizes.cumsum()[:-1]], axis=0)
         np.add.at(totals, rows, product / np.sqrt(sizes)[:, None])
