@@ -52,16 +52,14 @@ def plan_dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, *,
     """
     if broadcast_bytes(dim) <= max_broadcast_bytes:
         return JoinPlan(broadcast=True)
-    sampled = fact.sample(fraction=sample_fraction, seed=17).select(F.col(fact_key).alias("k"))
-    total = sampled.count()
-    if total == 0:
-        return JoinPlan(broadcast=False, salt_buckets=salt_buckets)
+    sampled = fact.select(F.col(fact_key).alias("k")).sample(fraction=sample_fraction, seed=17)
     limit = int(1 / hot_share) + 1
-    hot = (sampled.where(F.col("k").isNotNull()).groupBy("k").count()
-           .where(F.col("count") >= max(2, total * hot_share))
-           .orderBy(F.desc("count")).limit(limit).collect())
-    return JoinPlan(broadcast=False, hot_keys=tuple(r["k"] for r in hot),
-                    salt_buckets=salt_buckets)
+    # One pass gives the number of all rows, in the first row, and the keys with most rows.
+    total, *counts = (sampled.rollup("k").agg(F.count("*").alias("n"), F.grouping("k").alias("all"))
+                      .where((F.col("all") == 1) | (F.col("k").isNotNull() & (F.col("n") > 1)))
+                      .orderBy(F.desc("all"), F.desc("n")).limit(limit + 1).collect()) or [None]
+    hot = tuple(r["k"] for r in counts if r["n"] >= total["n"] * hot_share)
+    return JoinPlan(broadcast=False, hot_keys=hot, salt_buckets=salt_buckets)
 
 
 def _row_salt(fact: DataFrame, buckets: int) -> Column:

@@ -24,15 +24,11 @@ REPUTATION_DEFAULTS = {"ip_risk_level": "unknown", "ip_threat_type": "benign", "
 
 
 def _with_parsed(logs: DataFrame) -> DataFrame:
-    """Add the parsed event time and status code, each computed once per row.
+    """Add the parsed event time and status code.
 
-    The parsed values come out of a one-row generator: a filter on them then
-    cannot be rewritten by the optimizer into a second copy of the parsing
-    expressions below the projection, which would parse every row twice.
+    They are plain columns, so their expressions are compiled with the rest of the stage.
     """
-    parsed = F.struct(event_time(F.col("event_ts")).alias("_ts"),
-                      int32(F.col("status_code")).alias("_status"))
-    return logs.select("*", F.inline(F.array(parsed)))
+    return logs.withColumns({"_ts": event_time(F.col("event_ts")), "_status": int32(F.col("status_code"))})
 
 
 def user_dimension(users: DataFrame) -> DataFrame:
@@ -121,14 +117,18 @@ def parsed_events(logs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return _with_parsed(filter_identified_events(logs)).where(_valid()).select(*_event_columns(carry))
 
 
+def _join_plans(lines: DataFrame, users: DataFrame, reputation: DataFrame, user_plan: JoinPlan | None,
+                ip_plan: JoinPlan | None) -> dict[str, JoinPlan]:
+    """How both dimensions are joined; frequent keys are looked for in the raw lines, where nothing is parsed for it."""
+    return {"user_plan": user_plan or plan_dimension_join(lines, user_dimension(users), "user_id"),
+            "ip_plan": ip_plan or plan_dimension_join(lines, reputation_dimension(reputation), "ip_address")}
+
+
 def enrich(events: DataFrame, users: DataFrame, reputation: DataFrame, *,
-           user_plan: JoinPlan | None = None, ip_plan: JoinPlan | None = None,
-           carry: tuple[str, ...] = ()) -> DataFrame:
+           user_plan: JoinPlan, ip_plan: JoinPlan, carry: tuple[str, ...] = ()) -> DataFrame:
     """Join parsed events to both dimensions and project the 19 silver columns (+ `carry`)."""
     user_dim = user_dimension(users)
     rep_dim = reputation_dimension(reputation)
-    user_plan = user_plan or plan_dimension_join(events, user_dim, "user_id")
-    ip_plan = ip_plan or plan_dimension_join(events, rep_dim, "_ip_raw")
     with_users = left_join_dimension(events, user_dim, "user_id", "_u_id", user_plan)
     with_both = left_join_dimension(with_users, rep_dim, "_ip_raw", "_r_ip", ip_plan)
     out = with_both.select(
@@ -144,13 +144,14 @@ def enrich(events: DataFrame, users: DataFrame, reputation: DataFrame, *,
 
 
 def silver_events(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
-                  carry: tuple[str, ...] = (), **plans) -> DataFrame:
+                  carry: tuple[str, ...] = (), user_plan: JoinPlan | None = None, ip_plan: JoinPlan | None = None) -> DataFrame:
     """The enriched event table (19 columns, + `carry`) from raw logs and the two document sets."""
+    plans = _join_plans(filter_identified_events(logs), users, reputation, user_plan, ip_plan)
     return enrich(parsed_events(logs, carry), users, reputation, carry=carry, **plans)
 
 
 def silver_lines(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
-                 carry: tuple[str, ...] = (), **plans) -> DataFrame:
+                 carry: tuple[str, ...] = (), user_plan: JoinPlan | None = None, ip_plan: JoinPlan | None = None) -> DataFrame:
     """Every identified log row, parsed once: the event columns (+ `carry`) and `rejected`.
 
     `rejected` is null for events.  Otherwise it has the row as it came and the
@@ -159,7 +160,9 @@ def silver_lines(logs: DataFrame, users: DataFrame, reputation: DataFrame, *,
     source = F.col(SOURCE_FILE) if SOURCE_FILE in logs.columns else F.lit(None).cast("string")
     reason = F.concat_ws(",", F.when(F.col("_ts").isNull(), F.lit("event_ts")), F.when(F.col("_status").isNull(), F.lit("status_code")))
     rejected = F.when(~_valid(), F.struct(*LOG_COLUMNS, source.alias(SOURCE_FILE), reason.alias("reason")))
-    lines = _with_parsed(filter_identified_events(logs)).select(*_event_columns(carry), rejected.alias(REJECTED))
+    identified = filter_identified_events(logs)
+    plans = _join_plans(identified, users, reputation, user_plan, ip_plan)
+    lines = _with_parsed(identified).select(*_event_columns(carry), rejected.alias(REJECTED))
     return enrich(lines, users, reputation, carry=(*carry, REJECTED), **plans)
 
 

@@ -183,6 +183,12 @@ def test_salted_shuffle_join_equals_broadcast_join(spark):
     assert got == expected
 
 
+def test_log_lines_are_parsed_in_compiled_columns(spark, capsys):
+    logs = spark.createDataFrame([log()], LOG_SCHEMA)
+    silver_lines(logs, spark.createDataFrame([], USER_SCHEMA), spark.createDataFrame([], REP_SCHEMA)).explain()
+    assert "Generate" not in capsys.readouterr().out  # generators are interpreted row by row
+
+
 def test_document_conflicts_and_unmatched_keys(spark):
     # Made-up user documents for the test.
     users = spark.createDataFrame([
