@@ -168,19 +168,27 @@ def run_watermarked_hourly_stream(logs: DataFrame, sink: str, state: str, checkp
     spark = logs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.select(SOURCE_FILE, event_time(F.col("event_ts")).alias("ts")).where(
-            F.col("ts").isNotNull())
+        # Each batch is an ordinary table, however small its parts are after a shuffle.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        # Rows of a file that share a second are counted once, and the files are parsed a single time.
+        timed = batch.select(SOURCE_FILE, event_time(F.col("event_ts")).alias("ts")).groupBy(SOURCE_FILE, "ts").agg(
+            F.count("*").alias("n")).where(F.col("ts").isNotNull()).persist()
+        try:
+            write_counts(timed, batch_id)
+        finally:
+            timed.unpersist()
+
+    def write_counts(timed: DataFrame, batch_id: int) -> None:
         earlier = _carried_max(spark, state, batch_id)
         per_file = timed.groupBy(SOURCE_FILE).agg(F.max("ts").alias("file_max"))
         ordered = Window.orderBy(SOURCE_FILE).rowsBetween(Window.unboundedPreceding, -1)
         marks = per_file.select(
             SOURCE_FILE, "file_max",
             F.greatest(F.max("file_max").over(ordered), F.lit(earlier).cast("timestamp")).alias("seen"))
-        classified = timed.join(F.broadcast(marks), SOURCE_FILE).withColumn(
-            "late", F.col("ts") < F.col("seen") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))
-        counts = classified.groupBy(F.date_trunc("hour", "ts").alias("event_hour")).agg(
-            F.count_if(~F.coalesce(F.col("late"), F.lit(False))).alias("accepted_rows"),
-            F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_rows"))
+        late = F.coalesce(F.col("ts") < F.col("seen") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"), F.lit(False))
+        counts = timed.join(F.broadcast(marks), SOURCE_FILE).groupBy(F.date_trunc("hour", "ts").alias("event_hour")).agg(
+            F.sum(F.when(late, 0).otherwise(F.col("n"))).alias("accepted_rows"),
+            F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"))
         _replace_batch(counts, sink, batch_id)
         batch_max = marks.agg(F.max("file_max").alias("max_ts"))
         _replace_batch(batch_max, state, batch_id)
