@@ -106,3 +106,10 @@ def test_attachments_keep_their_order(spark):
     assert [tuple(a) for a in done.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 26), ("document", None, 512), ("image", "c.png", 0)]
     body = "".join(s.text for s in done.segments)
     assert body.startswith(r"<|turn|>user<|text|>see <\|image|><|part|><|image|><|part|>") and body.count("<|image|>") == 2
+
+
+def test_words_are_forgotten_once_texts_are_encoded():
+    encoder = token_files._encoders.setdefault("made up", token_files.WordEncoder(Path(model("byte_bpe_50k.json")).read_text(encoding="utf-8")))
+    assert encoder("two words") and encoder.after_space
+    token_files.forget_words()
+    assert not token_files._encoders
