@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import components
 from strata.llm import shards
 from strata.llm.shards import communication_matrix, shuffle_into_shards
-from strata.llm.vector_dedup import near_vectors
+from strata.llm.vector_dedup import near_vectors, pairs_of_parts
 from strata.llm.vector_topk import top_products
 
 
@@ -41,6 +41,16 @@ def test_vector_links_match_all_pairs(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_move_once_per_part(spark):
+    homes, guests = (side.select("class", "row", "col").collect() for side in pairs_of_parts(spark.range(300).toDF("class"), 5))
+    assert len(homes) + len(guests) == 300 * 6
+    groups = lambda rows: {c: {(r.row, r.col) for r in rows if r["class"] == c} for c in range(300)}
+    left, right = groups(homes), groups(guests)
+    for a in range(0, 300, 7):
+        for b in range(a):
+            assert len(left[a] & right[b] | left[b] & right[a]) == 1
+
+
 @pytest.mark.parametrize("rows, largest", [(700, 1000), (5, 3), (300, 10 ** 8)])
 def test_top_products_match_a_full_search(spark, rows, largest):
     vectors = np.random.default_rng(rows).integers(-largest, largest + 1, (rows, 6))
