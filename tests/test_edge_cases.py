@@ -44,6 +44,18 @@ def test_impossible_or_unknown_times_are_null(spark):
     assert [r[0] for r in df.select(event_time(F.col("t"))).collect()] == [None] * len(INVALID_TIMES)
 
 
+def test_event_time_does_not_depend_on_the_session_zone(spark):
+    # The first hour doesn't exist in New York.
+    texts = ["2024-03-10T02:30:00Z", "10/03/2024 02:30:00", "20240310023000", "2024-03-10 08:00:00.9+05:30", "1710037800"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        frame = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert {r[0] for r in frame.select(F.unix_seconds(event_time(F.col("t")))).collect()} == {1710037800}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("text,expected", [
     ("200", 200), (" 2048", 2048), ("-1", -1), ("999", 999), ("+7", 7), (" 404 ", 404),
     ("200.0", None), ("1e3", None), ("12.5", None), ("N/A", None), ("", None), ("3000000000", None),
