@@ -39,10 +39,18 @@ def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
         raise query.exception()
 
 
-def fixed_plan(dim: DataFrame) -> JoinPlan | None:
-    """A broadcast plan when the dimension snapshot is small enough; otherwise the
-    plan is chosen per micro-batch (where hot keys can be sampled)."""
-    return JoinPlan(broadcast=True) if broadcast_bytes(dim) <= DEFAULT_MAX_BROADCAST_BYTES else None
+def fixed_plan(dim: DataFrame) -> JoinPlan:
+    """A broadcast plan when the dimension snapshot is small enough, otherwise a shuffle join.
+
+    Frequent keys are not looked for, since that would parse each micro-batch's
+    files once more; adaptive execution splits them.
+    """
+    return JoinPlan(broadcast=broadcast_bytes(dim) <= DEFAULT_MAX_BROADCAST_BYTES)
+
+
+def _as_table(batch: DataFrame) -> None:
+    """Let adaptive execution split large keys and days of a micro-batch; a stream's own session may have it off."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 @dataclass
@@ -86,6 +94,7 @@ def run_silver_stream(logs: DataFrame, enricher: Enricher, silver_path: str, che
                       trigger: dict | None = None) -> None:
     """Append each micro-batch's events to silver (by event date) and its rejects next to them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _as_table(batch)
         _replace_batch(routed(enricher.lines(batch)), silver_path, batch_id, [OUTCOME, EVENT_DATE])
     _run(logs.writeStream.foreachBatch(handle), checkpoint, trigger)
 
@@ -102,6 +111,7 @@ def run_threat_stream(logs: DataFrame, enricher: Enricher, sink: str, checkpoint
                       trigger: dict | None = None) -> None:
     """Append the threat events of each micro-batch to the threat sink."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _as_table(batch)
         _replace_batch(filter_threat_events(enricher(batch)), sink, batch_id)
     _run(logs.writeStream.foreachBatch(handle), checkpoint, trigger)
 
@@ -168,8 +178,7 @@ def run_watermarked_hourly_stream(logs: DataFrame, sink: str, state: str, checkp
     spark = logs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Each batch is an ordinary table, however small its parts are after a shuffle.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        _as_table(batch)
         # Rows of a file that share a second are counted once, and the files are parsed a single time.
         timed = batch.select(SOURCE_FILE, event_time(F.col("event_ts")).alias("ts")).groupBy(SOURCE_FILE, "ts").agg(
             F.count("*").alias("n")).where(F.col("ts").isNotNull()).persist()
@@ -345,8 +354,7 @@ def run_gold_stream(logs: DataFrame, enricher: Enricher, maintainer: GoldMaintai
     spark = logs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stream's own session may have this off; each batch is an ordinary table, whose large days are to be split.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        _as_table(batch)
         events = enricher(batch).persist()
         try:
             maintainer.apply(spark, events, batch_id)
