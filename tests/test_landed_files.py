@@ -54,6 +54,20 @@ def test_values_of_landed_lines(spark, tmp_path):
     assert odd == [('a "b", c\nd', None, "", " x "), tuple(LOG_COLUMNS[:4]), ("short", None, None, None)]
 
 
+def test_files_with_many_more_columns(spark, tmp_path):
+    """Log columns at any of the first 32 places; fields after them may span lines.  Few columns leave the JVM."""
+    extra = [f"extra{i}" for i in range(29)]
+    columns = [*extra[:18], *LOG_COLUMNS, *extra[18:]]
+    lines = [",".join(columns)] + [",".join(f'"{c}-{i}\n"' for c in columns) for i in range(3)] + ["short"]
+    (tmp_path / "wide.csv").write_text("\n".join(lines) + "\n")
+    land(tmp_path, "usual.csv", LOG_COLUMNS, 2)
+    logs = read_landed_logs(spark, f"{tmp_path}/*.csv", str(tmp_path)).coalesce(1)
+    rows = logs.filter("source_file = 'wide.csv'").collect()
+    assert [tuple(r)[:-1] for r in rows] == [*(tuple(f"{c}-{i}\n" for c in LOG_COLUMNS) for i in range(3)), (None,) * len(LOG_COLUMNS)]
+    sent = logs._jdf.queryExecution().analyzed().toString().split("_by_header(")[1].split(")")[0]
+    assert len(sent.split(",")) == len(LOG_COLUMNS) + 2
+
+
 def run_stream(spark, folder, name):
     stream_landed_logs(spark, f"{folder}/*.csv", str(folder), 1).writeStream.format("parquet").option("path", f"{folder}/{name}") \
         .option("checkpointLocation", f"{folder}/{name}-state").trigger(availableNow=True).start().awaitTermination()
