@@ -6,8 +6,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import queries
-from strata.plans.lake import lake_for, stored
+from strata.plans import layers, queries
+from strata.plans.lake import Lake, lake_for, stored
 from strata.plans.layers import read_gold, read_silver
 from strata.sinks import write_full_refresh
 from tests.compare import assert_same_rows
@@ -87,3 +87,14 @@ def test_missing_input_fails_before_writing(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.end_to_end_run(spark, str(partial))
     assert not os.path.exists(lake_for(spark, str(partial)).root.replace("file:", ""))
+
+
+def test_lists_of_landing_files_are_small_files(spark, tmp_path):
+    """One list is made from the lines; each table has a copy of it, not a file for every shuffle partition."""
+    lake, names = Lake(str(tmp_path)), ["weekly_trends", "geographic_activity"]
+    lines = spark.createDataFrame([(f"node-{i % 50}.csv",) for i in range(500)], "source_file string")
+    layers.record_landing_files(lines, names, lake)
+    for name in names:
+        stored = spark.read.parquet(lake.gold_files(name))
+        assert sorted(r.source_file for r in stored.collect()) == sorted(f"node-{i}.csv" for i in range(50))
+        assert len(stored.inputFiles()) == 1
