@@ -75,6 +75,24 @@ def test_watermark_is_latest_time_of_earlier_files_minus_two_hours(spark, tmp_pa
     assert got == {9: (0, 1), 10: (2, 0), 11: (0, 1), 12: (2, 0), 14: (1, 0)}
 
 
+def test_dedup_keeps_the_row_of_the_earliest_file_whenever_it_lands(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    run = lambda: jobs.run_dedup_stream(stream_landed_logs(spark, f"{root}/*.csv", root, 1), f"{out}/rows", f"{out}/checkpoint")
+    _land(root, "f2.csv", [("a", "2"), ("a", "1"), ("b", "1"), ("", "1"), (None, "1")], 1000)
+    _land(root, "f3.csv", [("a", "0"), ("c", "3")], 1001)
+    run()
+    # After a restart, an earlier file lands late and a later one replays lines.
+    _land(root, "f1.csv", [("b", "9"), ("d", "1")], 1002)
+    _land(root, "f4.csv", [("a", "0"), ("b", "0"), ("c", "0"), ("e", "4")], 1003)
+    run()
+    rows = jobs.read_dedup_stream(spark, f"{out}/rows")
+    assert rows.columns == [*LOG_COLUMNS, "source_file"]
+    assert sorted((r.event_id, r.event_ts, r.source_file) for r in rows.collect()) == [
+        ("a", "1", "f2.csv"), ("b", "9", "f1.csv"), ("c", "3", "f3.csv"), ("d", "1", "f1.csv"), ("e", "4", "f4.csv")]
+    # Replayed lines aren't stored, and no state is kept besides the rows.
+    assert spark.read.parquet(f"{out}/rows").count() == 6 and not (tmp_path / "out/checkpoint/state").exists()
+
+
 def test_a_large_dimension_is_joined_without_reading_the_batch_for_it(spark, monkeypatch):
     monkeypatch.setattr(jobs, "DEFAULT_MAX_BROADCAST_BYTES", 0)
     users = spark.createDataFrame([(f"u{i}", f"name{i}", "ES", True) for i in (1, 1, 2)], "_id string, username string, country string, is_premium boolean") \
