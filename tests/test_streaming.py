@@ -47,6 +47,18 @@ def test_states_are_read_from_few_runs():
         assert [i for first, last in runs for i in range(first, last + 1)] == list(range(n)) and len(runs) <= 28
 
 
+def test_maintained_tables_need_only_their_own_events_and_columns(spark, tmp_path):
+    t = dt.datetime(2024, 3, 10, 12, 0, 0)
+    events = _silver(spark, [event("e1", t, user="u1"), event("e2", t, user="u2", status=503, agent="x"), event("e3", t, ip="9.9.9.9", risk="high", flag=1)])
+    for name, fn in gold.GOLD_TABLES.items():
+        maintainer = jobs.GoldMaintainer(str(tmp_path / name), [name])
+        used = maintainer.used(events)
+        assert len(used.columns) < len(events.columns)
+        maintainer.apply(spark, used, 0)
+        assert_same_rows(maintainer.read(spark, name), fn(events).toPandas())
+    assert [r.user_id for r in jobs.GoldMaintainer("", ["server_errors_analysis"]).used(events).collect()] == ["u2"]
+
+
 def _land(root, name, rows, mtime):
     """Write a small landed log file; its lines are made up for the test."""
     path = os.path.join(root, name)
